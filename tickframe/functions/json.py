@@ -37,7 +37,7 @@ def text(msg: Column, path: str) -> Column:
 
 def string_value(msg: Column, path: str) -> Column:
     """The value only when it is a JSON string."""
-    return F.when(json_type(msg, path) == "STRING", text(msg, path))
+    return F.when(has_type(msg, path, "STRING"), text(msg, path))
 
 
 def number(msg: Column, path: str) -> Column:
@@ -50,14 +50,19 @@ def integer(msg: Column, path: str) -> Column:
     return F.try_variant_get(msg, path, "bigint")
 
 
+def has_type(msg: Column, path: str, type_name: str) -> Column:
+    """True when the path holds a value of that JSON type; False when absent."""
+    return F.coalesce(json_type(msg, path) == type_name, F.lit(False))
+
+
 def is_integer(msg: Column, path: str) -> Column:
     """True when the value is a bare JSON integer."""
-    return json_type(msg, path) == "BIGINT"
+    return has_type(msg, path, "BIGINT")
 
 
 def boolean(msg: Column, path: str) -> Column:
     """A JSON boolean; text such as "true" and null give NULL."""
-    return F.when(json_type(msg, path) == "BOOLEAN", F.try_variant_get(msg, path, "boolean"))
+    return F.when(has_type(msg, path, "BOOLEAN"), F.try_variant_get(msg, path, "boolean"))
 
 
 def epoch_ms(msg: Column, path: str) -> Column:

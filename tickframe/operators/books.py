@@ -14,9 +14,11 @@ from tickframe.schemas import BOOK_COLUMNS, LEVELS
 
 UNKNOWN_NAME = "Unknown"
 # Newest-first order of book snapshots across symbols (text order of DateTimeStr).
-NEWEST_BOOKS = [F.desc("DateTimeStr"), F.asc("Symbol"), F.asc("HostName"), F.asc("seq")]
+def newest_books() -> list[Column]:
+    return [F.desc("DateTimeStr"), F.asc("Symbol"), F.asc("HostName"), F.asc("seq")]
 # Newest snapshot of one symbol: greatest LongTimestamp, then greatest seq, then least HostName.
-NEWEST_OF_SYMBOL = [F.desc("LongTimestamp"), F.desc("seq"), F.asc("HostName")]
+def newest_of_symbol() -> list[Column]:
+    return [F.desc("LongTimestamp"), F.desc("seq"), F.asc("HostName")]
 
 
 def enrich_symbol_names(books: DataFrame, names: DataFrame) -> DataFrame:
@@ -55,19 +57,19 @@ def book_ladder(books: DataFrame) -> DataFrame:
 
 def latest_books(books: DataFrame, n: int = 100) -> DataFrame:
     """Newest ``n`` snapshots across all symbols; rank from 1; without seq."""
-    return rank_rows(books, NEWEST_BOOKS, n).select("rank", *BOOK_COLUMNS)
+    return rank_rows(books, newest_books(), n).select("rank", *BOOK_COLUMNS)
 
 
 def latest_book_per_symbol(books: DataFrame, names: DataFrame) -> DataFrame:
     """The newest snapshot of every symbol with its name (25 columns plus Name)."""
-    w = Window.partitionBy("Symbol").orderBy(*NEWEST_OF_SYMBOL)
+    w = Window.partitionBy("Symbol").orderBy(*newest_of_symbol())
     newest = books.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
     return enrich_symbol_names(newest.select(*BOOK_COLUMNS), names)
 
 
 def symbol_ladder(books: DataFrame, symbol: str) -> DataFrame:
     """Ladder of one stock's newest snapshot (exact symbol text)."""
-    newest = books.where(F.col("Symbol") == F.lit(symbol)).orderBy(*NEWEST_OF_SYMBOL).limit(1)
+    newest = books.where(F.col("Symbol") == F.lit(symbol)).orderBy(*newest_of_symbol()).limit(1)
     return newest.select("LongTimestamp", F.inline(ladder_slots())).select(
         "position", "side", "level", "price", "size", "LongTimestamp")
 
@@ -94,7 +96,7 @@ def book_overview(books: DataFrame, names: DataFrame, n: int = 20) -> BookOvervi
 
     The name lookup runs after the top-k, so it joins ``n`` rows only.
     """
-    top = rank_rows(books, NEWEST_BOOKS, n)
+    top = rank_rows(books, newest_books(), n)
     named = enrich_symbol_names(top, names).withColumn("HostName", server_label("HostName"))
     return BookOverview(named.select(*OVERVIEW_COLUMNS), data_distribution(books))
 

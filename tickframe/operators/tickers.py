@@ -3,7 +3,7 @@ turnover and pages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import DATETIME_S, from_epoch_ms, instant, local_time_text
@@ -14,7 +14,8 @@ BOARD_SIZE = 100
 QUOTE_ASSET = "USDT"
 BOARD_COLUMNS = ["Symbol", "LastPrice", "Ret", "VWAP", "Open", "High", "Low", "Amt", "OpenTime", "CloseTime"]
 # Leaderboard order: truncated turnover, then symbol.
-BOARD_ORDER = [F.desc("Amt"), F.asc("Symbol")]
+def board_order() -> list[Column]:
+    return [F.desc("Amt"), F.asc("Symbol")]
 
 
 def _utc_text(ms_col: str):
@@ -59,7 +60,7 @@ def latest_capture(tickers: DataFrame, as_of=None) -> DataFrame:
 def board(rows: DataFrame, quote: str = QUOTE_ASSET, n: int = BOARD_SIZE) -> DataFrame:
     """Rank projected rows by truncated turnover; keep ``n`` of the quote asset."""
     eligible = filter_quote_asset(rows, quote, "Symbol").where(F.col("Amt").isNotNull())
-    return rank_rows(eligible, BOARD_ORDER, n).select("rank", *BOARD_COLUMNS)
+    return rank_rows(eligible, board_order(), n).select("rank", *BOARD_COLUMNS)
 
 
 def top_turnover(tickers: DataFrame, as_of=None, quote: str = QUOTE_ASSET, n: int = BOARD_SIZE) -> DataFrame:

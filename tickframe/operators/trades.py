@@ -14,7 +14,8 @@ from tickframe.operators import feeds
 from tickframe.schemas import TRADE_COLUMNS
 
 # Newest-first order of trades, with a total tie-break.
-NEWEST_FIRST = [F.desc("trade_time"), F.desc("agg_trade_id"), F.desc("seq")]
+def newest_first() -> list[Column]:
+    return [F.desc("trade_time"), F.desc("agg_trade_id"), F.desc("seq")]
 
 
 def filter_symbol(trades: DataFrame, symbol: str) -> DataFrame:
@@ -75,13 +76,13 @@ def rank_rows(df: DataFrame, order: list[Column], n: int, partition_by: list[str
 
 def latest_trades(trades: DataFrame, symbol: str, n: int = 100) -> DataFrame:
     """Newest ``n`` trades of one symbol by trade time; rank from 1."""
-    top = rank_rows(filter_symbol(trades, symbol), NEWEST_FIRST, n)
+    top = rank_rows(filter_symbol(trades, symbol), newest_first(), n)
     return top.select("rank", *TRADE_COLUMNS)
 
 
 def latest_trades_per_symbol(trades: DataFrame, n: int = 100) -> DataFrame:
     """Newest ``n`` trades of every symbol; rank from 1 within the symbol."""
-    return rank_rows(trades, NEWEST_FIRST, n, ["symbol"]).select("rank", *TRADE_COLUMNS)
+    return rank_rows(trades, newest_first(), n, ["symbol"]).select("rank", *TRADE_COLUMNS)
 
 
 STAT_COLUMNS = ["symbol", "interval_minutes", "avg_price", "volume", "trade_count", "low_price", "high_price"]

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.operators.books import NEWEST_OF_SYMBOL
+from tickframe.operators.books import newest_of_symbol
 
 # The futures symbol the single-symbol jobs report on, given in lower case
 # to show that the argument is upper-cased.
@@ -42,7 +42,7 @@ def end_of_trades(trades: DataFrame) -> dt.datetime:
 
 def newest_book_symbol(books: DataFrame) -> str | None:
     """Symbol of the newest stored snapshot (by LongTimestamp, seq, HostName)."""
-    row = books.orderBy(*NEWEST_OF_SYMBOL).select("Symbol").first()
+    row = books.orderBy(*newest_of_symbol()).select("Symbol").first()
     return row[0] if row else None
 
 

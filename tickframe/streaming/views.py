@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe import schemas
-from tickframe.operators.books import NEWEST_BOOKS
-from tickframe.operators.trades import NEWEST_FIRST, rank_rows
+from tickframe.operators.books import newest_books
+from tickframe.operators.trades import newest_first, rank_rows
 from tickframe.sources.landing import stream_glob
 from tickframe.streaming.batches import publish_snapshot, read_snapshot
 
@@ -54,7 +54,7 @@ def stream_latest_trades(spark: SparkSession, trades_path: str, view_root: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = read_snapshot(spark, view_root, state_schema)
         merged = previous.select(*TRADE_STATE).unionByName(batch.select(*TRADE_STATE))
-        top = rank_rows(merged, NEWEST_FIRST, n, ["symbol"]).select("rank", *TRADE_STATE)
+        top = rank_rows(merged, newest_first(), n, ["symbol"]).select("rank", *TRADE_STATE)
         publish_snapshot(spark, view_root, top, batch_id)
 
     return _start(source, handle, checkpoint, available_now, processing_time)
@@ -71,7 +71,7 @@ def stream_latest_books(spark: SparkSession, books_path: str, view_root: str, ch
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = read_snapshot(spark, view_root, state_schema)
         merged = previous.select(*state_cols).unionByName(batch.select(*state_cols))
-        top = rank_rows(merged, NEWEST_BOOKS, n).select("rank", *state_cols)
+        top = rank_rows(merged, newest_books(), n).select("rank", *state_cols)
         publish_snapshot(spark, view_root, top, batch_id)
 
     return _start(source, handle, checkpoint, available_now, processing_time)
