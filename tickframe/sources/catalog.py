@@ -61,7 +61,7 @@ def describe_tables(spark: SparkSession, database: str) -> DataFrame:
     """
     rows = []
     for table in sorted(spark.catalog.listTables(database), key=lambda t: t.name):
-        for pos, col in enumerate(spark.catalog.listColumns(table.name, database), start=1):
+        for pos, col in enumerate(spark.catalog.listColumns(f"{database}.{table.name}"), start=1):
             rows.append((table.name, pos, col.name, col.dataType, bool(col.isPartition)))
     return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
 
