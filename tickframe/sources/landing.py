@@ -49,9 +49,12 @@ def stream_glob(path: str) -> str:
     """A glob matching exactly ``path``, whether it is a directory or a single file.
 
     File stream sources need a directory or a glob; this lets a stored table
-    that is one Parquet file be read as a stream too.
+    that is one Parquet file be read as a stream too.  Paths that already
+    hold a glob are returned unchanged.
     """
     path = path.rstrip("/")
+    if any(ch in path for ch in "*?[{"):
+        return path
     return f"{path[:-1]}[{path[-1]}]"
 
 
