@@ -81,3 +81,23 @@ def test_find_user_is_exact(spark):
     users = spark.createDataFrame([(1, "Bob"), (2, "bob")], "id long, username string")
     assert [r.id for r in U.find_user(users, "bob").collect()] == [2]
     assert U.find_user(users, "BOB").count() == 0 and U.find_user(users, None).count() == 0
+
+
+def test_global_numbering_matches_a_sort(spark):
+    from tickframe.operators.ordering import number_rows
+    df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5003).alias("k"))
+    got = number_rows(df, [F.col("k").asc()], "n", num_partitions=7).orderBy("n").collect()
+    assert [r.n for r in got] == list(range(1, 5001))
+    assert [r.k for r in got] == sorted(r.k for r in got)
+
+
+def test_streamed_increments_deliver_each_record_once(spark, scratch):
+    import os
+    from tickframe.streaming.increments import deliver_feed_increments
+    src = os.path.join(scratch, "log")
+    numbered_log(spark, 30).unionByName(feed(spark, [(1, "cn_stock", "{}")])).repartition(3).write.parquet(src)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for _ in range(2):
+        deliver_feed_increments(spark, src, "trades", out, ck, max_files_per_trigger=1).awaitTermination()
+    delivered = spark.read.parquet(out)
+    assert delivered.count() == 30 and delivered.where("stream <> 'trades'").count() == 0

@@ -1,9 +1,12 @@
 """Global row numbering without funnelling rows through one task.
 
 ``row_number()`` over an unpartitioned window moves every row to a single
-task.  :func:`number_rows` instead range-partitions by the order, numbers
-rows within each partition, and adds the row counts of all earlier
-partitions (one small row per partition, broadcast).
+task.  :func:`number_rows` instead range-partitions by the order and sorts
+within partitions, numbers rows inside each partition from the partition id
+and in-partition index that ``monotonically_increasing_id`` encodes, and adds
+the row counts of all earlier partitions (one small row per partition,
+broadcast).  Range boundaries come from Spark's seeded sampling of the same
+input, so a recomputed partition gets the same rows and the same numbers.
 """
 
 from __future__ import annotations
@@ -11,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id puts the partition id above the lower 33 bits.
+_INDEX_BITS = 33
+
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "position",
                 num_partitions: int | None = None) -> DataFrame:
@@ -21,13 +27,15 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "position",
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    mid = F.monotonically_increasing_id()
+    tagged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+              .withColumn("_mid", mid)
+              .withColumn("_part", F.shiftright("_mid", _INDEX_BITS))
+              .withColumn("_local", F.col("_mid").bitwiseAND((1 << _INDEX_BITS) - 1) + 1))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"))
-    numbered = local.join(F.broadcast(offsets), "_part")
+        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
+    numbered = tagged.join(F.broadcast(offsets), "_part")
     return (numbered.withColumn(name, F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local"))
-            .drop("_part", "_local", "_before"))
+            .drop("_mid", "_part", "_local", "_before"))
