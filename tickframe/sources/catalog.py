@@ -57,10 +57,12 @@ def describe_tables(spark: SparkSession, database: str) -> DataFrame:
     """One row per (table, column) of a database, with Spark type names.
 
     Reads catalog metadata only: the rows are bounded by the number of
-    columns, not by the data.
+    columns, not by the data.  Session temporary views are not part of a
+    database and are left out.
     """
     rows = []
-    for table in sorted(spark.catalog.listTables(database), key=lambda t: t.name):
+    tables = [t for t in spark.catalog.listTables(database) if not t.isTemporary]
+    for table in sorted(tables, key=lambda t: t.name):
         for pos, col in enumerate(spark.catalog.listColumns(f"{database}.{table.name}"), start=1):
             rows.append((table.name, pos, col.name, col.dataType, bool(col.isPartition)))
     return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
