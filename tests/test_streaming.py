@@ -114,12 +114,12 @@ def test_streaming_candles_are_closed_and_count_trades_once(spark, scratch):
     src = os.path.join(scratch, "src")
     cols = ["event_type", "event_time", "e2", "symbol", "agg_trade_id", "price", "quantity", "first_trade_id",
             "last_trade_id", "trade_time", "is_buyer_maker", "trade_date", "seq"]
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    # The second file arrives after the first has been processed; the stream restarts from its checkpoint.
     for name, part in (("a", first), ("b", second)):
         spark.createDataFrame(part, cols).drop("e2").select(*schemas.AGG_TRADES.fieldNames()) \
             .write.parquet(os.path.join(src, name))
-    out = os.path.join(scratch, "out")
-    stream_klines(spark, os.path.join(src, "*"), out, os.path.join(scratch, "ck"), "1m", "1 minute",
-                  max_files_per_trigger=1).awaitTermination()
+        stream_klines(spark, os.path.join(src, "*"), out, ck, "1m", "1 minute").awaitTermination()
     got = {r.open_time: r for r in spark.read.parquet(out).collect()}
     every = spark.createDataFrame(first + second, cols).drop("e2").select(*schemas.AGG_TRADES.fieldNames())
     expected = {r.open_time: r for r in candles.klines(T.dedupe_trades(every), "1m").collect()}
