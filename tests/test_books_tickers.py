@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tests.messages import book, feed
@@ -122,3 +124,25 @@ def test_storage_reports(spark):
 
 def test_book_columns_in_table_order():
     assert BOOK_COLUMNS == [f.name for f in BOOK_SNAPSHOTS.fields][:25]
+
+
+def test_book_spread_summary(spark):
+    from tickframe.operators.health import book_spread_summary
+    books = example_books(spark)
+    one_sided = books.where("seq = 1").withColumn("seq", F.lit(9)).withColumn("AskPrice1", F.lit(0.0)) \
+        .withColumn("LongTimestamp", F.col("LongTimestamp") + 5)
+    out = {r.Symbol: r for r in book_spread_summary(books.unionByName(one_sided)).collect()}
+    s = out["600519.SH"]
+    assert (s.snapshots, s.two_sided) == (2, 1)
+    assert s.min_spread == pytest.approx(0.01) and s.open_mid == s.close_mid == pytest.approx(10.045)
+
+
+def test_drop_control_frames_and_trade_watchlist(spark):
+    from tickframe.operators.trades import filter_trade_watchlist
+    log = feed(spark, [(1, "cn_stock", book()), (2, "cn_stock", '{"cmd_id":20003}'), (3, "cn_stock", '{"x":1}'),
+                       (4, "trades", '{"cmd_id":1}')])
+    assert [r.seq for r in feeds.drop_control_frames(log).collect()] == [1]
+    t = spark.createDataFrame([("AUSDT", 1), ("BUSDT", 2)], "symbol string, agg_trade_id long")
+    wl = spark.createDataFrame([("AUSDT", "futures"), ("BUSDT", "cn_stock")], "symbol string, feed string")
+    assert [r.symbol for r in filter_trade_watchlist(t, wl).collect()] == ["AUSDT"]
+    assert [r.symbol for r in filter_trade_watchlist(t, wl, exclude=True).collect()] == ["BUSDT"]

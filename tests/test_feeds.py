@@ -104,3 +104,23 @@ def test_decoders_keep_rows_with_bad_fields(spark):
     msg = '{"e":"kline","E":1,"s":"X","k":{"t":"bad","T":2,"s":"X","i":"1m","o":"1","c":"2","h":"3","l":"0.5","v":"9","n":4,"x":"true","q":"1","V":"2","Q":"3"}}'
     row = feeds.decode_klines(feed(spark, [(1, "trades", msg)])).first()
     assert row.open_time is None and row.close is not None and row.is_closed is None and row.trade_count == 4
+
+
+def test_ingest_lag_against_exact_figures(spark, sf_small):
+    from tickframe.operators.health import ingest_lag
+    from tickframe.sources.tables import read_table
+    log = read_table(spark, sf_small, "feed_log")
+    got = {(r.stream, r.kind): r for r in ingest_lag(log).collect()}
+    trades = feeds.classify(log).where("stream = 'trades'").select(
+        "kind", (F.unix_millis("received_at") - F.try_variant_get("msg", "$.E", "bigint")).alias("lag"))
+    exact = {}
+    for r in trades.where("lag IS NOT NULL").collect():
+        exact.setdefault(r.kind, []).append(r.lag)
+    for kind, lags in exact.items():
+        lags.sort()
+        g = got[("trades", kind)]
+        assert g.messages == len(lags) and g.max_lag_ms == lags[-1]
+        assert g.p50_lag_ms in lags
+        first, last = lags.index(g.p50_lag_ms), len(lags) - 1 - lags[::-1].index(g.p50_lag_ms)
+        target, slack = (len(lags) - 1) / 2, len(lags) * 0.01 + 1
+        assert first - slack <= target <= last + slack

@@ -264,6 +264,11 @@ def accepted_trades(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull()).select(*STORED_TRADE_COLUMNS)
 
 
+def normalize_trades(feed: DataFrame) -> DataFrame:
+    """The typed trade rows ingest stores from a landing log (rejects left out)."""
+    return accepted_trades(decode_trades(feed))
+
+
 # ---------------------------------------------------------------- books
 
 
@@ -317,6 +322,17 @@ def accepted_books(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNull()).select(*BOOK_COLUMNS, "seq")
 
 
+def flatten_books(feed: DataFrame, host: str | Column | None = None, tz: str = "UTC") -> DataFrame:
+    """The 25-column book rows ingest stores from a landing log (rejects left out)."""
+    return accepted_books(decode_books(feed, host, tz))
+
+
+def drop_control_frames(feed: DataFrame) -> DataFrame:
+    """Stock-stream messages that carry an integer cmd_id other than the control replies."""
+    df = with_message(feed.where(F.col("stream") == BOOKS_STREAM))
+    return df.where(F.col("is_object") & is_book_frame()).drop("msg", "is_object")
+
+
 REJECT_COLUMNS = ["seq", "stream", "reason", "data"]
 
 

@@ -137,6 +137,14 @@ def dedupe_trades(trades: DataFrame) -> DataFrame:
             .select("symbol", "agg_trade_id", *[F.col(f"_row.{c}").alias(c) for c in others]))
 
 
+def filter_trade_watchlist(trades: DataFrame, watchlist: DataFrame, exclude: bool = False,
+                           feed: str = "futures") -> DataFrame:
+    """Trades of the symbols subscribed on the futures feed (or, with ``exclude``, of all others)."""
+    subs = watchlist.where(F.col("feed") == feed).select(F.col("symbol").alias("_sym")).distinct()
+    how = "left_anti" if exclude else "left_semi"
+    return trades.join(subs, trades["symbol"] == subs["_sym"], how)
+
+
 FORMATTED_TRADE_COLUMNS = ["rank"] + TRADE_COLUMNS
 
 

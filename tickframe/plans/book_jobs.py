@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe.operators import books as B
-from tickframe.operators import display
+from tickframe.operators import display, health
 from tickframe.plans import params as P
 from tickframe.sources.catalog import export_json_records as to_json_records
 from tickframe.sources.tables import read_table
@@ -62,3 +62,7 @@ def export_json_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filter_watchlist(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.filter_watchlist(_books(spark, base_dir), read_table(spark, base_dir, "watchlist"))
+
+
+def book_spread_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return health.book_spread_summary(_books(spark, base_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.operators import feedlog, feeds, trades
+from tickframe.operators import feedlog, feeds, health, trades
 from tickframe.plans import params as P
 from tickframe.session import fresh_path, join_path
 from tickframe.sources.tables import read_table
@@ -106,3 +106,7 @@ def pending_records(spark: SparkSession, base_dir: str) -> DataFrame:
     stored = spark.read.parquet(join_path(root, "pending"))
     feedlog.trim_to_pending(feed, stored).write.parquet(join_path(root, "feed_log"))
     return stored
+
+
+def ingest_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return health.ingest_lag(_feed(spark, base_dir))

@@ -24,3 +24,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, base_dir, n) for n in names]
+
+
+def with_origin(df: DataFrame, name: str = "ReadFrom") -> DataFrame:
+    """Add the file each row was read from (lineage in place of a serving host name)."""
+    from pyspark.sql import functions as F
+    return df.withColumn(name, F.col("_metadata.file_path"))
