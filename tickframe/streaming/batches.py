@@ -6,12 +6,13 @@ overwrite: a replay replaces exactly what the first attempt wrote.
 
 Snapshot views are written as a new folder per attempt, and only after the
 folder is complete is a row appended to the view's ``_versions`` table.
-Readers follow that table, so they never see a partial snapshot.
+Readers follow that table, so they never see a partial snapshot.  A replayed
+batch writes another complete folder under the same version; either is the
+same snapshot.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from tickframe.session import join_path
 
 BATCH_COLUMN = "ingest_batch"
 VERSIONS = "_versions"
-VERSIONS_SCHEMA = "version BIGINT, path STRING, written_at TIMESTAMP"
+VERSIONS_SCHEMA = "version BIGINT, path STRING"
 
 
 def write_batch(df: DataFrame, path: str, partition_cols: list[str], batch_id: int) -> None:
@@ -35,7 +36,7 @@ def latest_snapshot_path(spark: SparkSession, view_root: str) -> str | None:
     """Path of the newest complete snapshot of a view, or None before the first."""
     try:
         versions = spark.read.schema(VERSIONS_SCHEMA).parquet(join_path(view_root, VERSIONS))
-        row = versions.orderBy(F.desc("version"), F.desc("written_at")).select("path").first()
+        row = versions.orderBy(F.desc("version"), F.desc("path")).select("path").first()
     except Exception as exc:  # the view has no published version yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
@@ -62,7 +63,6 @@ def publish_snapshot(spark: SparkSession, view_root: str, df: DataFrame, version
     """Write ``df`` as a new snapshot folder, then record it as the newest version."""
     path = join_path(view_root, f"v{version:012d}-{uuid.uuid4().hex[:8]}")
     df.write.mode("errorifexists").parquet(path)
-    marker = spark.createDataFrame(
-        [(version, path, dt.datetime.now(dt.timezone.utc))], VERSIONS_SCHEMA)
+    marker = spark.createDataFrame([(version, path)], VERSIONS_SCHEMA)
     marker.coalesce(1).write.mode("append").parquet(join_path(view_root, VERSIONS))
     return path
