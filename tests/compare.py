@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB reference SQL as multisets of rows."""
+"""Comparing a Spark result with DuckDB SQL as multisets of rows."""
 
 from __future__ import annotations
 
@@ -56,9 +56,9 @@ def _key(row):
     return tuple(("~" if v is None else (f"{v:.6g}" if isinstance(v, float) else str(v))) for v in row)
 
 
-def assert_same_rows(spark_result: tuple, reference: tuple, rel: float = 1e-9) -> None:
+def assert_same_rows(spark_result: tuple, expected: tuple, rel: float = 1e-9) -> None:
     s_names, s_rows = spark_result
-    r_names, r_rows = reference
+    r_names, r_rows = expected
     assert s_names == r_names, f"columns differ: {s_names} vs {r_names}"
     assert len(s_rows) == len(r_rows), f"row counts differ: {len(s_rows)} vs {len(r_rows)}"
     s_sorted, r_sorted = sorted(s_rows, key=_key), sorted(r_rows, key=_key)

@@ -5,7 +5,7 @@ Each job takes a SparkSession and the folder holding the tables (one
 DataFrame.  Jobs that write (ingest, retention, registration, snapshots)
 write under the session's shared scratch root (see
 :func:`tickframe.session.scratch_root`) and return what they wrote, read
-back.  Reference SQL beside a job states the same result in DuckDB's dialect.
+back.  A ``<job>.sql`` file beside the jobs states the same result in DuckDB SQL.
 """
 
 from pathlib import Path
@@ -13,10 +13,10 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
-    """The DuckDB reference SQL stored beside the jobs as ``<name>.sql``."""
+def duckdb_sql(name: str) -> str:
+    """The DuckDB SQL stored beside the jobs as ``<name>.sql``."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def duckdb_sql_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
