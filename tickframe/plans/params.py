@@ -33,10 +33,13 @@ BOOK_TZ = "UTC"
 
 def end_of_trades(trades: DataFrame) -> dt.datetime:
     """The start of the minute after the latest stored trade: a repeatable as_of."""
-    latest = trades.agg(F.max("trade_time")).first()[0]
-    if latest is None:
-        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    latest = latest.astimezone(dt.timezone.utc) if latest.tzinfo else latest.replace(tzinfo=dt.timezone.utc)
+    # Read the instant as epoch microseconds: collected timestamps would be
+    # rendered in the Python process's local zone.
+    micros = trades.agg(F.max(F.unix_micros("trade_time"))).first()[0]
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    if micros is None:
+        return epoch
+    latest = epoch + dt.timedelta(microseconds=micros)
     return latest.replace(second=0, microsecond=0) + dt.timedelta(minutes=1)
 
 
