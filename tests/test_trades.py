@@ -143,3 +143,26 @@ def test_format_trades_limits_before_dropping(spark):
     out = trades.format_trades(log, 2).collect()
     assert [(r["rank"], r.agg_trade_id) for r in out] == [(2, 2)]
     assert out[0].trade_time == "Mon, 01 Jan 2024 00:00:00 GMT"
+
+
+def test_minute_candles_roll_up_to_hours(spark, sf_small):
+    from tickframe.sources.tables import read_table
+    t = read_table(spark, sf_small, "agg_trades")
+    minutes = candles.partial_candles(t, "1m")
+    rolled = candles.finish_candles(candles.rollup_candles(minutes, "1h"), "1h")
+    direct = candles.klines(t, "1h")
+    key = ["symbol", "open_time"]
+    a = {tuple(r[k] for k in key): r for r in rolled.collect()}
+    b = {tuple(r[k] for k in key): r for r in direct.collect()}
+    assert set(a) == set(b)
+    for k, r in a.items():
+        d = b[k]
+        assert (r.open, r.high, r.low, r.close, r.trade_count) == (d.open, d.high, d.low, d.close, d.trade_count)
+        assert r.volume == pytest.approx(d.volume) and r.close_time == d.close_time
+
+
+def test_continuous_candles_use_their_own_keys(spark, three):
+    keyed = three.withColumnRenamed("symbol", "pair").withColumn("contract_type", F.lit("PERPETUAL"))
+    out = candles.klines(keyed, "1m", ("pair", "contract_type")).collect()
+    assert len(out) == 1 and (out[0].pair, out[0].contract_type, out[0].open, out[0].close) == \
+        ("BTCUSDT", "PERPETUAL", 100.0, 99.0)
