@@ -43,6 +43,11 @@ def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture
 def scratch(spark) -> str:
     """A fresh folder for one test's written tables and checkpoints."""

@@ -115,3 +115,16 @@ def test_landing_is_exactly_once(spark, scratch):
         landing.land_raw_feed(spark, incoming, "trades", log, ck).awaitTermination()
     got = rows(landing.read_log(spark, log), ["seq", "stream", "data"])
     assert got == [(1, "trades", '{"e":"aggTrade"}'), (2, "trades", "not json ü"), (3, "trades", "not json ü")]
+
+
+def test_file_report_and_origin(spark, sf_small, scratch):
+    from tickframe.operators.storage import stored_file_report
+    from tickframe.sources.tables import with_origin
+    path = os.path.join(scratch, "agg_trades")
+    writers.write_trades(read_table(spark, sf_small, "agg_trades"), path, num_partitions=3)
+    table = writers.read_trades(spark, path)
+    report = stored_file_report(table, ["trade_date"]).collect()
+    assert sum(r.rows for r in report) == table.count()
+    assert all(r.bytes_on_disk > 0 and r.file_path.endswith(".parquet") for r in report)
+    origins = with_origin(table).select("ReadFrom").distinct().count()
+    assert origins == len(report)
