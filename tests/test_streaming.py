@@ -127,3 +127,13 @@ def test_streaming_candles_are_closed_and_count_trades_once(spark, scratch):
     for k, r in got.items():
         assert (r.open, r.close, r.volume, r.trade_count) == \
             (expected[k].open, expected[k].close, expected[k].volume, expected[k].trade_count)
+
+
+def test_board_read_from_the_ticker_view_equals_the_table_board(spark, sf_small, scratch):
+    from tickframe.operators.tickers import top_turnover
+    tick = read_table(spark, sf_small, "ticker_snapshots")
+    view = os.path.join(scratch, "tview")
+    views.stream_ticker_board(spark, os.path.join(sf_small, "ticker_snapshots.parquet"), view,
+                              os.path.join(scratch, "ck")).awaitTermination()
+    from_view = top_turnover(views.read_view(spark, view, schemas.TICKER_SNAPSHOTS))
+    assert rows(from_view) == rows(top_turnover(tick))

@@ -3,7 +3,7 @@ turnover and pages."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.functions.times import DATETIME_S, from_epoch_ms, instant, local_time_text
@@ -84,10 +84,11 @@ def leaderboard_from_trades(trades: DataFrame, as_of, quote: str = QUOTE_ASSET,
 def paginate(ranked: DataFrame, page: int, size: int = 20, order_col: str = "rank") -> DataFrame:
     """One-based page ``page`` of ``size`` rows of a ranked result, with the page count.
 
-    Meant for bounded, already-ranked results such as the leaderboard: the
-    page count is a window count over the whole (small) input.
+    The page count comes from a scalar count of the input (a partial count
+    per task), and the page itself is a range filter on the rank, so paging
+    never gathers the whole input in one task.
     """
-    total = F.count(F.lit(1)).over(Window.partitionBy())
-    counted = ranked.withColumn("page_count", F.ceil(total / F.lit(size)).cast("int"))
+    total = ranked.select(F.count(F.lit(1))).scalar()
     lo, hi = (page - 1) * size + 1, page * size
-    return counted.where(F.col(order_col).between(lo, hi)).select("page_count", *ranked.columns)
+    return (ranked.where(F.col(order_col).between(lo, hi))
+            .select(F.ceil(total / F.lit(size)).cast("int").alias("page_count"), *ranked.columns))
