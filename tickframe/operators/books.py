@@ -75,9 +75,15 @@ def symbol_ladder(books: DataFrame, symbol: str) -> DataFrame:
 
 
 def data_distribution(books: DataFrame, by: str = "HostName") -> DataFrame:
-    """Rows per server with the least and greatest Date (as text), ordered by server."""
-    return (books.groupBy(F.col(by).alias("server"))
-            .agg(F.count(F.lit(1)).alias("row_count"), F.min("Date").alias("min_date"),
+    """Rows per server with the least and greatest Date (as text), ordered by server.
+
+    Rows are first counted per (server, Date), a hash aggregation whose
+    buffers are fixed-width; the text minimum and maximum are then taken over
+    those few (server, Date) rows instead of sorting the whole table by server.
+    """
+    per_day = books.groupBy(F.col(by).alias("server"), "Date").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_day.groupBy("server")
+            .agg(F.sum("_n").alias("row_count"), F.min("Date").alias("min_date"),
                  F.max("Date").alias("max_date"))
             .orderBy("server"))
 

@@ -128,8 +128,9 @@ def trade_statistics_all_symbols(trades: DataFrame, as_of, interval_minutes: int
 def dedupe_trades(trades: DataFrame) -> DataFrame:
     """Each (symbol, agg_trade_id) once, taken from its copy with the smallest seq.
 
-    A hash aggregate with map-side partial combine: copies collapse before
-    the shuffle, and the key is near-unique, so no group is large.
+    One aggregation on the key, so copies in the same task collapse before
+    the shuffle and no group is larger than its copies.  The kept row is a
+    struct holding text, so Spark runs this as a sort-based aggregate.
     """
     others = [c for c in trades.columns if c not in ("symbol", "agg_trade_id")]
     first = F.min_by(F.struct(*others), F.col("seq")).alias("_row")
