@@ -61,3 +61,9 @@ def test_all_interval_candles_scan_trades_once(spark, sf_small):
 def test_no_python_evaluation(spark, sf_small, job):
     plan = plan_of(job(spark, sf_small))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_distribution_hash_aggregates_the_whole_table(spark, sf_small):
+    plan = book_jobs.data_distribution(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    scan_side = plan[plan.rfind("Exchange hashpartitioning(HostName"):]
+    assert "HashAggregate(keys=[HostName" in scan_side and "SortAggregate" not in scan_side

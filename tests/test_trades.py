@@ -166,3 +166,39 @@ def test_continuous_candles_use_their_own_keys(spark, three):
     out = candles.klines(keyed, "1m", ("pair", "contract_type")).collect()
     assert len(out) == 1 and (out[0].pair, out[0].contract_type, out[0].open, out[0].close) == \
         ("BTCUSDT", "PERPETUAL", 100.0, 99.0)
+
+
+def test_candle_ties_break_by_id_then_seq_across_partitions(spark):
+    # Made-up rows: the same instant holds several ids, and one id appears with two prices
+    # under different seqs, so only the full (trade_time, agg_trade_id, seq) order decides.
+    t0 = ts("2024-01-01 00:00:10")
+    rows = [
+        ("BTCUSDT", 7, 50.0, 1.0, 1, 1, t0, False, 30),
+        ("BTCUSDT", 7, 51.0, 1.0, 1, 1, t0, False, 20),
+        ("BTCUSDT", 8, 52.0, 1.0, 2, 2, t0, False, 10),
+        ("BTCUSDT", 6, 53.0, 1.0, 3, 3, ts("2024-01-01 00:00:50"), False, 5),
+        ("BTCUSDT", 9, 54.0, 1.0, 4, 4, ts("2024-01-01 00:00:50"), False, 4),
+        ("BTCUSDT", 9, 55.0, 1.0, 4, 4, ts("2024-01-01 00:00:50"), False, 6),
+    ]
+    spread = make_trades(spark, rows * 3).repartition(6)
+    c = candles.klines(spread, "1m").collect()
+    assert len(c) == 1
+    assert (c[0].open, c[0].close, c[0].high, c[0].low) == (51.0, 55.0, 55.0, 50.0)
+    assert c[0].trade_count == 18
+
+
+def test_hot_symbol_candles_combine_before_the_shuffle(spark):
+    # Made-up trades: one symbol holds half of all rows.
+    base = ts("2024-01-01 00:00:00")
+    rows = [("HOTUSDT" if i % 2 else f"S{i % 7}USDT", i, 100.0 + i % 13, 1.0, i, i,
+             base + dt.timedelta(seconds=i), i % 3 == 0, i) for i in range(4000)]
+    t = make_trades(spark, rows).repartition(8)
+    out = candles.klines(t, "1h")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.find("partial_min_by") > plan.find("Exchange hashpartitioning(symbol")
+    hot = [(r.trade_time, r.agg_trade_id, r.price) for r in t.where("symbol = 'HOTUSDT'").collect()]
+    got = {r.open_time: r for r in out.where("symbol = 'HOTUSDT'").collect()}
+    for start, c in got.items():
+        inside = sorted(x for x in hot if start <= x[0] < start + dt.timedelta(hours=1))
+        assert (c.open, c.close, c.trade_count) == (inside[0][2], inside[-1][2], len(inside))
+    assert sum(c.trade_count for c in got.values()) == 2000
