@@ -80,10 +80,15 @@ def stream_latest_books(spark: SparkSession, books_path: str, view_root: str, ch
 def stream_ticker_board(spark: SparkSession, tickers_path: str, view_root: str, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = "10 seconds",
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep the newest ticker row of every symbol (all 17 columns)."""
+    """Keep the newest ticker row of every symbol (all 17 columns).
+
+    Rows of one symbol captured at the same instant are told apart by their
+    other columns, so a replayed batch keeps the same row.
+    """
     cols = schemas.TICKER_SNAPSHOTS.fieldNames()
     source = _stream(spark, tickers_path, schemas.TICKER_SNAPSHOTS, max_files_per_trigger)
-    w = Window.partitionBy("symbol").orderBy(F.desc("captured_at"))
+    w = Window.partitionBy("symbol").orderBy(F.desc("captured_at"),
+                                             *[F.desc_nulls_last(c) for c in cols if c not in ("symbol", "captured_at")])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = read_snapshot(spark, view_root, schemas.TICKER_SNAPSHOTS)
