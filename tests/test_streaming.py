@@ -137,3 +137,20 @@ def test_board_read_from_the_ticker_view_equals_the_table_board(spark, sf_small,
                               os.path.join(scratch, "ck")).awaitTermination()
     from_view = top_turnover(views.read_view(spark, view, schemas.TICKER_SNAPSHOTS))
     assert rows(from_view) == rows(top_turnover(tick))
+
+
+def test_ingested_micro_batches_compact_into_one_sorted_table(spark, sf_small, scratch):
+    from tickframe.sources.writers import write_trades
+    log = read_table(spark, sf_small, "feed_log")
+    src = split_into_files(log, os.path.join(scratch, "log"), 4, "seq")
+    table, quarantine, ck = (os.path.join(scratch, p) for p in ("trades", "quarantine", "ck"))
+    ingest.ingest_trade_stream(spark, src, table, quarantine, ck, max_files_per_trigger=1).awaitTermination()
+    compacted = os.path.join(scratch, "trades-compacted")
+    write_trades(read_trades(spark, table), compacted, num_partitions=1)
+
+    def data_files(root):
+        return [f for _, _, fs in os.walk(root) for f in fs if f.endswith(".parquet")]
+
+    assert rows(read_trades(spark, compacted)) == rows(read_trades(spark, table))
+    assert len(data_files(compacted)) < len(data_files(table))
+    assert all("ingest_batch" not in d for d in os.listdir(compacted))
