@@ -36,6 +36,17 @@ def with_message(feed: DataFrame) -> DataFrame:
     return feed.withColumn("msg", msg).withColumn("is_object", J.is_object("data", F.col("msg")))
 
 
+def settle(decoded: DataFrame) -> DataFrame:
+    """The same rows, passed through a one-row generator.
+
+    A filter on a decoded column (such as a reject reason) would otherwise
+    be pushed below the projection that decodes it, with the parse inlined,
+    so each message would be parsed again for every field the filter reads.
+    Filters above this point see plain columns.
+    """
+    return decoded.select(F.inline(F.array(F.struct(*decoded.columns))))
+
+
 def _msg() -> Column:
     return F.col("msg")
 
@@ -246,17 +257,27 @@ def decode_trades(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     df = with_message(feed.where(F.col("stream") == TRADES_STREAM))
     df = df.select("seq", "stream", "received_at", "data", *keep, "is_object", "msg", *trade_columns())
+    return settle(df.withColumn("reason", trade_reason([F.col(name) for name, _, _ in TRADE_WIRE_FIELDS]))
+                  .withColumn("trade_date", utc_date("trade_time"))
+                  .drop("msg", "is_object"))
+
+
+def trade_reason(fields: list[Column] | None = None) -> Column:
+    """Why trade ingest would not store a message (NULL when it would).
+
+    ``fields`` are the decoded wire fields; by default they are decoded from
+    the parsed message here.
+    """
+    if fields is None:
+        fields = trade_columns()
     complete = F.lit(True)
-    for name, _, _ in TRADE_WIRE_FIELDS:
-        complete = complete & F.col(name).isNotNull()
-    reason = (
+    for c in fields:
+        complete = complete & c.isNotNull()
+    return (
         F.when(~F.col("is_object"), F.lit("invalid_json"))
         .when(F.coalesce(J.text(_msg(), "$.e"), F.lit("")) != "aggTrade", F.lit("ignored"))
         .when(~complete, F.lit("bad_trade"))
     )
-    return (df.withColumn("reason", reason)
-              .withColumn("trade_date", utc_date("trade_time"))
-              .drop("msg", "is_object"))
 
 
 def accepted_trades(decoded: DataFrame) -> DataFrame:
@@ -305,16 +326,27 @@ def decode_books(feed: DataFrame, host: str | Column | None = None, tz: str = "U
     host_col = host if isinstance(host, Column) else F.lit(host).cast("string")
     df = df.select("seq", "stream", "received_at", "data", "is_object", "msg",
                    host_col.alias("HostName"), *book_columns(tz))
+    reason = book_reason([F.col(name) for name in BOOK_COLUMNS if name != "HostName"])
+    return settle(df.withColumn("reason", reason).drop("msg", "is_object"))
+
+
+def book_reason(fields: list[Column] | None = None) -> Column:
+    """Why book ingest would not store a message (NULL when it would).
+
+    ``fields`` are the decoded book columns; by default they are decoded from
+    the parsed message here.  The zone of the date text does not change
+    whether a book is complete.
+    """
+    if fields is None:
+        fields = book_columns("UTC")
     complete = F.lit(True)
-    for name in BOOK_COLUMNS:
-        if name != "HostName":
-            complete = complete & F.col(name).isNotNull()
-    reason = (
+    for c in fields:
+        complete = complete & c.isNotNull()
+    return (
         F.when(~F.col("is_object"), F.lit("invalid_json"))
         .when(~is_book_frame(), F.lit("ignored"))
         .when(~complete, F.lit("bad_book"))
     )
-    return df.withColumn("reason", reason).drop("msg", "is_object")
 
 
 def accepted_books(decoded: DataFrame) -> DataFrame:
@@ -342,8 +374,16 @@ def rejects(decoded: DataFrame) -> DataFrame:
 
 
 def rejected_records(feed: DataFrame) -> DataFrame:
-    """Every landing message that trade or book ingest rejects, with a reason."""
-    return rejects(decode_trades(feed)).unionByName(rejects(decode_books(feed)))
+    """Every landing message that trade or book ingest rejects, with a reason.
+
+    One scan and one projection over both streams: each message gets the
+    reason of the decoder of its own stream, the same reasons the two
+    ingest jobs write to their quarantine.
+    """
+    df = with_message(feed.where(F.col("stream").isin(TRADES_STREAM, BOOKS_STREAM)))
+    reason = (F.when(F.col("stream") == TRADES_STREAM, trade_reason())
+              .otherwise(book_reason()))
+    return rejects(settle(df.select(*REJECT_COLUMNS[:2], reason.alias("reason"), "data")))
 
 
 def feed_tag_counts(feed: DataFrame) -> DataFrame:
