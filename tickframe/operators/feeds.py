@@ -96,7 +96,7 @@ def route_events(feed: DataFrame) -> DataFrame:
 
     Columns: seq, event_type, kind, data.
     """
-    df = with_message(feed.where(F.col("stream") == TRADES_STREAM))
+    df = settle(with_message(feed.where(F.col("stream") == TRADES_STREAM)))
     return (df.where(F.col("is_object"))
             .withColumn("event_type", tag())
             .where(F.col("event_type").isNotNull())
@@ -110,7 +110,7 @@ def unknown_events(feed: DataFrame) -> DataFrame:
 
 def messages_of_kind(feed: DataFrame, kind: str) -> DataFrame:
     """Futures messages whose tag equals ``kind`` exactly, with ``msg`` parsed."""
-    df = with_message(feed.where(F.col("stream") == TRADES_STREAM))
+    df = settle(with_message(feed.where(F.col("stream") == TRADES_STREAM)))
     return df.where(F.col("is_object") & (J.text(_msg(), "$.e") == kind))
 
 
