@@ -361,7 +361,7 @@ def flatten_books(feed: DataFrame, host: str | Column | None = None, tz: str = "
 
 def drop_control_frames(feed: DataFrame) -> DataFrame:
     """Stock-stream messages that carry an integer cmd_id other than the control replies."""
-    df = with_message(feed.where(F.col("stream") == BOOKS_STREAM))
+    df = settle(with_message(feed.where(F.col("stream") == BOOKS_STREAM)))
     return df.where(F.col("is_object") & is_book_frame()).drop("msg", "is_object")
 
 

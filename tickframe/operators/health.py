@@ -26,7 +26,7 @@ def ingest_lag(feed: DataFrame) -> DataFrame:
     own_time = F.when(F.col("stream") == feeds.TRADES_STREAM, J.integer(msg, "$.E")) \
         .otherwise(J.integer(msg, "$.data.tick_time"))
     lag = (to_epoch_ms("received_at") - own_time).alias("lag_ms")
-    timed = df.select("stream", "kind", lag).where(F.col("lag_ms").isNotNull())
+    timed = feeds.settle(df.select("stream", "kind", lag)).where(F.col("lag_ms").isNotNull())
     return timed.groupBy("stream", "kind").agg(
         F.count(F.lit(1)).alias("messages"),
         F.avg("lag_ms").alias("mean_lag_ms"),
