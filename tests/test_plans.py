@@ -69,14 +69,16 @@ def test_distribution_hash_aggregates_the_whole_table(spark, sf_small):
     assert "HashAggregate(keys=[HostName" in scan_side and "SortAggregate" not in scan_side
 
 
-@pytest.mark.parametrize("decoded", ["trades", "books", "rejects"])
+@pytest.mark.parametrize("decoded", ["trades", "books", "rejects", "routed", "tickers"])
 def test_each_message_is_parsed_once_under_reject_filters(spark, sf_small, decoded):
     from tickframe.operators import feeds
     from tickframe.sources.tables import read_table
     log = read_table(spark, sf_small, "feed_log")
     df = {"trades": lambda: feeds.accepted_trades(feeds.decode_trades(log)),
           "books": lambda: feeds.accepted_books(feeds.decode_books(log)),
-          "rejects": lambda: feeds.rejected_records(log)}[decoded]()
+          "rejects": lambda: feeds.rejected_records(log),
+          "routed": lambda: feeds.unknown_events(log),
+          "tickers": lambda: feeds.decode_tickers(log)}[decoded]()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1
     assert "PushedFilters: [" in plan and "stream" in plan[plan.find("PushedFilters"):]
