@@ -86,7 +86,7 @@ def test_find_user_is_exact(spark):
 def test_global_numbering_matches_a_sort(spark):
     from tickframe.operators.ordering import number_rows
     df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5003).alias("k"))
-    got = number_rows(df, [F.col("k").asc()], "n", num_partitions=7).orderBy("n").collect()
+    got = number_rows(df, "k", "n", num_partitions=7).orderBy("n").collect()
     assert [r.n for r in got] == list(range(1, 5001))
     assert [r.k for r in got] == sorted(r.k for r in got)
 

@@ -1,12 +1,9 @@
-"""Global row numbering without funnelling rows through one task.
+"""Global order without funnelling rows through one task.
 
 ``row_number()`` over an unpartitioned window moves every row to a single
-task.  :func:`number_rows` instead range-partitions by the order and sorts
-within partitions, numbers rows inside each partition from the partition id
-and in-partition index that ``monotonically_increasing_id`` encodes, and adds
-the row counts of all earlier partitions (one small row per partition,
-broadcast).  Range boundaries come from Spark's seeded sampling of the same
-input, so a recomputed partition gets the same rows and the same numbers.
+task.  Here rows are dealt to ranges of a key instead.  The range bounds are
+chosen once, from a bounded sample, and become literals of the plan: every
+branch of a query and every retried task puts a row into the same range.
 """
 
 from __future__ import annotations
@@ -14,28 +11,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# monotonically_increasing_id puts the partition id above the lower 33 bits.
-_INDEX_BITS = 33
+# Distinct keys sampled for each range.
+SAMPLE_PER_RANGE = 40
+_HASH_STEPS = 1 << 30
+# Bounds compared at once when a key is looked up among them.
+_STEP = 64
 
 
-def number_rows(df: DataFrame, order: list[Column], name: str = "position",
+def range_bounds(df: DataFrame, key: str, ranges: int) -> list:
+    """At most ``ranges - 1`` ascending values of ``key`` that split its rows about evenly.
+
+    They come from some ``SAMPLE_PER_RANGE * ranges`` distinct keys, picked by
+    their hash.
+    """
+    keys = df.select(F.col(key).alias("k")).where("k is not null")
+    rows = keys.count()
+    share = min(_HASH_STEPS, _HASH_STEPS * SAMPLE_PER_RANGE * ranges // max(rows, 1) + 1)
+    picked = keys.where(F.pmod(F.xxhash64("k"), F.lit(_HASH_STEPS)) < share).distinct()
+    sample = sorted(row["k"] for row in picked.collect())
+    return sorted({sample[len(sample) * i // ranges] for i in range(1, ranges)}) if sample else []
+
+
+def bucket_of(key: Column, bounds: list, kind: str) -> Column:
+    """How many of the ascending ``bounds`` are at most ``key``; 0 for a null key."""
+    if not bounds:
+        return F.lit(0)
+    values = F.array(*map(F.lit, bounds)).cast(f"array<{kind}>")
+    steps = F.array(*map(F.lit, bounds[::_STEP])).cast(f"array<{kind}>")
+    before = F.greatest(F.size(F.filter(steps, lambda b: b <= key)) - 1, F.lit(0)) * _STEP
+    near = F.slice(values, before + 1, F.lit(_STEP))
+    return before + F.size(F.filter(near, lambda b: b <= key))
+
+
+def range_buckets(df: DataFrame, key: str, name: str = "bucket", ranges: int | None = None) -> DataFrame:
+    """Add ``name``, the range of ``key`` that a row lies in, ascending from 0."""
+    count = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kind = df.schema[key].dataType.simpleString()
+    return df.withColumn(name, bucket_of(F.col(key), range_bounds(df, key, count), kind))
+
+
+def number_rows(df: DataFrame, key: str, name: str = "position",
                 num_partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1, 2, ... in ``order`` over the whole DataFrame.
+    """Add ``name`` = 1, 2, ... by ascending ``key`` over the whole DataFrame.
 
-    ``order`` must be a total order over distinct rows (ties get an
-    arbitrary but consistent numbering).
+    Each range is numbered by itself and continues after the rows of all
+    earlier ranges.  Rows with equal keys get an arbitrary order; distinct
+    keys always get the same numbers.
     """
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    mid = F.monotonically_increasing_id()
-    tagged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-              .withColumn("_mid", mid)
-              .withColumn("_part", F.shiftright("_mid", _INDEX_BITS))
-              .withColumn("_local", F.col("_mid").bitwiseAND((1 << _INDEX_BITS) - 1) + 1))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"))
-    numbered = tagged.join(F.broadcast(offsets), "_part")
-    return (numbered.withColumn(name, F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local"))
-            .drop("_mid", "_part", "_local", "_before"))
+    dealt = range_buckets(df, key, "_range", num_partitions)
+    counts = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(key))
+    return (dealt.withColumn("_local", within).join(F.broadcast(offsets), "_range")
+            .withColumn(name, F.col("_before") + F.col("_local"))
+            .drop("_range", "_local", "_before"))

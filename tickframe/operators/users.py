@@ -56,7 +56,7 @@ def insert_new_users(users: DataFrame, requests: DataFrame,
     rejected = checked.where(F.col("reason").isNotNull()).select("request_id", "username", "requested_at", "reason")
     fresh = checked.where(F.col("reason").isNull()).select("username")
     base = users.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = number_rows(fresh, [F.col("username").asc()], "_n")
+    numbered = number_rows(fresh, "username", "_n")
     added = numbered.select((base + F.col("_n")).alias("id"), "username")
     return Registration(users.select("id", "username").unionByName(added), rejected)
 
