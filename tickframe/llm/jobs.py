@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import fingerprints, language, mixing, quality, similar_text
+from tickframe.llm import archives, fingerprints, language, mixing, neighbours, quality, similar_text
+from tickframe.session import fresh_path
 from tickframe.sources.tables import read_table
 
 
@@ -59,3 +60,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_text.similar_groups(read_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as WARC archives and read back."""
+    target = fresh_path(spark, "archives")
+    archives.write_pages(read_table(spark, folder, "pages"), target)
+    return archives.read_pages(spark, target)
