@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import archives, fingerprints, language, mixing, neighbours, quality, similar_text
+from tickframe.llm import archives, fingerprints, language, mixing, neighbours, quality, similar_text, site_text
 from tickframe.session import fresh_path
 from tickframe.sources.tables import read_table
 
@@ -73,3 +73,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     target = fresh_path(spark, "archives")
     archives.write_pages(read_table(spark, folder, "pages"), target)
     return archives.read_pages(spark, target)
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return site_text.extract_text(read_table(spark, folder, "pages"))
