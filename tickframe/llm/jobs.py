@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import archives, fingerprints, language, mixing, neighbours, quality, similar_text, site_text
+from tickframe.llm import archives, fingerprints, language, mixing, neighbours, pieces, pii, quality, similar_text, site_text
 from tickframe.session import fresh_path
 from tickframe.sources.tables import read_table
 
@@ -78,3 +78,25 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return site_text.extract_text(read_table(spark, folder, "pages"))
+
+
+def document_pieces(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Every document as piece ids, and whether they decode to its exact text.
+
+    ``model_path`` is a SentencePiece model file readable where the session
+    runs; by default ``piece_bpe_32k.model`` in the folder that the environment
+    variable ``TOKENIZER_DIR`` names.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = pieces.model_bytes(model_path)
+    encoded = pieces.encode_documents(docs, model, ["doc_id", "text"])
+    decoded = pieces.decode_documents(encoded.withColumnRenamed("text", "given"), model,
+                                      ["doc_id", "given", "ids", "n_pieces"])
+    return decoded.select("doc_id", "n_pieces", "ids",
+                          (F.coalesce("given", F.lit("")) == F.col("text")).alias("exact"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    docs = read_table(spark, folder, "documents")
+    return pii.find_personal_data(docs, pii.train(docs))

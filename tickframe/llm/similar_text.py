@@ -237,3 +237,19 @@ def _linked(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
             .withColumn("common", both)
             .where(F.col("common") * 100 >= (F.size("set_a") + F.size("set_b") - F.col("common")) * percent)
             .select("a", "b"))
+
+
+def without_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row, that of the smallest id, left of each group of similar texts.
+
+    Texts without words are alike to nothing and all stay, as do rows with a
+    null id.  Rows that repeat both id and text stay once.
+    """
+    groups = stored(similar_groups(docs, id_col, text_col, words, percent), "groups")
+    leaves = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    repeated = groups.groupBy(id_col).agg(F.count("*").alias("n")).where("n > 1").select(id_col)
+    repeated = sized_broadcast(repeated, BROADCAST_IDS)
+    kept = docs.join(sized_broadcast(leaves, BROADCAST_IDS), id_col, "left_anti").select(docs.columns)
+    return kept.join(repeated, id_col, "left_anti").select(docs.columns).union(
+        kept.join(repeated, id_col, "left_semi").select(docs.columns).dropDuplicates([id_col, text_col]))
