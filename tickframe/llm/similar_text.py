@@ -39,7 +39,7 @@ _SKETCH_CHUNKS = 64
 # Most shared shingles that a prefix may be lengthened for.
 MAX_MATCHES = 4
 # Rounds of linking documents to leaders before pairs are compared one by one.
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 2
 # Ids sent to every task at most; more are joined by a shuffle.
 BROADCAST_IDS = 500_000
 
@@ -58,10 +58,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = stored(_prefixes(texts, _frequencies(texts, words), words, percent), "prefixes")
-    nodes = (sets.where("n > 0").groupBy("node")
-             .agg(F.first("n").alias("n"), F.min("id").alias("id"), F.first("prefix").alias("prefix")))
+    nodes = stored(sets.where("n > 0").groupBy("node").agg(
+        F.first("n").alias("n"), F.min("id").alias("id"), F.first("prefix").alias("prefix")), "nodes")
     shared = stored(_shared_shingles(nodes.where("id is not null"), percent), "shared")
-    full = stored(_full_sets(texts, sets, shared, words), "sets")
 
     links = None
     groups = shared.select("node", F.col("node").alias("group")).distinct()
@@ -69,7 +68,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         placed = stored(shared.join(groups, "node"), "placed")
         pairs = (_leader_pairs(placed, percent, turn) if turn < LEADER_ROUNDS
                  else _remaining_pairs(placed, percent))
-        found = stored(_linked(pairs, full, percent), "found")
+        found = stored(_linked(pairs, nodes, texts, words, percent), "found")
         if turn < LEADER_ROUNDS and found.isEmpty():
             continue
         links = found if links is None else links.union(found)
@@ -77,8 +76,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         groups = (shared.select("node").distinct()
                   .join(parts.select("node", "component"), "node", "left")
                   .select("node", F.coalesce("component", "node").alias("group")))
-    members = sets.where("n > 0").groupBy("node").agg(F.min("id").alias("id")).join(
-        parts, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    members = nodes.select("node", "id").join(parts, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = members.groupBy("group").agg(F.min("id").alias("component_id"))
     found = members.join(smallest, "group").select("node", "component_id")
     return (sets.select("id", "n", "node").join(found, "node", "left")
@@ -91,6 +89,10 @@ def _least_overlap(n: Column, percent: int) -> Column:
     return F.ceil(n * percent / 100).cast("long")
 
 
+def _digest(hashes: np.ndarray) -> int:
+    return int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+
 def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
     """Counts of all shingles of the corpus in a sketch of fixed size."""
     slots = 1 << SKETCH_BITS
@@ -141,8 +143,7 @@ def _prefixes(texts: DataFrame, frequencies: np.ndarray, words: int, percent: in
                 length = n - overlap + min(MAX_MATCHES, overlap)
                 order = np.argsort(counts[hashes >> np.uint64(64 - SKETCH_BITS)], kind="stable")[:length]
                 sizes.append(n)
-                digests.append(int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(),
-                                              "little", signed=True) if n else None)
+                digests.append(_digest(hashes) if n else None)
                 prefixes.append(hashes[order].view(np.int64))
             ends = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
             tokens = np.concatenate(prefixes) if prefixes else np.empty(0, np.int64)
@@ -154,12 +155,12 @@ def _prefixes(texts: DataFrame, frequencies: np.ndarray, words: int, percent: in
 
 
 def _shared_shingles(nodes: DataFrame, percent: int) -> DataFrame:
-    """``token, node, n, matches, id``: prefix shingles that other sets' prefixes hold too.
+    """``token, node, n, matches``: prefix shingles that other sets' prefixes hold too.
 
     ``matches`` is the number of shared shingles that a set asks for; its
     prefix is as long as that needs.
     """
-    tokens = nodes.select("node", "n", "id", F.posexplode("prefix").alias("pos", "token"))
+    tokens = nodes.select("node", "n", F.posexplode("prefix").alias("pos", "token"))
     often = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     first = F.col("n") - _least_overlap(F.col("n"), percent)
     met = tokens.join(often, "token").withColumn("needs", F.greatest(F.col("pos") - first + 1, F.lit(1)))
@@ -168,26 +169,30 @@ def _shared_shingles(nodes: DataFrame, percent: int) -> DataFrame:
     costs = [F.sum(F.when(F.col("needs") <= m, F.col("holders") - 1).otherwise(0))
              * (1 + F.col("n") / (8 * m)) for m in range(1, MAX_MATCHES + 1)]
     allowed = F.least(F.lit(MAX_MATCHES), _least_overlap(F.col("n"), percent)).cast("int")
-    chosen = (met.groupBy("node", "n", "id")
+    chosen = (met.groupBy("node", "n")
               .agg(F.array(*costs).alias("costs"), F.collect_list(F.struct("token", "needs")).alias("tokens"))
               .withColumn("costs", F.slice("costs", F.lit(1), allowed))
               .withColumn("matches", F.array_position("costs", F.array_min("costs"))))
-    return (chosen.select("node", "n", "id", "matches", F.explode("tokens").alias("t"))
-            .where("t.needs <= matches").select("t.token", "node", "n", "matches", "id"))
+    return (chosen.select("node", "n", "matches", F.explode("tokens").alias("t"))
+            .where("t.needs <= matches").select("t.token", "node", "n", "matches"))
 
 
-def _full_sets(texts: DataFrame, sets: DataFrame, shared: DataFrame, words: int) -> DataFrame:
-    """``node, shingles`` for every set that could link to another."""
-    wanted = sized_broadcast(shared.select("id", "node").distinct(), BROADCAST_IDS)
-    chosen = texts.join(wanted, "id").select("node", "text")
+def _full_sets(nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """``node, shingles`` for each of ``nodes`` (``node, id``)."""
+    chosen = texts.join(sized_broadcast(nodes, BROADCAST_IDS), "id").select("node", "text")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            nodes = batch.column(0).to_pylist()
             found = list(shingle_sets(batch.column(1), words))
+            # Another text may carry the same id.
+            same = [k for k, hashes in enumerate(found) if _digest(hashes) == nodes[k]]
+            found = [found[k] for k in same]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             hashes = np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes))],
+                [pa.array([nodes[k] for k in same], pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes))],
                 ["node", "shingles"])
 
     return chosen.mapInArrow(build, "node long, shingles array<long>")
@@ -229,12 +234,23 @@ def _remaining_pairs(placed: DataFrame, percent: int) -> DataFrame:
             .where("common >= needed").select("a", "b"))
 
 
-def _linked(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
+def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose whole shingle sets are similar enough.
+
+    Pairs whose full prefixes share too little for any match count go first, so
+    that whole sets are built and compared only for the likely ones.
+    """
+    sides = [nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"),
+                          F.col("prefix").alias(f"prefix_{side}"), F.col("id").alias(f"id_{side}")) for side in "ab"]
+    needed = F.least(F.lit(MAX_MATCHES), _least_overlap(F.least("n_a", "n_b"), percent))
+    likely = stored(pairs.join(sides[0], "a").join(sides[1], "b")
+                    .where(F.size(F.array_intersect("prefix_a", "prefix_b")) >= needed)
+                    .select("a", "b", "id_a", "id_b"), "likely")
+    ends = likely.select(F.col("a").alias("node"), F.col("id_a").alias("id")).union(likely.select("b", "id_b"))
+    full = stored(_full_sets(ends.distinct(), texts, words), "sets")
     sides = [full.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab"]
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    return (pairs.join(sides[0], "a").join(sides[1], "b")
-            .withColumn("common", both)
+    return (likely.select("a", "b").join(sides[0], "a").join(sides[1], "b")
+            .withColumn("common", F.size(F.array_intersect("set_a", "set_b")))
             .where(F.col("common") * 100 >= (F.size("set_a") + F.size("set_b") - F.col("common")) * percent)
             .select("a", "b"))
 
