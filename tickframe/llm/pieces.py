@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-_PARTS = re.compile(f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
+# Marks that a word is cut before, if no piece joins them to a letter.
+_MARKS = ".,;:!?#*%&$|)"
 # Characters of joined parts matched at once; bounds a task's memory.
-_WINDOW = 400_000
+_WINDOW = 250_000
 # Distinct parts whose pieces a task remembers.
-_REMEMBERED = 700_000
+_REMEMBERED = 300_000
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -64,13 +65,14 @@ class PieceModel:
         # Characters by rank, in 16 bits; 0 separates parts and 1 is any character in no piece.
         alphabet = sorted(set("".join(texts)))
         self.alphabet = np.array([ord(c) for c in alphabet], np.uint32)
-        codes = np.zeros((len(texts), -(-self.longest // 4) * 4), np.uint64)
+        self.codes = np.zeros((len(texts), -(-self.longest // 8) * 8), np.uint64)
         for row, text in enumerate(texts):
-            codes[row, :len(text)] = self.ranks(text)
+            self.codes[row, :len(text)] = self.ranks(text)
         self.lengths = np.array([len(t) for t in texts], np.int32)
-        self.low = _packed(codes)
-        codes[np.arange(codes.shape[1]) >= self.lengths[:, None]] = 0xFFFF
-        self.high = _packed(codes)
+        joined = {b for t in texts for a, b in zip(t, t[1:]) if a.isalpha()}
+        free = re.escape("".join(m for m in _MARKS if m not in joined))
+        ends = rf"{SPACE}*[^\W\d_]+(?=[{free}])|" if free else ""
+        self.parts = re.compile(f"{ends}{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
 
     def ranks(self, text: str) -> np.ndarray:
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -83,18 +85,39 @@ class PieceModel:
         return (" " + text if self.prefix and text else text).replace(" ", SPACE)
 
 
-def _packed(codes: np.ndarray) -> np.ndarray:
-    """Rows of 16-bit codes as one column of 64 bits for every four."""
-    shifts = np.array([48, 32, 16, 0], np.uint64)
-    return (codes.reshape(len(codes), -1, 4) << shifts).sum(axis=2, dtype=np.uint64)
+_ABSENT = np.uint64(1 << 63)
+
+
+def _narrow(codes: np.ndarray, used: np.ndarray) -> np.ndarray:
+    """Codes by their rank among the ``used`` ones; 0 stays 0 and others are absent."""
+    table = np.full(1 << 16, _ABSENT, np.uint64)
+    table[used] = np.arange(1, len(used) + 1)
+    table[0] = 0
+    return table[codes.astype(np.int64)]
+
+
+def _packed(codes: np.ndarray, bits: int) -> np.ndarray:
+    """Rows of codes as columns of 64 bits that sort in the same order."""
+    shifts = np.arange(64 - bits, -1, -bits).astype(np.uint64)
+    return (codes.reshape(len(codes), -1, len(shifts)) << shifts).sum(axis=2, dtype=np.uint64)
 
 
 def piece_edges(model: PieceModel, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All occurrences of all pieces in a text: start positions, ascending, and piece rows."""
-    n, width = len(codes), model.low.shape[1]
-    padded = np.concatenate([codes, np.zeros(4 * width, np.uint64)])
-    four = _packed(np.lib.stride_tricks.sliding_window_view(padded, 4).copy())[:, 0]
-    keys = [four[4 * k:4 * k + n] for k in range(width)]
+    n, used = len(codes), np.flatnonzero(np.bincount(codes.astype(np.int64), minlength=2))
+    # Few characters in the text make for short codes and so for fewer sort keys.
+    bits, pieces = (8, _narrow(model.codes, used)) if len(used) < 254 else (16, model.codes)
+    present = np.flatnonzero((pieces != _ABSENT).all(axis=1))
+    pieces, lengths = pieces[present], model.lengths[present]
+    after = np.where(np.arange(pieces.shape[1]) < lengths[:, None], pieces, np.uint64((1 << bits) - 1))
+    lows, highs = _packed(pieces, bits), _packed(after, bits)
+    text = _narrow(codes, used) if bits == 8 else codes
+    each, width = 64 // bits, lows.shape[1]
+    padded = np.concatenate([text, np.zeros(each * (width + 1), np.uint64)])
+    packed = np.zeros(n + each * width, np.uint64)
+    for k in range(each):
+        packed = (packed << np.uint64(bits)) | padded[k:k + len(packed)]
+    keys = [packed[each * k:each * k + n] for k in range(width)]
     order = np.lexsort(keys[::-1])
     keys = [k[order] for k in keys]
 
@@ -112,9 +135,9 @@ def piece_edges(model: PieceModel, codes: np.ndarray) -> tuple[np.ndarray, np.nd
             low, high = np.where(below, mid + 1, low), np.where(below, high, np.minimum(mid, high))
         return low
 
-    begin, end = first(model.low, False), first(model.high, True)
+    begin, end = first(lows, False), first(highs, True)
     counts = end - begin
-    rows = np.repeat(np.arange(len(counts)), counts)
+    rows = np.repeat(present, counts)
     within = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = order[np.repeat(begin, counts) + within]
     by_position = np.argsort(starts, kind="stable")
@@ -240,7 +263,7 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > _REMEMBERED:
             self.forget()
-        cut = [_PARTS.findall(self.model.normalise(text)) for text in texts]
+        cut = [self.model.parts.findall(self.model.normalise(text)) for text in texts]
         new = {part for parts in cut for part in parts if part not in self.known}
         if new:
             self._learn(sorted(new))
