@@ -38,8 +38,10 @@ SKETCH_BITS = 19
 _SKETCH_CHUNKS = 64
 # Most shared shingles that a prefix may be lengthened for.
 MAX_MATCHES = 4
-# Rounds of linking documents to leaders before pairs are compared one by one.
-LEADER_ROUNDS = 2
+# Turns of linking documents to leaders before pairs are compared one by one, and the
+# share of tried pairs that must link for another turn to be worth while.
+LEADER_TURNS = 6
+_WORTH_WHILE = 0.02
 # Ids sent to every task at most; more are joined by a shuffle.
 BROADCAST_IDS = 500_000
 
@@ -64,18 +66,22 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     links = None
     groups = shared.select("node", F.col("node").alias("group")).distinct()
-    for turn in range(LEADER_ROUNDS + 1):
+    turn, last = 0, False
+    while True:
         placed = stored(shared.join(groups, "node"), "placed")
-        pairs = (_leader_pairs(placed, percent, turn) if turn < LEADER_ROUNDS
-                 else _remaining_pairs(placed, percent))
+        pairs = stored(_remaining_pairs(placed, percent) if last else _leader_pairs(placed, percent, turn), "pairs")
         found = stored(_linked(pairs, nodes, texts, words, percent), "found")
-        if turn < LEADER_ROUNDS and found.isEmpty():
-            continue
-        links = found if links is None else links.union(found)
-        parts = stored(connected_components(links), "parts")
-        groups = (shared.select("node").distinct()
-                  .join(parts.select("node", "component"), "node", "left")
-                  .select("node", F.coalesce("component", "node").alias("group")))
+        new = found.count()
+        if new or links is None:
+            links = found if links is None else links.union(found)
+            parts = stored(connected_components(links), "parts")
+            groups = (shared.select("node").distinct()
+                      .join(parts.select("node", "component"), "node", "left")
+                      .select("node", F.coalesce("component", "node").alias("group")))
+        if last:
+            break
+        turn += 1
+        last = turn == LEADER_TURNS or new <= _WORTH_WHILE * pairs.count()
     members = nodes.select("node", "id").join(parts, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = members.groupBy("group").agg(F.min("id").alias("component_id"))
     found = members.join(smallest, "group").select("node", "component_id")
@@ -155,26 +161,31 @@ def _prefixes(texts: DataFrame, frequencies: np.ndarray, words: int, percent: in
 
 
 def _shared_shingles(nodes: DataFrame, percent: int) -> DataFrame:
-    """``token, node, n, matches``: prefix shingles that other sets' prefixes hold too.
+    """``token, node, n, matches, met, most``: prefix shingles that other sets' prefixes hold too.
 
+    ``met`` is how many prefix shingles of others a set's prefix meets in all.
+    ``most`` bounds its overlap with any linked set: the first shingle of that
+    overlap is in both prefixes, so what stands before a set's first shared
+    prefix shingle can't belong to it.
     ``matches`` is the number of shared shingles that a set asks for; its
     prefix is as long as that needs.
     """
     tokens = nodes.select("node", "n", F.posexplode("prefix").alias("pos", "token"))
     often = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
     first = F.col("n") - _least_overlap(F.col("n"), percent)
-    met = tokens.join(often, "token").withColumn("needs", F.greatest(F.col("pos") - first + 1, F.lit(1)))
+    met = tokens.join(often, "token").withColumn("left", F.col("n") - F.col("pos")).withColumn("needs", F.greatest(F.col("pos") - first + 1, F.lit(1)))
     # A prefix for m matches meets at most (other holders of its shingles) / m candidates;
     # comparing one in full costs about n / 8 times as much as reading one holder.
     costs = [F.sum(F.when(F.col("needs") <= m, F.col("holders") - 1).otherwise(0))
              * (1 + F.col("n") / (8 * m)) for m in range(1, MAX_MATCHES + 1)]
     allowed = F.least(F.lit(MAX_MATCHES), _least_overlap(F.col("n"), percent)).cast("int")
     chosen = (met.groupBy("node", "n")
-              .agg(F.array(*costs).alias("costs"), F.collect_list(F.struct("token", "needs")).alias("tokens"))
+              .agg(F.array(*costs).alias("costs"), F.sum("holders").alias("met"), F.max("left").alias("most"),
+                   F.collect_list(F.struct("token", "needs")).alias("tokens"))
               .withColumn("costs", F.slice("costs", F.lit(1), allowed))
               .withColumn("matches", F.array_position("costs", F.array_min("costs"))))
-    return (chosen.select("node", "n", "matches", F.explode("tokens").alias("t"))
-            .where("t.needs <= matches").select("t.token", "node", "n", "matches"))
+    return (chosen.select("node", "n", "matches", "met", "most", F.explode("tokens").alias("t"))
+            .where("t.needs <= matches").select("t.token", "node", "n", "matches", "met", "most"))
 
 
 def _full_sets(nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
@@ -198,24 +209,30 @@ def _full_sets(nodes: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     return chosen.mapInArrow(build, "node long, shingles array<long>")
 
 
-def _sizes_allow(a: str, b: str, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets' sizes and the bounds of their overlaps allow a link; ``a`` and ``b`` end column names."""
+    sizes = [F.col(f"n{side}") for side in (a, b)]
+    most = F.least(f"most{a}", f"most{b}")
+    return ((F.least(*sizes) * 100 >= F.greatest(*sizes) * percent)
+            & (most * (100 + percent) >= (sizes[0] + sizes[1]) * percent))
 
 
 def _leader_pairs(placed: DataFrame, percent: int, turn: int) -> DataFrame:
     """For each set the leader of another group that it shares most shingles with.
 
-    A leader is the first set, in an order drawn anew each turn, of those that
-    hold a shingle and have about the same size.
+    A leader is one of the sets that hold a shingle and have about the same
+    size: in the first turn the one that shares most with all others, as the
+    original of edited copies does, and later one drawn anew each turn.
     """
-    band = F.floor(F.log("n") / math.log(100 / percent) + turn / LEADER_ROUNDS) if percent < 100 else F.col("n")
+    band = F.floor(F.log("n") / math.log(100 / percent) + 0.5 * (turn % 2)) if percent < 100 else F.col("n")
+    draw = -F.col("met") if turn == 0 else F.xxhash64("group", F.lit(turn))
     banded = placed.withColumn("band", band)
     first = banded.groupBy("token", "band").agg(
-        F.min(F.struct(F.xxhash64("group", F.lit(turn)).alias("draw"), "node", "n", "group")).alias("l"))
-    leaders = first.select("token", "band", F.col("l.node").alias("leader"), F.col("l.n").alias("leader_n"),
-                           F.col("l.group").alias("leader_group"))
+        F.min(F.struct(draw.alias("draw"), "node", "n", "most", "group")).alias("l"))
+    leaders = first.select("token", "band", F.col("l.node").alias("leader"), F.col("l.n").alias("n_leader"),
+                           F.col("l.most").alias("most_leader"), F.col("l.group").alias("group_leader"))
     return (banded.join(leaders, ["token", "band"])
-            .where((F.col("group") != F.col("leader_group")) & _sizes_allow("n", "leader_n", percent))
+            .where((F.col("group") != F.col("group_leader")) & _may_link("", "_leader", percent))
             .groupBy("node", "leader").agg(F.count("*").alias("common"))
             .groupBy("node").agg(F.max(F.struct("common", "leader")).alias("best"))
             .select(F.col("node").alias("a"), F.col("best.leader").alias("b")))
@@ -226,9 +243,9 @@ def _remaining_pairs(placed: DataFrame, percent: int) -> DataFrame:
     open_tokens = (placed.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                    .where("low < high").select("token"))
     left = placed.join(open_tokens, "token")
-    a, b = (left.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "matches", "group")))
+    a, b = (left.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "most", "matches", "group")))
             for side in "ab")
-    return (a.join(b, "token").where(F.col("group_a") < F.col("group_b")).where(_sizes_allow("n_a", "n_b", percent))
+    return (a.join(b, "token").where(F.col("group_a") < F.col("group_b")).where(_may_link("_a", "_b", percent))
             .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
             .agg(F.count("*").alias("common"), F.first(F.least("matches_a", "matches_b")).alias("needed"))
             .where("common >= needed").select("a", "b"))
