@@ -38,7 +38,8 @@ def test_trailing_window_is_pushed(spark, sf_small):
 def test_per_symbol_topk_limits_before_the_shuffle(spark, sf_small):
     plan = trade_jobs.latest_trades_per_symbol(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     first_limit = plan.find("WindowGroupLimit")
-    assert plan.count("WindowGroupLimit") == 2
+    # A partial and a final limit for each part of a symbol, then for the symbol.
+    assert plan.count("WindowGroupLimit") == 4
     assert plan.find("Exchange hashpartitioning(symbol") < plan.rfind("WindowGroupLimit")
     assert first_limit >= 0
 

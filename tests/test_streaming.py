@@ -61,9 +61,10 @@ def test_batch_writes_are_idempotent(spark, scratch):
     path = os.path.join(scratch, "t")
     df = spark.createDataFrame([(1, "a"), (2, "b")], "x long, Date string")
     for _ in range(3):
-        batches.write_batch(df, path, ["Date"], 7)
-    batches.write_batch(df.limit(1), path, ["Date"], 8)
-    assert spark.read.parquet(path).count() == 3
+        batches.write_batch(df, path, ["Date"], 7, "one")
+    batches.write_batch(df.limit(1), path, ["Date"], 8, "one")
+    batches.write_batch(df, path, ["Date"], 7, "two")
+    assert spark.read.parquet(path).count() == 5
 
 
 def test_latest_trade_view_equals_batch(spark, sf_small, scratch):

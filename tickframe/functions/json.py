@@ -15,9 +15,30 @@ from pyspark.sql import functions as F
 from tickframe.functions.times import from_epoch_ms
 
 
+# Follows the message in the array it is parsed in; see parse().
+_END = "~end~"
+# Text that counts as a number or an integer when quoted.
+NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+_INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
+
+
 def parse(data: Column | str) -> Column:
-    """The message as a variant, NULL when it is not valid JSON or repeats a key."""
-    return F.try_parse_json(F.col(data) if isinstance(data, str) else data)
+    """The message as a variant, NULL when it is not valid JSON or repeats a key.
+
+    Spark's parser stops after the first value and ignores what follows.  The
+    message is therefore parsed as the first of two array items; if anything
+    stands behind it, the second one isn't where it belongs.
+    """
+    message = F.col(data) if isinstance(data, str) else data
+    pair = F.try_parse_json(F.concat(F.lit("["), message, F.lit(f',"{_END}"]')))
+
+    def first_if_complete(found: Column) -> Column:
+        complete = (F.try_variant_get(found, "$[1]", "string") == _END) & F.try_variant_get(
+            found, "$[2]", "variant").isNull()
+        return F.when(complete, F.try_variant_get(found, "$[0]", "variant"))
+
+    # A lambda's argument is computed once, however often its body uses it.
+    return F.transform(F.array(pair), first_if_complete)[0]
 
 
 def is_object(data: Column | str, msg: Column) -> Column:
@@ -32,7 +53,8 @@ def json_type(msg: Column, path: str) -> Column:
 
 
 def text(msg: Column, path: str) -> Column:
-    return F.try_variant_get(msg, path, "string")
+    """The text of a plain value; objects and arrays give NULL."""
+    return F.when(~json_type(msg, path).rlike("^(OBJECT|ARRAY)"), F.try_variant_get(msg, path, "string"))
 
 
 def string_value(msg: Column, path: str) -> Column:
@@ -42,12 +64,20 @@ def string_value(msg: Column, path: str) -> Column:
 
 def number(msg: Column, path: str) -> Column:
     """A bare or quoted number as a double."""
-    return F.try_variant_get(msg, path, "double")
+    return _converted(msg, path, "^(BIGINT|DECIMAL|DOUBLE|FLOAT)", NUMBER_TEXT, "double")
 
 
 def integer(msg: Column, path: str) -> Column:
     """A bare or quoted integer as a long."""
-    return F.try_variant_get(msg, path, "bigint")
+    return _converted(msg, path, "^BIGINT", _INTEGER_TEXT, "bigint")
+
+
+def _converted(msg: Column, path: str, bare_types: str, quoted: str, kind: str) -> Column:
+    """A value of a fitting JSON type, or text that matches ``quoted``, as ``kind``."""
+    found = json_type(msg, path)
+    fits = found.rlike(bare_types) | (
+        (found == "STRING") & F.try_variant_get(msg, path, "string").rlike(quoted))
+    return F.when(fits, F.try_variant_get(msg, path, kind))
 
 
 def has_type(msg: Column, path: str, type_name: str) -> Column:

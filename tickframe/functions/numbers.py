@@ -29,7 +29,10 @@ def exact(c: Column | str) -> Column:
 
 def round_half_up(c: Column | str, places: int) -> Column:
     """Round the decimal value of a number half away from zero; a double."""
-    return F.round(_col(c).try_cast(WIDE), places).cast("double")
+    value = _col(c)
+    # From 10^20 on a double has no fraction left to round.
+    whole = F.when((F.abs(value) >= 1e20) & (F.abs(value) < float("inf")), value)
+    return F.coalesce(F.round(value.try_cast(WIDE), places), whole).cast("double")
 
 
 def exact_average(total_name: str, count_name: str, places: int) -> Column:
@@ -38,14 +41,17 @@ def exact_average(total_name: str, count_name: str, places: int) -> Column:
     ``total_name`` names an exact decimal sum of non-negative values and
     ``count_name`` a row count.  The rounding is done in integer arithmetic,
     ``(2 * total * 10^p + count) div (2 * count)``, so no intermediate
-    quotient is rounded first.  NULL when the count is 0.
+    quotient is rounded first.  Totals of 10^18 and more, whose products don't
+    fit, are divided as doubles.  NULL when the count is 0.
     """
     scale = 10 ** places
-    return F.expr(
+    small = F.expr(
         f"CASE WHEN `{count_name}` > 0 THEN "
         f"((try_cast(`{total_name}` AS decimal(28,10)) * {2 * scale} + `{count_name}`) "
         f"div (2 * `{count_name}`)) / {float(scale)} END"
     ).cast("double")
+    large = F.when(F.col(count_name) > 0, F.round(F.col(total_name).cast("double") / F.col(count_name), places))
+    return F.coalesce(small, large)
 
 
 def readable_size(c: Column | str) -> Column:

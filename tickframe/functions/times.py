@@ -38,9 +38,14 @@ def instant(value) -> Column:
     raise TypeError(f"not an instant: {value!r}")
 
 
+# Timestamps count microseconds in 64 bits.
+_MOST_MS = (2**63 - 1) // 1000
+
+
 def from_epoch_ms(c: Column | str) -> Column:
-    """Epoch milliseconds (long) to an instant."""
-    return F.timestamp_millis(_col(c))
+    """Epoch milliseconds (long) to an instant; NULL beyond the range of timestamps."""
+    ms = _col(c)
+    return F.when(ms.between(-_MOST_MS, _MOST_MS), F.timestamp_millis(ms))
 
 
 def to_epoch_ms(c: Column | str) -> Column:
@@ -49,7 +54,10 @@ def to_epoch_ms(c: Column | str) -> Column:
 
 def local_wall_clock(ts: Column | str, tz: str) -> Column:
     """The wall-clock time (timestamp_ntz) of an instant in zone ``tz``."""
-    return F.convert_timezone(None, F.lit(tz), _col(ts).cast("timestamp_ntz"))
+    seconds = (F.unix_micros(_col(ts)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    # Counted from the epoch, so that the session's zone, with its repeated hours, has no part.
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def local_time_text(ts: Column | str, tz: str, pattern: str) -> Column:

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.functions.json import NUMBER_TEXT
 from tickframe.functions.times import DATETIME_S, from_epoch_ms, instant, local_time_text
 from tickframe.operators.candles import ticker_24h
 from tickframe.operators.trades import rank_rows
@@ -29,7 +30,7 @@ def project_tickers(tickers: DataFrame) -> DataFrame:
     toward zero, and the window bounds are UTC 'yyyy-MM-dd HH:mm:ss' text.
     """
     def num(c):
-        return F.col(c).cast("string").try_cast("double")
+        return F.when(F.col(c).cast("string").rlike(NUMBER_TEXT), F.col(c).cast("string").try_cast("double"))
     return tickers.select(
         "captured_at",
         F.col("symbol").alias("Symbol"),
@@ -39,7 +40,7 @@ def project_tickers(tickers: DataFrame) -> DataFrame:
         num("openPrice").alias("Open"),
         num("highPrice").alias("High"),
         num("lowPrice").alias("Low"),
-        num("quoteVolume").try_cast("long").alias("Amt"),
+        F.col("quoteVolume").cast("string").try_cast("decimal(38,18)").try_cast("long").alias("Amt"),
         _utc_text("openTime").alias("OpenTime"),
         _utc_text("closeTime").alias("CloseTime"),
     )

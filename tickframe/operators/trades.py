@@ -60,14 +60,22 @@ def filter_trailing(trades: DataFrame, as_of, minutes: int = 5) -> DataFrame:
     return trades.where((F.col("trade_time") >= start) & (F.col("trade_time") <= instant(as_of)))
 
 
+# Parts that the rows of one key are dealt into before the best of them meet.
+SPLITS = 64
+
+
 def rank_rows(df: DataFrame, order: list[Column], n: int, partition_by: list[str] | None = None) -> DataFrame:
     """Keep the first ``n`` rows by ``order`` (per partition key) and number them from 1.
 
     Without keys this is a top-k (each task keeps its best n, one task merges
-    them); with keys Spark plans a partial per-key limit before the shuffle,
-    so a hot key sends at most n rows per input partition.
+    them).  With keys, each key's rows are first cut to n in every one of
+    :data:`SPLITS` parts, so that a hot key is never sorted in one task,
+    whatever n is.
     """
     if partition_by:
+        part = Window.partitionBy(*partition_by, "_part").orderBy(*order)
+        df = (df.withColumn("_part", F.pmod(F.spark_partition_id(), F.lit(SPLITS)))
+              .withColumn("_place", F.row_number().over(part)).where(F.col("_place") <= n).drop("_part", "_place"))
         w = Window.partitionBy(*partition_by).orderBy(*order)
         return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     top = df.orderBy(*order).limit(n)

@@ -45,15 +45,16 @@ def insert_new_users(users: DataFrame, requests: DataFrame,
              .groupBy("username")
              .agg(F.min(F.struct("requested_at", "request_id")).alias("_first")))
     existing = users.select(F.col("username").alias("_taken"), F.lit(True).alias("_is_taken")).distinct()
-    checked = (req.join(first, "username", "left")
+    # Null names are rejected before the joins, where they would all meet in one task.
+    missing = req.where(F.col("username").isNull()).withColumn("reason", F.lit("missing_name"))
+    checked = (req.where(F.col("username").isNotNull()).join(first, "username", "left")
                .join(existing, F.col("username") == F.col("_taken"), "left"))
     order_key = F.struct("requested_at", "request_id")
-    reason = (F.when(F.col("username").isNull(), F.lit("missing_name"))
-              .when(F.length("username") > max_length, F.lit("too_long"))
+    reason = (F.when(F.length("username") > max_length, F.lit("too_long"))
               .when(F.col("_is_taken").isNotNull(), F.lit("taken"))
               .when(order_key != F.col("_first"), F.lit("repeated")))
     checked = checked.withColumn("reason", reason)
-    rejected = checked.where(F.col("reason").isNotNull()).select("request_id", "username", "requested_at", "reason")
+    rejected = checked.where(F.col("reason").isNotNull()).select(*missing.columns).union(missing)
     fresh = checked.where(F.col("reason").isNull()).select("username")
     base = users.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     numbered = number_rows(fresh, "username", "_n")

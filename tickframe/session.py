@@ -8,7 +8,6 @@ test) does :func:`scratch_root` create and register a local folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,12 +42,15 @@ def scratch_root(spark: SparkSession) -> str:
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint directory) when
     the cluster names one; otherwise creates a fresh local folder and registers
-    it as the checkpoint directory, which only suits single-machine runs.
+    it as the checkpoint directory.  On a cluster, whose executors wouldn't see
+    that folder, a missing setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tickframe-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -66,12 +68,3 @@ def join_path(base: str, *parts: str) -> str:
     for part in parts:
         out = f"{out}/{part.strip('/')}"
     return out
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)

@@ -1,18 +1,20 @@
 """Idempotent micro-batch writes and versioned snapshots for foreachBatch sinks.
 
 ``foreachBatch`` may run a micro-batch again after a failure.  Batch output is
-therefore written under an ``ingest_batch`` partition with dynamic partition
-overwrite: a replay replaces exactly what the first attempt wrote.
+therefore written under an ``ingest_batch`` partition, named by the stream and
+the batch, with dynamic partition overwrite: a replay replaces exactly what the
+first attempt wrote, and several streams can write to one table.
 
 Snapshot views are written as a new folder per attempt, and only after the
 folder is complete is a row appended to the view's ``_versions`` table.
 Readers follow that table, so they never see a partial snapshot.  A replayed
-batch writes another complete folder under the same version; either is the
-same snapshot.
+batch merges with the newest version below its own, as the first attempt did,
+and writes another complete folder under the same version.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,17 +27,24 @@ VERSIONS = "_versions"
 VERSIONS_SCHEMA = "version BIGINT, path STRING"
 
 
-def write_batch(df: DataFrame, path: str, partition_cols: list[str], batch_id: int) -> None:
-    """Write one micro-batch so that writing it again replaces it."""
-    (df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps in its checkpoint: the same after a restart, new for a new checkpoint."""
+    return json.loads(spark.read.text(join_path(checkpoint, "metadata")).first()["value"])["id"]
+
+
+def write_batch(df: DataFrame, path: str, partition_cols: list[str], batch_id: int, stream: str) -> None:
+    """Write one micro-batch of a stream so that writing it again replaces it, and nothing else."""
+    (df.withColumn(BATCH_COLUMN, F.lit(f"{stream}-{batch_id}"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols, BATCH_COLUMN).parquet(path))
 
 
-def latest_snapshot_path(spark: SparkSession, view_root: str) -> str | None:
-    """Path of the newest complete snapshot of a view, or None before the first."""
+def latest_snapshot_path(spark: SparkSession, view_root: str, below: int | None = None) -> str | None:
+    """Path of the newest complete snapshot (of a version under ``below``), or None before the first."""
     try:
         versions = spark.read.schema(VERSIONS_SCHEMA).parquet(join_path(view_root, VERSIONS))
+        if below is not None:
+            versions = versions.where(F.col("version") < below)
         row = versions.orderBy(F.desc("version"), F.desc("path")).select("path").first()
     except Exception as exc:  # the view has no published version yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
@@ -44,13 +53,13 @@ def latest_snapshot_path(spark: SparkSession, view_root: str) -> str | None:
     return row["path"] if row else None
 
 
-def read_snapshot(spark: SparkSession, view_root: str, schema=None) -> DataFrame:
+def read_snapshot(spark: SparkSession, view_root: str, schema=None, below: int | None = None) -> DataFrame:
     """The newest complete snapshot of a view.
 
     Before the first snapshot this is empty with ``schema``; with no schema
     the snapshot's own file schema is used.
     """
-    path = latest_snapshot_path(spark, view_root)
+    path = latest_snapshot_path(spark, view_root, below)
     if path is None:
         if schema is None:
             raise ValueError(f"view {view_root} has no snapshot yet")

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickframe.operators import feeds
 from tickframe.sources.landing import feed_stream
 from tickframe.sources.writers import sort_books
-from tickframe.streaming.batches import write_batch
+from tickframe.streaming.batches import stream_id, write_batch
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
@@ -37,9 +37,10 @@ def ingest_trade_stream(spark: SparkSession, log_path: str, table_path: str, qua
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = feeds.decode_trades(batch).persist()
+        stream = stream_id(spark, checkpoint)
         try:
-            write_batch(feeds.accepted_trades(decoded), table_path, ["trade_date"], batch_id)
-            write_batch(feeds.rejects(decoded), quarantine_path, ["stream"], batch_id)
+            write_batch(feeds.accepted_trades(decoded), table_path, ["trade_date"], batch_id, stream)
+            write_batch(feeds.rejects(decoded), quarantine_path, ["stream"], batch_id, stream)
         finally:
             decoded.unpersist()
 
@@ -56,9 +57,10 @@ def ingest_book_stream(spark: SparkSession, log_path: str, table_path: str, quar
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = feeds.decode_books(batch, host=host, tz=tz).persist()
+        stream = stream_id(spark, checkpoint)
         try:
-            write_batch(sort_books(feeds.accepted_books(decoded)), table_path, ["Date"], batch_id)
-            write_batch(feeds.rejects(decoded), quarantine_path, ["stream"], batch_id)
+            write_batch(sort_books(feeds.accepted_books(decoded)), table_path, ["Date"], batch_id, stream)
+            write_batch(feeds.rejects(decoded), quarantine_path, ["stream"], batch_id, stream)
         finally:
             decoded.unpersist()
 

@@ -52,7 +52,7 @@ def stream_latest_trades(spark: SparkSession, trades_path: str, view_root: str,
     source = _stream(spark, trades_path, schemas.AGG_TRADES, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = read_snapshot(spark, view_root, state_schema)
+        previous = read_snapshot(spark, view_root, state_schema, below=batch_id)
         merged = previous.select(*TRADE_STATE).unionByName(batch.select(*TRADE_STATE))
         top = rank_rows(merged, newest_first(), n, ["symbol"]).select("rank", *TRADE_STATE)
         publish_snapshot(spark, view_root, top, batch_id)
@@ -69,7 +69,7 @@ def stream_latest_books(spark: SparkSession, books_path: str, view_root: str, ch
     source = _stream(spark, books_path, schemas.BOOK_SNAPSHOTS, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = read_snapshot(spark, view_root, state_schema)
+        previous = read_snapshot(spark, view_root, state_schema, below=batch_id)
         merged = previous.select(*state_cols).unionByName(batch.select(*state_cols))
         top = rank_rows(merged, newest_books(), n).select("rank", *state_cols)
         publish_snapshot(spark, view_root, top, batch_id)
@@ -91,7 +91,7 @@ def stream_ticker_board(spark: SparkSession, tickers_path: str, view_root: str,
                                              *[F.desc_nulls_last(c) for c in cols if c not in ("symbol", "captured_at")])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = read_snapshot(spark, view_root, schemas.TICKER_SNAPSHOTS)
+        previous = read_snapshot(spark, view_root, schemas.TICKER_SNAPSHOTS, below=batch_id)
         merged = previous.select(*cols).unionByName(batch.select(*cols))
         newest = merged.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
         publish_snapshot(spark, view_root, newest, batch_id)
