@@ -87,13 +87,8 @@ def document_pieces(spark: SparkSession, folder: str, model_path: str | None = N
     runs; by default ``piece_bpe_32k.model`` in the folder that the environment
     variable ``TOKENIZER_DIR`` names.
     """
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    model = pieces.model_bytes(model_path)
-    encoded = pieces.encode_documents(docs, model, ["doc_id", "text"])
-    decoded = pieces.decode_documents(encoded.withColumnRenamed("text", "given"), model,
-                                      ["doc_id", "given", "ids", "n_pieces"])
-    return decoded.select("doc_id", "n_pieces", "ids",
-                          (F.coalesce("given", F.lit("")) == F.col("text")).alias("exact"))
+    docs = read_table(spark, folder, "documents")
+    return pieces.encode_documents(docs, pieces.model_bytes(model_path), ["doc_id"], verify=True)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,9 +27,9 @@ SPACE = "▁"
 # Marks that a word is cut before, if no piece joins them to a letter.
 _MARKS = ".,;:!?#*%&$|)"
 # Characters of joined parts matched at once; bounds a task's memory.
-_WINDOW = 250_000
+_WINDOW = 150_000
 # Distinct parts whose pieces a task remembers.
-_REMEMBERED = 300_000
+_REMEMBERED = 200_000
 _UNKNOWN_PENALTY = 10.0
 
 
@@ -300,14 +300,17 @@ def _texts_at_once(column: pa.Array) -> Iterator[list[str]]:
         yield part
 
 
-def encode_documents(docs: DataFrame, model_file: bytes, keep: list[str], text_col: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: bytes, keep: list[str], text_col: str = "text",
+                     verify: bool = False) -> DataFrame:
     """The columns ``keep`` with ``ids`` and ``n_pieces`` of every whole text.
 
     ``model_file`` is the content of a SentencePiece model.  Null and empty
-    texts have no pieces.
+    texts have no pieces.  With ``verify`` the ids are decoded again and
+    ``exact`` says whether they give the text back.
     """
     rows = docs.select(*keep, F.col(text_col).alias("_text"))
-    schema = rows.select(*keep, F.array(F.lit(0)).alias("ids"), F.lit(0).cast("long").alias("n_pieces")).schema
+    checks = [F.lit(True).alias("exact")] if verify else []
+    schema = rows.select(*keep, F.array(F.lit(0)).alias("ids"), F.lit(0).cast("long").alias("n_pieces"), *checks).schema
     sent = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(PieceModel(model_file)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -319,9 +322,11 @@ def encode_documents(docs: DataFrame, model_file: bytes, keep: list[str], text_c
                 found = encoder.encode(texts)
                 sizes = np.fromiter(map(len, found), np.int64, len(found))
                 ends = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+                exact = [pa.array([decode_ids(encoder.model, ids) == text for ids, text in zip(found, texts)],
+                                  pa.bool_())] if verify else []
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(first, len(texts)) for c in batch.columns[:-1]),
-                     pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found), pa.int32())), pa.array(sizes)],
+                     pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found), pa.int32())), pa.array(sizes), *exact],
                     schema.names)
                 first += len(texts)
 
