@@ -66,3 +66,23 @@ def number_rows(df: DataFrame, key: str, name: str = "position",
     return (dealt.withColumn("_local", within).join(F.broadcast(offsets), "_range")
             .withColumn(name, F.col("_before") + F.col("_local"))
             .drop("_range", "_local", "_before"))
+
+
+def since_newest(df: DataFrame, column: str, n: int) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is at least its ``n``-th greatest value.
+
+    These hold the first ``n`` rows of any order that starts with ``column``
+    descending.  The value is found by reading that column alone; as a literal
+    filter it then reaches the scan, so wide rows are read only from files and
+    row groups that are recent enough.  With fewer than ``n`` values that
+    aren't null, all rows stay.
+    """
+    kind = df.schema[column].dataType.typeName()
+    # Timestamps travel as microseconds, so no local time zone can shift them.
+    value = F.unix_micros(column) if kind == "timestamp" else F.col(column)
+    top = df.select(value.alias("v")).where("v is not null").orderBy(F.desc("v")).limit(n)
+    row = top.agg(F.count("*").alias("n"), F.min("v").alias("least")).first()
+    if row["n"] < n or not n:
+        return df
+    least = F.timestamp_micros(F.lit(row["least"])) if kind == "timestamp" else F.lit(row["least"])
+    return df.where(F.col(column) >= least)

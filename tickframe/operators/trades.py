@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.numbers import exact, exact_average
 from tickframe.functions.times import http_date, instant
 from tickframe.operators import feeds
+from tickframe.operators.ordering import since_newest
 from tickframe.schemas import TRADE_COLUMNS
 
 # Newest-first order of trades, with a total tie-break.
@@ -84,7 +85,11 @@ def rank_rows(df: DataFrame, order: list[Column], n: int, partition_by: list[str
 
 def latest_trades(trades: DataFrame, symbol: str, n: int = 100) -> DataFrame:
     """Newest ``n`` trades of one symbol by trade time; rank from 1."""
-    top = rank_rows(filter_symbol(trades, symbol), newest_first(), n)
+    rows = filter_symbol(trades, symbol)
+    if "trade_date" in trades.columns:  # whole dates first, for partition pruning
+        rows = since_newest(rows, "trade_date", n)
+    rows = since_newest(rows, "trade_time", n)
+    top = rank_rows(rows, newest_first(), n)
     return top.select("rank", *TRADE_COLUMNS)
 
 

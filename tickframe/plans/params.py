@@ -32,7 +32,14 @@ BOOK_TZ = "UTC"
 
 
 def end_of_trades(trades: DataFrame) -> dt.datetime:
-    """The start of the minute after the latest stored trade: a repeatable as_of."""
+    """The start of the minute after the latest stored trade: a repeatable as_of.
+
+    The newest ``trade_date`` is found first, from the partitions' names where
+    the table has them, and times are read from that date alone.
+    """
+    newest = trades.agg(F.max("trade_date")).first()[0]
+    if newest is not None:
+        trades = trades.where(F.col("trade_date") == F.lit(newest))
     # Read the instant as epoch microseconds: collected timestamps would be
     # rendered in the Python process's local zone.
     micros = trades.agg(F.max(F.unix_micros("trade_time"))).first()[0]

@@ -63,9 +63,20 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(FEED_LOG).parquet(log_path)
 
 
-def feed_stream(spark: SparkSession, log_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing log read as a stream with its declared schema."""
+# Bytes of log files taken by one micro-batch, unless a number of files is given.
+BYTES_PER_TRIGGER = 16 << 30
+
+
+def feed_stream(spark: SparkSession, log_path: str, max_files_per_trigger: int | None = None,
+                max_bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
+    """The landing log read as a stream with its declared schema.
+
+    A backlog is taken in several micro-batches, each bounded by a number of
+    files or else by their size.
+    """
     reader = spark.readStream.schema(FEED_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(stream_glob(log_path))

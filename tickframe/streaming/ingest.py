@@ -10,6 +10,7 @@ expressions (:mod:`tickframe.operators.feeds`), so their results are equal.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.operators import feeds
@@ -18,6 +19,11 @@ from tickframe.sources.writers import sort_books
 from tickframe.streaming.batches import stream_id, write_batch
 
 
+def _wanted(decoded: DataFrame) -> DataFrame:
+    """Decoded messages that are stored or quarantined."""
+    return decoded.where(F.col("reason").isNull() | (F.col("reason") != "ignored"))
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
@@ -36,7 +42,7 @@ def ingest_trade_stream(spark: SparkSession, log_path: str, table_path: str, qua
     source = feed_stream(spark, log_path, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = feeds.decode_trades(batch).persist()
+        decoded = _wanted(feeds.decode_trades(batch)).persist()
         stream = stream_id(spark, checkpoint)
         try:
             write_batch(feeds.accepted_trades(decoded), table_path, ["trade_date"], batch_id, stream)
@@ -56,7 +62,7 @@ def ingest_book_stream(spark: SparkSession, log_path: str, table_path: str, quar
     source = feed_stream(spark, log_path, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = feeds.decode_books(batch, host=host, tz=tz).persist()
+        decoded = _wanted(feeds.decode_books(batch, host=host, tz=tz)).persist()
         stream = stream_id(spark, checkpoint)
         try:
             write_batch(sort_books(feeds.accepted_books(decoded)), table_path, ["Date"], batch_id, stream)
