@@ -64,7 +64,7 @@ def test_describe_registered_tables(spark, sf_small, scratch):
     # Spark lists partition columns after the data columns.
     assert out[:2] == [("book_snapshots", 1, "HostName", "string", False),
                        ("book_snapshots", 2, "DateTimeStr", "string", False)]
-    assert ("book_snapshots", 26, "Date", "string", True) in out
+    assert ("book_snapshots", 25, "Date", "string", True) in out
     assert [r for r in out if r[0] == "feed_log"] == [
         ("feed_log", 1, "seq", "bigint", False), ("feed_log", 2, "stream", "string", False),
         ("feed_log", 3, "received_at", "timestamp", False), ("feed_log", 4, "data", "string", False)]

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.functions.labels import server_label
+from tickframe.functions.times import DATE, DATETIME_MS, from_epoch_ms, local_time_text
+from tickframe.operators.ordering import since_newest
 from tickframe.operators.trades import rank_rows
 from tickframe.schemas import BOOK_COLUMNS, LEVELS
 
@@ -57,7 +59,7 @@ def book_ladder(books: DataFrame) -> DataFrame:
 
 def latest_books(books: DataFrame, n: int = 100) -> DataFrame:
     """Newest ``n`` snapshots across all symbols; rank from 1; without seq."""
-    return rank_rows(books, newest_books(), n).select("rank", *BOOK_COLUMNS)
+    return rank_rows(since_newest(books, "DateTimeStr", n), newest_books(), n).select("rank", *BOOK_COLUMNS)
 
 
 def latest_book_per_symbol(books: DataFrame, names: DataFrame) -> DataFrame:
@@ -102,7 +104,7 @@ def book_overview(books: DataFrame, names: DataFrame, n: int = 20) -> BookOvervi
 
     The name lookup runs after the top-k, so it joins ``n`` rows only.
     """
-    top = rank_rows(books, newest_books(), n)
+    top = rank_rows(since_newest(books, "DateTimeStr", n), newest_books(), n)
     named = enrich_symbol_names(top, names).withColumn("HostName", server_label("HostName"))
     return BookOverview(named.select(*OVERVIEW_COLUMNS), data_distribution(books))
 
@@ -136,3 +138,17 @@ def _level_of(column: str) -> int | None:
         if column.startswith(prefix) and column[len(prefix):].isdigit():
             return int(column[len(prefix):])
     return None
+
+
+def repair_books(books: DataFrame, tz: str = "UTC") -> DataFrame:
+    """One row per landed snapshot, with dates and times written in one zone.
+
+    Of the rows of a ``seq`` the one with the least HostName stays; ``Date``
+    and ``DateTimeStr`` follow from LongTimestamp.
+    """
+    first = F.min(F.struct(F.col("HostName").isNull().alias("unnamed"), *BOOK_COLUMNS)).alias("row")
+    instant = from_epoch_ms("LongTimestamp")
+    return (books.groupBy("seq").agg(first).select("row.*", "seq")
+            .withColumn("Date", local_time_text(instant, tz, DATE))
+            .withColumn("DateTimeStr", local_time_text(instant, tz, DATETIME_MS))
+            .select(*BOOK_COLUMNS, "seq"))

@@ -360,9 +360,10 @@ def flatten_books(feed: DataFrame, host: str | Column | None = None, tz: str = "
 
 
 def drop_control_frames(feed: DataFrame) -> DataFrame:
-    """Stock-stream messages that carry an integer cmd_id other than the control replies."""
+    """Stock-stream messages with an integer ``cmd_id`` other than the control replies, and that id."""
     df = settle(with_message(feed.where(F.col("stream") == BOOKS_STREAM)))
-    return df.where(F.col("is_object") & is_book_frame()).drop("msg", "is_object")
+    kept = df.where(F.col("is_object") & is_book_frame())
+    return kept.withColumn("cmd_id", J.integer(_msg(), "$.cmd_id")).drop("msg", "is_object")
 
 
 REJECT_COLUMNS = ["seq", "stream", "reason", "data"]

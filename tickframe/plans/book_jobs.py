@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tickframe.operators import books as B
 from tickframe.operators import display, health
 from tickframe.plans import params as P
+from tickframe.session import fresh_path
 from tickframe.sources.catalog import export_json_records as to_json_records
 from tickframe.sources.tables import read_table
+from tickframe.sources.writers import read_books, write_books
 
 
 def _books(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,3 +68,10 @@ def filter_watchlist(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def book_spread_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return health.book_spread_summary(_books(spark, base_dir))
+
+
+def repair_books(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The repaired book table, written as a new version partitioned by Date and read back."""
+    path = fresh_path(spark, "repaired-books")
+    write_books(B.repair_books(read_table(spark, base_dir, "book_snapshots"), P.BOOK_TZ), path, P.STORING_HOST)
+    return read_books(spark, path)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.operators import feedlog, feeds, health, trades
+from tickframe.operators import feedlog, feeds, health, marks, trades
 from tickframe.plans import params as P
 from tickframe.session import fresh_path, join_path
-from tickframe.sources.tables import read_table
+from tickframe.sources.tables import read_table, read_tables
+from tickframe.sources.writers import read_trades, write_trades
 
 
 def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -110,3 +111,31 @@ def pending_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ingest_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return health.ingest_lag(_feed(spark, base_dir))
+
+
+def normalize_trades(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.normalize_trades(_feed(spark, base_dir)).drop("trade_date")
+
+
+def drop_control_frames(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.drop_control_frames(_feed(spark, base_dir)).select("seq", "received_at", "data", "cmd_id")
+
+
+def flatten_book(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feeds.flatten_books(_feed(spark, base_dir), tz=P.BOOK_TZ).drop("HostName")
+
+
+def trades_with_mark_price(spark: SparkSession, base_dir: str) -> DataFrame:
+    return marks.trades_with_mark_price(read_table(spark, base_dir, "agg_trades"), _feed(spark, base_dir))
+
+
+def recover_pending(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New versions of both stored tables with every pending message added; returns the trades."""
+    feed, stored_trades, stored_books = read_tables(spark, base_dir, "feed_log", "agg_trades", "book_snapshots")
+    root = fresh_path(spark, "recovered")
+    pending = feedlog.pending_records(feed, stored_trades, stored_books).select("seq")
+    missing = feed.join(pending, "seq", "left_semi")
+    books = feeds.flatten_books(missing, host=P.STORING_HOST, tz=P.BOOK_TZ)
+    stored_books.unionByName(books).write.partitionBy("Date").parquet(join_path(root, "book_snapshots"))
+    write_trades(stored_trades.unionByName(feeds.normalize_trades(missing)), join_path(root, "agg_trades"))
+    return read_trades(spark, join_path(root, "agg_trades"))

@@ -36,14 +36,14 @@ def describe_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 # Caller SQL run by the run_sql job: trade counts and turnover of one symbol per day.
 RUN_SQL_QUERY = """
 SELECT trade_date, count(*) AS trades, sum(price * quantity) AS turnover,
-       (SELECT count(*) FROM book_snapshots) AS books
-FROM agg_trades
+       (SELECT count(*) FROM {book_snapshots}) AS books
+FROM {agg_trades}
 WHERE symbol = upper(:symbol)
 GROUP BY trade_date
 """
 
 
 def run_sql(spark: SparkSession, base_dir: str) -> DataFrame:
-    read_table(spark, base_dir, "agg_trades").createOrReplaceTempView("agg_trades")
-    read_table(spark, base_dir, "book_snapshots").createOrReplaceTempView("book_snapshots")
-    return catalog.run_sql(spark, RUN_SQL_QUERY, {"symbol": P.SYMBOL})
+    return catalog.run_sql(spark, RUN_SQL_QUERY, {"symbol": P.SYMBOL},
+                           agg_trades=read_table(spark, base_dir, "agg_trades"),
+                           book_snapshots=read_table(spark, base_dir, "book_snapshots"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickframe.schemas import BOOK_SNAPSHOTS
+from tickframe.schemas import BOOK_COLUMNS, BOOK_SNAPSHOTS
 
 
 def _quote(name: str) -> str:
@@ -42,7 +42,8 @@ def register_table(spark: SparkSession, table: str, location: str) -> None:
 def init_market_tables(spark: SparkSession, database: str, location: str) -> None:
     """Create the market database and its Date-partitioned book table; idempotent."""
     create_database(spark, database, location)
-    create_table(spark, f"{database}.book_snapshots", BOOK_SNAPSHOTS, ["Date"])
+    stored = T.StructType([BOOK_SNAPSHOTS[name] for name in BOOK_COLUMNS])
+    create_table(spark, f"{database}.book_snapshots", stored, ["Date"])
 
 
 def drop_tables(spark: SparkSession, *tables: str) -> None:
@@ -68,9 +69,24 @@ def describe_tables(spark: SparkSession, database: str) -> DataFrame:
     return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
 
 
-def run_sql(spark: SparkSession, query: str, params: Mapping[str, object] | None = None) -> DataFrame:
-    """Run caller SQL with bound named parameters (``:name``) over registered tables."""
-    return spark.sql(query, args=dict(params or {}))
+def count_tables(spark: SparkSession, database: str) -> DataFrame:
+    """``table_name`` and ``row_count`` of every table of a database."""
+    counts = spark.createDataFrame([], "table_name string, row_count bigint")
+    for table in spark.catalog.listTables(database):
+        if not table.isTemporary:
+            rows = spark.table(f"{_quote(database)}.{_quote(table.name)}")
+            counts = counts.union(rows.agg(F.count("*")).select(F.lit(table.name), "count(1)"))
+    return counts
+
+
+def run_sql(spark: SparkSession, query: str, params: Mapping[str, object] | None = None,
+            **tables: DataFrame) -> DataFrame:
+    """Run caller SQL with bound named parameters (``:name``).
+
+    It reads registered tables by name, and the given ``tables`` as ``{name}``
+    without registering them.
+    """
+    return spark.sql(query, args=dict(params or {}), **tables)
 
 
 def export_json_records(df: DataFrame, key: str = "rank") -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickframe.functions.times import utc_date
 from tickframe.operators.feeds import STORED_TRADE_COLUMNS
 from tickframe.schemas import AGG_TRADES, BOOK_COLUMNS, BOOK_SNAPSHOTS
+from tickframe.sources.tables import with_origin
 
 
 def write_trades(trades: DataFrame, path: str, num_partitions: int | None = None) -> None:
@@ -60,6 +61,11 @@ def read_books(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BOOK_SNAPSHOTS).parquet(path).select(*BOOK_COLUMNS, "seq")
 
 
+def locate_books(spark: SparkSession, path: str) -> DataFrame:
+    """The book table with ``ReadFrom``, the stored file that each row was read from."""
+    return with_origin(spark.read.schema(BOOK_SNAPSHOTS).parquet(path)).select(*BOOK_COLUMNS, "ReadFrom")
+
+
 def append_table(spark: SparkSession, table: str, frame: DataFrame) -> None:
     """Append ``frame`` to an existing catalog table, matching columns by name.
 
