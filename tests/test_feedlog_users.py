@@ -91,13 +91,35 @@ def test_global_numbering_matches_a_sort(spark):
     assert [r.k for r in got] == sorted(r.k for r in got)
 
 
-def test_streamed_increments_deliver_each_record_once(spark, scratch):
+def test_deliveries_are_bounded_ordered_and_resume_under_the_same_numbers(spark, scratch):
     import os
-    from tickframe.streaming.increments import deliver_feed_increments
-    src = os.path.join(scratch, "log")
-    numbered_log(spark, 30).unionByName(feed(spark, [(1, "cn_stock", "{}")])).repartition(3).write.parquet(src)
-    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    for _ in range(2):
-        deliver_feed_increments(spark, src, "trades", out, ck, max_files_per_trigger=1).awaitTermination()
-    delivered = spark.read.parquet(out)
-    assert delivered.count() == 30 and delivered.where("stream <> 'trades'").count() == 0
+    from tickframe.streaming.increments import deliver_feed, read_delivered
+    log, out, checkpoint = (os.path.join(scratch, p) for p in ("log", "out", "checkpoint"))
+    every = numbered_log(spark, 30).unionByName(feed(spark, [(1000, "cn_stock", "{}")]))
+    seqs = sorted(r.seq for r in every.collect())
+
+    def land(low, high):
+        every.where(F.col("seq").between(seqs[low], seqs[high - 1])).repartition(1).write.mode("append").parquet(log)
+
+    def delivered():
+        deliver_feed(spark, log, out, checkpoint, batch_size=4, max_files_per_trigger=1).awaitTermination()
+        return sorted((r.stream, r.seq, r.batch, r.data) for r in read_delivered(spark, out).collect())
+
+    land(0, 10)
+    land(10, 21)
+    first = delivered()
+    assert delivered() == first
+    # The job stopped after writing its last batch, before confirming it.
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    assert delivered() == first
+    land(21, 31)
+    got = delivered()
+    assert [r for r in got if r in first] == first
+    assert sorted((r[0], r[1], r[3]) for r in got) == sorted((r.stream, r.seq, r.data) for r in every.collect())
+    for stream in ("trades", "cn_stock"):
+        batches = [r[2] for r in got if r[0] == stream]
+        assert batches == sorted(batches) and max(map(batches.count, batches)) <= 4
+

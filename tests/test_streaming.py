@@ -13,7 +13,7 @@ from tickframe.operators import candles, feeds, trades as T
 from tickframe.sources.tables import read_table
 from tickframe.sources.writers import read_books, read_trades
 from tickframe.streaming import batches, ingest, views
-from tickframe.streaming.candles import stream_klines
+from tickframe.streaming.candles import read_candles, stream_klines, stream_klines_all_intervals
 
 
 def split_into_files(df, path: str, files: int, order: str) -> str:
@@ -155,3 +155,29 @@ def test_ingested_micro_batches_compact_into_one_sorted_table(spark, sf_small, s
     assert rows(read_trades(spark, compacted)) == rows(read_trades(spark, table))
     assert len(data_files(compacted)) < len(data_files(table))
     assert all("ingest_batch" not in d for d in os.listdir(compacted))
+
+
+def test_late_and_repeated_trades_revise_candles_of_all_intervals(spark, scratch):
+    source, root, checkpoint = (os.path.join(scratch, p) for p in ("trades", "candles", "checkpoint"))
+
+    def trade(i, day, minute, seq, price):
+        at = dt.datetime(2025, 2, day, 10, minute, tzinfo=dt.timezone.utc)
+        return ("aggTrade", at, "AUSDT", i, price, 1.0, i, i, at, False, at.date(), seq)
+
+    landed = [
+        [trade(1, 5, 0, 10, 5.0), trade(2, 5, 1, 11, 6.0), trade(3, 7, 0, 12, 7.0)],
+        # A late trade, and an earlier copy of trade 2 that puts it on another day.
+        [trade(4, 3, 0, 13, 1.0), trade(2, 6, 1, 9, 8.0)],
+        # A later copy changes nothing; the only trade of the 7th moves away.
+        [trade(1, 5, 0, 20, 99.0), trade(3, 6, 2, 8, 2.0)],
+    ]
+    for k, part in enumerate(landed, 1):
+        spark.createDataFrame(part, schemas.AGG_TRADES).coalesce(1).write.mode("append").parquet(source)
+        stream_klines_all_intervals(spark, source, root, checkpoint).awaitTermination()
+        every = spark.createDataFrame([t for p in landed[:k] for t in p], schemas.AGG_TRADES)
+        got = read_candles(spark, root)
+        expected = candles.klines_all_intervals(T.dedupe_trades(every))
+        assert rows(got, expected.columns) == rows(expected)
+        newest = dt.datetime(2025, 2, 7, 10)
+        closed = {r.open_time for r in got.where("interval = '1m' and is_closed").collect()}
+        assert closed == {r.open_time for r in expected.where("interval = '1m'").collect() if r.open_time < newest}

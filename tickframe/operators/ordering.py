@@ -47,23 +47,30 @@ def range_buckets(df: DataFrame, key: str, name: str = "bucket", ranges: int | N
     """Add ``name``, the range of ``key`` that a row lies in, ascending from 0."""
     count = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = df.schema[key].dataType.simpleString()
-    return df.withColumn(name, bucket_of(F.col(key), range_bounds(df, key, count), kind))
+    bucket = bucket_of(F.col(key), range_bounds(df, key, count), kind)
+    # As a generator's output the range is a plain value: Catalyst otherwise infers join
+    # filters from its expression that name ``key`` on the side without it.
+    return df.select("*", F.explode(F.array(bucket)).alias(name))
 
 
 def number_rows(df: DataFrame, key: str, name: str = "position",
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None, within: str | None = None) -> DataFrame:
     """Add ``name`` = 1, 2, ... by ascending ``key`` over the whole DataFrame.
 
     Each range is numbered by itself and continues after the rows of all
     earlier ranges.  Rows with equal keys get an arbitrary order; distinct
-    keys always get the same numbers.
+    keys always get the same numbers.  With ``within`` every value of that
+    column, which mustn't be null, has numbers of its own.
     """
+    group = [within] if within else []
     dealt = range_buckets(df, key, "_range", num_partitions)
-    counts = dealt.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(key))
-    return (dealt.withColumn("_local", within).join(F.broadcast(offsets), "_range")
+    counts = dealt.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    # Without groups there is one offset for each range.
+    offsets = offsets if group else F.broadcast(offsets)
+    local = F.row_number().over(Window.partitionBy(*group, "_range").orderBy(key))
+    return (dealt.withColumn("_local", local).join(offsets, [*group, "_range"])
             .withColumn(name, F.col("_before") + F.col("_local"))
             .drop("_range", "_local", "_before"))
 

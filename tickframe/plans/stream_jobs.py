@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickframe import schemas
+from tickframe.operators.feedlog import FEED_COLUMNS
 from tickframe.plans import params as P
 from tickframe.session import fresh_path, join_path
 from tickframe.sources.tables import table_path
 from tickframe.sources.writers import read_books, read_trades
-from tickframe.streaming import candles, ingest, views
+from tickframe.streaming import candles, increments, ingest, views
 
 VIEW_TRADE_COLUMNS = ["rank"] + schemas.TRADE_COLUMNS
 VIEW_BOOK_COLUMNS = ["rank"] + schemas.BOOK_COLUMNS
@@ -72,3 +73,19 @@ def stream_klines(spark: SparkSession, base_dir: str) -> DataFrame:
     _run(candles.stream_klines(spark, table_path(base_dir, "agg_trades"), out,
                                join_path(root, "_checkpoint"), interval="1m", lateness="3 hours"))
     return spark.read.parquet(out)
+
+
+def stream_klines_all_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candles of all fifteen intervals, revised by every trade however late."""
+    root = fresh_path(spark, "stream-candles")
+    _run(candles.stream_klines_all_intervals(spark, table_path(base_dir, "agg_trades"), root,
+                                             join_path(root, "_checkpoint")))
+    return candles.read_candles(spark, root)
+
+
+def deliver_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every record of every landing stream, in deliveries of at most 100."""
+    root = fresh_path(spark, "delivered")
+    out = join_path(root, "records")
+    _run(increments.deliver_feed(spark, table_path(base_dir, "feed_log"), out, join_path(root, "_checkpoint")))
+    return increments.read_delivered(spark, out).select(*FEED_COLUMNS, "batch")

@@ -32,9 +32,14 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
     return json.loads(spark.read.text(join_path(checkpoint, "metadata")).first()["value"])["id"]
 
 
+def batch_name(stream: str, batch_id: int) -> str:
+    """What marks the rows that a stream wrote in one micro-batch."""
+    return f"{stream}-{batch_id}"
+
+
 def write_batch(df: DataFrame, path: str, partition_cols: list[str], batch_id: int, stream: str) -> None:
     """Write one micro-batch of a stream so that writing it again replaces it, and nothing else."""
-    (df.withColumn(BATCH_COLUMN, F.lit(f"{stream}-{batch_id}"))
+    (df.withColumn(BATCH_COLUMN, F.lit(batch_name(stream, batch_id)))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols, BATCH_COLUMN).parquet(path))
 

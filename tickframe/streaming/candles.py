@@ -3,8 +3,10 @@
 Trades are de-duplicated on (symbol, agg_trade_id) within the watermark, so
 a trade stored twice counts once, and windows are emitted in append mode
 only once the watermark passes their end, so every emitted candle is closed.
-Trades later than the allowed lateness are left out; the batch candles over
-the stored table remain the complete answer.
+Trades later than the allowed lateness are left out of these.
+
+:func:`stream_klines_all_intervals` leaves out none: a trade revises its
+candles however late it comes, and open windows are listed too.
 """
 
 from __future__ import annotations
@@ -15,7 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickframe import schemas
 from tickframe.operators import candles as C
+from tickframe.functions.times import utc_date
+from tickframe.session import join_path
 from tickframe.sources.landing import stream_glob
+from tickframe.streaming.batches import stream_id, write_batch
 
 # Weekly windows start on Monday, four days after the Thursday epoch.
 WEEK_START = "4 days"
@@ -65,3 +70,66 @@ def stream_klines(spark: SparkSession, trades_path: str, out_path: str, checkpoi
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start(out_path)
+
+
+# What candles need of a trade besides its key.
+_FIGURES = ["trade_time", "price", "quantity", "first_trade_id", "last_trade_id", "is_buyer_maker", "seq"]
+
+
+def stream_klines_all_intervals(spark: SparkSession, trades_path: str, root: str, checkpoint: str,
+                                available_now: bool = True, processing_time: str | None = "1 minute",
+                                max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep candles of every interval current under ``root``; :func:`read_candles` reads them.
+
+    Each (symbol, agg_trade_id) counts once, by its row of smallest seq.  That
+    row is the stream's state, kept for good since a copy may always follow; for
+    a long history set the session's state store to RocksDB.  A micro-batch
+    stores the trades that are new or changed, then builds the minute candles of
+    the days they touch anew, from those days' trades alone.
+    """
+    reader = spark.readStream.schema(schemas.AGG_TRADES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    trades = reader.parquet(stream_glob(trades_path)).withColumn("_day", utc_date("trade_time"))
+    counted = trades.groupBy("symbol", "agg_trade_id").agg(
+        F.min_by(F.struct(*_FIGURES), "seq").alias("trade"), F.collect_set("_day").alias("days"),
+        F.max("trade_time").alias("newest"))
+    revisions, minutes, days = (join_path(root, name) for name in ("trades", "minutes", "days"))
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        own = stream_id(spark, checkpoint)
+        # A day that a trade left is touched as well as the one it moved to.
+        write_batch(changed.select("symbol", "agg_trade_id", "trade", "newest", F.lit(batch_id).cast("long").alias("version"),
+                                   F.explode("days").alias("day")), revisions, ["day"], batch_id, own)
+        stored = spark.read.parquet(revisions).where(F.col("version") <= batch_id)
+        touched = (stored.where(F.col("version") == batch_id).groupBy("day", "version")
+                   .agg(F.max("newest").alias("newest")))
+        write_batch(touched, days, [], batch_id, own)
+        # At most one value for each day of the calendar; it prunes the folders to read.
+        dates = [row["day"] for row in touched.select("day").collect()]
+        latest = (stored.where(F.col("day").isin(dates)).groupBy("day", "symbol", "agg_trade_id")
+                  .agg(F.max_by("trade", "version").alias("trade"))
+                  .select("day", "symbol", "agg_trade_id", "trade.*").where(utc_date("trade_time") == F.col("day")))
+        rebuilt = C.partial_candles(latest, "1m", ("day", "symbol")).withColumn("version", F.lit(batch_id).cast("long"))
+        write_batch(rebuilt, minutes, ["day"], batch_id, own)
+
+    writer = (counted.writeStream.outputMode("update").foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def read_candles(spark: SparkSession, root: str) -> DataFrame:
+    """Candles of all intervals as of the last micro-batch.
+
+    ``is_closed`` says whether any trade has come from after a candle's window.
+    """
+    days = spark.read.parquet(join_path(root, "days"))
+    newest = days.agg(F.unix_micros(F.max("newest")).alias("at")).first()["at"]
+    current = days.groupBy("day").agg(F.max("version").alias("version"))
+    minutes = spark.read.parquet(join_path(root, "minutes")).join(current, ["day", "version"])
+    end = F.unix_micros("close_time") + 1000
+    return C.candles_of_minutes(minutes).withColumn("is_closed", end <= F.lit(newest))

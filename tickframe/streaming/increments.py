@@ -1,24 +1,51 @@
-"""Incremental delivery of one landing stream to a consumer table."""
+"""Delivery of landing streams to a consumer table, in order and in bounded batches."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickframe.operators.feedlog import FEED_COLUMNS
+from tickframe.operators.ordering import number_rows
+from tickframe.schemas import FEED_LOG
 from tickframe.sources.landing import feed_stream
+from tickframe.streaming.batches import BATCH_COLUMN, batch_name, stream_id, write_batch
+
+
+def read_delivered(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered records: the columns of the log and ``batch``."""
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_LOG.fields)
+    return spark.read.schema(f"{columns}, batch bigint, {BATCH_COLUMN} string").parquet(path)
 
 
-def deliver_feed_increments(spark: SparkSession, log_path: str, stream: str, out_path: str,
-                            checkpoint: str, max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
-    """Deliver each record of ``stream`` once, resuming from the checkpoint.
+def deliver_feed(spark: SparkSession, log_path: str, out_path: str, checkpoint: str,
+                 streams: Sequence[str] | None = None, batch_size: int = 100,
+                 max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Deliver each record of ``streams`` (all by default) once, resuming from the checkpoint.
 
-    Micro-batches are bounded by ``max_files_per_trigger``; the file sink's
-    log makes delivery exactly-once.
+    ``batch`` numbers a stream's deliveries of at most ``batch_size`` records, in
+    seq order.  A trigger takes whole files and cuts them into such batches; it
+    is confirmed once all of them are written.  One that wasn't confirmed is
+    written again with the same numbers, in place of its first attempt.
+    ``out_path`` belongs to one checkpoint.  The log's files must follow each
+    other in seq order, as landing writes them.
     """
-    rows = feed_stream(spark, log_path, max_files_per_trigger).where(F.col("stream") == stream)
-    writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(out_path)
+    rows = feed_stream(spark, log_path, max_files_per_trigger)
+    if streams is not None:
+        rows = rows.where(F.col("stream").isin(list(streams)))
+
+    def handle(records: DataFrame, batch_id: int) -> None:
+        own = stream_id(spark, checkpoint)
+        numbered = number_rows(records.select(*FEED_COLUMNS), "seq", "_position", within="stream")
+        batch = F.floor((F.col("_position") - 1) / batch_size).cast("long")
+        if batch_id:
+            earlier = read_delivered(spark, out_path).where(F.col(BATCH_COLUMN) != batch_name(own, batch_id))
+            numbered = numbered.join(earlier.groupBy("stream").agg((F.max("batch") + 1).alias("_next")), "stream", "left")
+            batch += F.coalesce("_next", F.lit(0))
+        write_batch(numbered.select(*FEED_COLUMNS, batch.alias("batch")), out_path, [], batch_id, own)
+
+    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
