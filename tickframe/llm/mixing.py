@@ -71,12 +71,14 @@ def exponent_for(sources: DataFrame, max_repeats: float | None = None,
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
-                max_repeats: float = 1.5, max_entropy: float | None = None, seed: int = 0) -> DataFrame:
+                max_repeats: float = 1.5, max_entropy: float | None = None, seed: int = 0,
+                epoch_col: str = "epoch", position_col: str = "position") -> DataFrame:
     """``docs`` repeated so that sources reach their weights.
 
-    Adds ``epoch`` (from 0), the pass over the source that a row belongs to,
-    and ``position``, by which rows are to be read: blocks of all sources
-    interleaved in a random order within each epoch.  The budget is the
+    Adds ``epoch_col`` (from 0), the pass over the source that a row belongs
+    to, and ``position_col``, by which rows are to be read: blocks of all
+    sources interleaved in a random order within each epoch.  Columns of
+    ``docs`` with these names are replaced.  The budget is the
     smallest that reads every source at least once, so no document is lost.
     Null sources form one source; texts without words have no weight and are
     read once.  Blocks hold whole documents, dealt by id and text.
@@ -100,6 +102,6 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     rows = (docs.withColumn("_block", block)
             .join(sized_broadcast(copies.withColumnRenamed("copies", "_copies").withColumnRenamed("_block", "_b")),
                   F.col(source_col).eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_b"))))
-    return (rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-            .withColumn("position", F.xxhash64(F.lit(seed), "epoch", "_source", "_block"))
+    return (rows.withColumn(epoch_col, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+            .withColumn(position_col, F.xxhash64(F.lit(seed), epoch_col, "_source", "_block"))
             .drop("_block", "_b", "_source", "_copies"))
