@@ -35,7 +35,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources, up to one and a half passes."""
-    return mixing.mix_sources(docs, max_repeats=1.5).select(docs.columns)
+    mixed = mixing.mix_sources(docs, max_repeats=1.5, epoch_col="_epoch", position_col="_position")
+    return mixed.select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
