@@ -128,6 +128,17 @@ def test_only_the_article_is_left(spark):
     assert got == {**{k: f"A & B\none two three\n{k}" for k in range(3)}, 7: ""}
 
 
+def test_articles_of_copied_pages_stay(spark):
+    page = "<html><body><div class=top><p>Home</div><div class=story>{}</div></body></html>"
+    story = ["".join(f"<p>part {k} of story {n}" for k in range(20)) for n in range(4)]
+    # One site holds a single page twice, the other mostly copies of one page.
+    rows = [(k, "https://twice.example/", page.format(story[0])) for k in range(2)]
+    rows += [(k, f"https://many.example/{k}", page.format(story[max(1, k - 46)])) for k in range(10, 50)]
+    got = {r.page_id: r.text for r in site_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all("part 0 of story" in text and "part 19 of story" in text for text in got.values()) and len(got) == 42
+
+
 def test_unclosed_markup_ends(spark):
     assert [t for _, t in html_blocks.blocks("<p>a<b>b<p>c <!-- never closed")] == ["ab", "c"]
 

@@ -4,7 +4,8 @@ The branches of all pages of a host are laid over each other.  A branch whose
 text comes back on many pages, as menus, notices and adverts do, tells little
 apart: the entropy of its texts over the pages is high and its importance low.
 Branches of low importance are removed from each page.  Hosts with few pages
-lean on how the same branch behaves across all hosts.
+lean on how the same branch behaves across all hosts.  Copies of a page count
+as one, so that an article isn't taken for a menu because it is held twice.
 
 Some elements are never article text whatever they say, such as forms, page
 footers and reader comments; those are removed by their names.
@@ -12,6 +13,7 @@ footers and reader comments; those are removed by their names.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.html_blocks import blocks
+from tickframe.llm.html_blocks import Block, blocks
 from tickframe.llm.storage import stored
 from tickframe.operators.joins import sized_broadcast
 
@@ -33,6 +35,8 @@ _NEVER_TEXT = re.compile(
     r"breadcrumbs?|cookies?|consent|notice|comments?|respond|disqus|newsletter|subscribe|popup|modal|promo|"
     r"share|sharing|social|related|footer|complementary|contentinfo|search)(?:[-_][\w-]*)?(?=[.#@]|$)")
 _ARTICLE = re.compile(r"^(?:article|main)\b|@main\b")
+# Elements whose own text stays however often it comes back.
+_SPARED = re.compile(r"^(?:html|body)\b|" + _ARTICLE.pattern)
 
 
 def _is_noise(branches: tuple[str, ...]) -> bool:
@@ -71,8 +75,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                 low = set(dropped.as_py() or ())
                 texts.append("\n".join(
                     text for branches, text in blocks(html.as_py() or "")
-                    if not _is_noise(branches)
-                    and not any("/".join(branches[:k]) in low for k in range(1, len(branches) + 1))))
+                    if not _is_noise(branches) and "/".join(branches) not in low))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                  pa.array(map(len, texts), pa.int64())], ["id", "url", "text", "n_chars"])
@@ -83,40 +86,49 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
 
 def _unimportant(rows: DataFrame) -> DataFrame:
-    """``host, branches``: the branches of each host whose importance is low."""
+    """``host, branches``: the branches of each host whose importance is low.
+
+    A branch is judged by the texts that hang directly on it, so that a menu
+    doesn't take along an article beside it.
+    """
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, branches, found = [], [], []
+            hosts, pages, branches, found = [], [], [], []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-                seen = set()
-                for names, text in blocks(html.as_py() or ""):
-                    if not _is_noise(names):
-                        seen.update(("/".join(names[:k]), text) for k in range(3, len(names) + 1))
-                for branch, text in seen:
-                    hosts.append(host)
-                    branches.append(branch)
-                    found.append(text)
+                held = [block for block in blocks(html.as_py() or "") if not _is_noise(block[0])]
+                # The row without a branch counts the page itself.
+                seen = {("", "")} | {("/".join(names), text) for names, text in held
+                                     if names and not _SPARED.search(names[-1])}
+                hosts += [host] * len(seen)
+                pages += [_content(held)] * len(seen)
+                branches += [branch for branch, _ in seen]
+                found += [text for _, text in seen]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(branches, pa.string()), pa.array(found, pa.string())],
-                ["host", "branch", "text"])
+                [pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(branches, pa.string()),
+                 pa.array(found, pa.string())], ["host", "page", "branch", "text"])
 
-    held = rows.select("host", "html").mapInArrow(texts, "host string, branch string, text string")
-    counts = stored(held.groupBy("host", "branch", F.xxhash64("text").alias("text"))
-                    .agg(F.count("*").alias("pages")), "site-texts")
-    sites = rows.groupBy("host").agg(F.count("*").alias("of"))
-    total = rows.count()
+    held = rows.select("host", "html").mapInArrow(texts, "host string, page long, branch string, text string")
+    held = stored(held.select("host", "page", "branch", F.xxhash64("text").alias("text")).distinct(), "site-texts")
+    sites = held.where("branch = ''").groupBy("host").agg(F.count("*").alias("of"))
+    total = held.where("branch = ''").select("page").distinct().count()
 
     def importance(pages: Column, of: Column) -> Column:
-        """1 for a text on one page, 0 for one on all pages of the site."""
-        return F.when(of > 1, 1 - F.log(pages) / F.log(of)).otherwise(1.0)
-
-    local = (counts.join(sites, "host").groupBy("host", "branch")
-             .agg(F.sum(F.col("pages") * importance(F.col("pages"), F.col("of"))).alias("own"),
-                  F.sum("pages").alias("texts")))
-    overall = (counts.groupBy("branch", "text").agg(F.sum("pages").alias("pages")).groupBy("branch")
-               .agg((F.sum(F.col("pages") * importance(F.col("pages"), F.lit(total))) / F.sum("pages")).alias("any")))
-    blended = (F.col("own") + _PRIOR_PAGES * F.col("any")) / (F.col("texts") + _PRIOR_PAGES)
+        """Mean over texts: 1 for one on a single page, 0 for one on all pages."""
+        return F.sum(pages * F.when(of > 1, 1 - F.log(pages) / F.log(of)).otherwise(1.0)) / F.sum(pages)
+
+    texts_held = held.where("branch != ''")
+    local = (texts_held.groupBy("host", "branch", "text").agg(F.count("*").alias("pages")).join(sites, "host")
+             .groupBy("host", "branch", "of").agg(importance(F.col("pages"), F.col("of")).alias("own")))
+    overall = (texts_held.select("page", "branch", "text").distinct()
+               .groupBy("branch", "text").agg(F.count("*").alias("pages"))
+               .groupBy("branch").agg(importance(F.col("pages"), F.lit(total)).alias("any")))
+    blended = (F.col("of") * F.col("own") + _PRIOR_PAGES * F.col("any")) / (F.col("of") + _PRIOR_PAGES)
     return (local.join(overall, "branch").where(blended < LEAST_IMPORTANCE)
-            .where(~F.col("branch").rlike(r"(^|/)(article|main)[^/]*$"))
             .groupBy("host").agg(F.collect_list("branch").alias("branches")))
+
+
+def _content(held: list[Block]) -> int:
+    """A number that pages with the same blocks share."""
+    digest = hashlib.blake2b("\n".join(text for _, text in held).encode("utf-8", "surrogatepass"), digest_size=8)
+    return int.from_bytes(digest.digest(), "big", signed=True)
