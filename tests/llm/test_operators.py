@@ -139,6 +139,16 @@ def test_articles_of_copied_pages_stay(spark):
     assert all("part 0 of story" in text and "part 19 of story" in text for text in got.values()) and len(got) == 42
 
 
+def test_names_alone_remove_no_article(spark):
+    page = ("<html><body class='has-sidebar'><div class='with-menu'><div class=menu>Home</div>"
+            "<article class='category-social'><p>story {0}</article></div>"
+            "<div class='social-history'><p>essay {0}</div><div class=comments><article class=comment>me {0}</article></div>")
+    rows = [(k, f"https://h.example/{k}", page.format(f"n{k}")) for k in range(60)]
+    got = {r.page_id: r.text.split() for r in site_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: ["story", f"n{k}", "essay", f"n{k}"] for k in range(60)}
+
+
 def test_unclosed_markup_ends(spark):
     assert [t for _, t in html_blocks.blocks("<p>a<b>b<p>c <!-- never closed")] == ["ab", "c"]
 

@@ -7,8 +7,10 @@ Branches of low importance are removed from each page.  Hosts with few pages
 lean on how the same branch behaves across all hosts.  Copies of a page count
 as one, so that an article isn't taken for a menu because it is held twice.
 
-Some elements are never article text whatever they say, such as forms, page
-footers and reader comments; those are removed by their names.
+A name such as "menu" or "advert" is evidence against a branch, which has to be
+more important than others to stay.  Only forms, page footers and reader
+comments are removed by name alone, as their texts differ from page to page.
+No name counts on an article or on what holds one.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.html_blocks import Block, blocks
+from tickframe.llm.html_blocks import blocks
 from tickframe.llm.storage import stored
 from tickframe.operators.joins import sized_broadcast
 
@@ -29,24 +31,52 @@ from tickframe.operators.joins import sized_broadcast
 LEAST_IMPORTANCE = 0.4
 # Pages' worth of evidence that the merged tree of all hosts counts for.
 _PRIOR_PAGES = 20
-_NEVER_TEXT = re.compile(
-    r"^(?:nav|footer|aside|form|menu|dialog)\b"
-    r"|[.#@](?:[\w-]*[-_])?(?:ads?|adverts?|advertisement|sponsored|banner|menu|nav|navbar|navigation|sidebar|"
-    r"breadcrumbs?|cookies?|consent|notice|comments?|respond|disqus|newsletter|subscribe|popup|modal|promo|"
-    r"share|sharing|social|related|footer|complementary|contentinfo|search)(?:[-_][\w-]*)?(?=[.#@]|$)")
-_ARTICLE = re.compile(r"^(?:article|main)\b|@main\b")
+# The same for a branch that is named like a menu, advert or notice, and the
+# pages' worth of evidence that such a name is for no importance at all.
+_LEAST_IF_NAMED = 0.7
+_NAME_PAGES = 20
+
+
+def _named(tags: str, words: str) -> re.Pattern[str]:
+    """Matches the name of a branch by its tag, or by a word in its id, role or classes."""
+    return re.compile(rf"^(?:{tags})\b|[.#@](?:[\w-]*[-_])?(?:{words})(?:[-_][\w-]*)?(?=[.#@]|$)")
+
+
+_NEVER_TEXT = _named("footer|form|dialog", "comments?|respond|disqus|newsletter|subscribe|footer|contentinfo")
+_MENU = _named("nav|aside|menu",
+               "ads?|adverts?|advertisement|sponsored|banner|menu|nav|navbar|navigation|sidebar|breadcrumbs?|cookies?|"
+               "consent|notice|popup|modal|promo|share|sharing|social|related|complementary|search")
+_HEADER = re.compile(r"header\b|\w+[.#](?:site-|page-)?header\b")
+# Each reader comment is often an article of its own.
+_ARTICLE = re.compile(r"^(?:article|main)\b(?!.*[.#]comment(?:-body)?(?:[.#@]|$))|@main\b")
 # Elements whose own text stays however often it comes back.
 _SPARED = re.compile(r"^(?:html|body)\b|" + _ARTICLE.pattern)
+# Marks a branch that is named like a menu.
+_MARK = "~"
+
 
+def _parts(html: str) -> list[tuple[str, str]]:
+    """Branch and text of the blocks that names alone don't rule out.
 
-def _is_noise(branches: tuple[str, ...]) -> bool:
-    """Whether names alone rule a block out; a header counts outside articles only."""
-    inside = False
-    for name in branches:
-        if _NEVER_TEXT.search(name) or not inside and re.match(r"header\b|\w+[.#](?:site-|page-)?header\b", name):
-            return True
-        inside = inside or bool(_ARTICLE.search(name))
-    return False
+    The branch is empty for text that always stays.
+    """
+    page = list(blocks(html))
+    branches = dict.fromkeys((names for names, _ in page), "")
+    holders = set()
+    for names in branches:
+        last = max((k for k, name in enumerate(names, 1) if _SPARED.search(name)), default=0)
+        holders.update(names[:k] for k in range(1, last + 1))
+    for names in branches:
+        judged = [name for k, name in enumerate(names, 1) if names[:k] not in holders]
+        if any(map(_NEVER_TEXT.search, judged)):
+            branches[names] = None
+        elif judged:
+            outside = not any(map(_ARTICLE.search, names))
+            menu = any(_MENU.search(name) or outside and _HEADER.match(name) for name in judged)
+            branches[names] = _MARK * menu + "/".join(names)
+        elif names and not _SPARED.search(names[-1]):
+            branches[names] = "/".join(names)
+    return [(branches[names], text) for names, text in page if branches[names] is not None]
 
 
 def host_of(url: Column) -> Column:
@@ -74,8 +104,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             for html, dropped in zip(batch.column(2), batch.column(3)):
                 low = set(dropped.as_py() or ())
                 texts.append("\n".join(
-                    text for branches, text in blocks(html.as_py() or "")
-                    if not _is_noise(branches) and "/".join(branches) not in low))
+                    text for branch, text in _parts(html.as_py() or "") if branch not in low))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                  pa.array(map(len, texts), pa.int64())], ["id", "url", "text", "n_chars"])
@@ -96,10 +125,9 @@ def _unimportant(rows: DataFrame) -> DataFrame:
         for batch in batches:
             hosts, pages, branches, found = [], [], [], []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-                held = [block for block in blocks(html.as_py() or "") if not _is_noise(block[0])]
+                held = _parts(html.as_py() or "")
                 # The row without a branch counts the page itself.
-                seen = {("", "")} | {("/".join(names), text) for names, text in held
-                                     if names and not _SPARED.search(names[-1])}
+                seen = {("", "")} | {part for part in held if part[0]}
                 hosts += [host] * len(seen)
                 pages += [_content(held)] * len(seen)
                 branches += [branch for branch, _ in seen]
@@ -123,12 +151,16 @@ def _unimportant(rows: DataFrame) -> DataFrame:
     overall = (texts_held.select("page", "branch", "text").distinct()
                .groupBy("branch", "text").agg(F.count("*").alias("pages"))
                .groupBy("branch").agg(importance(F.col("pages"), F.lit(total)).alias("any")))
-    blended = (F.col("of") * F.col("own") + _PRIOR_PAGES * F.col("any")) / (F.col("of") + _PRIOR_PAGES)
-    return (local.join(overall, "branch").where(blended < LEAST_IMPORTANCE)
+    named = F.col("branch").startswith(_MARK)
+    evidence = F.col("of") + _PRIOR_PAGES + F.when(named, _NAME_PAGES).otherwise(0)
+    blended = (F.col("of") * F.col("own") + _PRIOR_PAGES * F.col("any")) / evidence
+    return (local.join(overall, "branch")
+            .where(blended < F.when(named, _LEAST_IF_NAMED).otherwise(LEAST_IMPORTANCE))
             .groupBy("host").agg(F.collect_list("branch").alias("branches")))
 
 
-def _content(held: list[Block]) -> int:
-    """A number that pages with the same blocks share."""
-    digest = hashlib.blake2b("\n".join(text for _, text in held).encode("utf-8", "surrogatepass"), digest_size=8)
+def _content(held: list[tuple[str, str]]) -> int:
+    """A number that pages share if they differ in menus, adverts and notices at most."""
+    own = [text for branch, text in held if not branch.startswith(_MARK)] or [text for _, text in held]
+    digest = hashlib.blake2b("\n".join(own).encode("utf-8", "surrogatepass"), digest_size=8)
     return int.from_bytes(digest.digest(), "big", signed=True)
