@@ -125,7 +125,7 @@ def test_only_the_article_is_left(spark):
     rows = [(k, f"https://h.example/{k}", page.format(k), "x") for k in range(3)] + [(7, None, None, "x")]
     got = {r.page_id: r.text for r in site_text.extract_text(
         spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()}
-    assert got == {**{k: f"A & B\none two three\n{k}" for k in range(3)}, 7: ""}
+    assert got == {**{k: f"A & B\n\none two three\n\n{k}" for k in range(3)}, 7: ""}
 
 
 def test_articles_of_copied_pages_stay(spark):

@@ -88,8 +88,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                  html_col: str = "html") -> DataFrame:
     """``id_col, url_col, text, n_chars`` of every page.
 
-    ``text`` holds the blocks of the main text in page order, one a line, with
-    character references decoded and white space folded; it is empty for null
+    ``text`` holds the blocks of the main text in page order, parted by empty
+    lines, with character references decoded and white space folded; it is empty for null
     or empty pages and those without an article.  Pages whose URL is null or
     has no host form one site.  Repeated rows are extracted each.
     """
@@ -103,7 +103,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             texts = []
             for html, dropped in zip(batch.column(2), batch.column(3)):
                 low = set(dropped.as_py() or ())
-                texts.append("\n".join(
+                texts.append("\n\n".join(
                     text for branch, text in _parts(html.as_py() or "") if branch not in low))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()),
