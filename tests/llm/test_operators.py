@@ -208,3 +208,14 @@ def test_masking_keeps_columns_and_nulls(spark):
     docs = spark.createDataFrame([(1, "to a@b.example now", "s", "x"), (2, None, "s", "x"), (3, "clean", "s", "x")], DOCS)
     got = {r.doc_id: r.text for r in pii.redact(docs, pii.train(docs)).collect()}
     assert got == {1: "to <EMAIL> now", 2: None, 3: "clean"}
+
+
+# Numbers are made up.  Some texts hold a number with its prefix twice, the others once without.
+CALLS = [(k, f"call +1 555 01{k} 7788 or {'555' if k % 2 else '+1 555'} 01{k} 7788, order {k}12345678, 20 pens", "s", "x")
+         for k in range(10, 70)]
+
+
+def test_repeat_without_prefix_is_masked(spark):
+    docs = spark.createDataFrame(CALLS, DOCS)
+    got = {r.doc_id: r.text for r in pii.redact(docs, pii.train(docs)).collect()}
+    assert got == {k: f"call <PHONE> or <PHONE>, order {k}12345678, 20 pens" for k, *_ in CALLS}

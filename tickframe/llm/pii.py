@@ -3,10 +3,10 @@
 Emails, IP addresses, payment card and phone numbers are found by pattern.
 What the patterns miss, such as a number written without its prefix the second
 time, is left to a conditional random field over the tokens that hold a digit
-or an at sign.  Neighbouring tokens share a potential, and so do distant tokens
-that are equal or have the same digits at their end.  Loopy message passing
-makes their labels agree; a token that ends up as personal data adds a span.
-The patterns' own finds are fixed labels and always stay.
+or an at sign.  Neighbouring tokens share a potential.  Every value that a pattern
+found is a node of its own, tied to all its repeats in the text however far
+away, numbers being alike if they end in the same digits in any grouping.  A repeat that ends up as personal data adds a span.  The patterns'
+own finds are fixed labels and always stay.
 """
 
 from __future__ import annotations
@@ -35,6 +35,13 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _TOKEN = re.compile(r"[^\s0-9@]*+[0-9@]\S*")
+# Tokens and gaps that a number written in groups is made of.
+_GROUP = re.compile(r"[+0-9().-]+")
+_GAP = re.compile(r"[ ().-]{1,3}")
+# Digits that tell a number from others, and the most that one has.
+_LEAST_DIGITS, _MOST_DIGITS = 7, 19
+# Log odds for a repeat to be what the value is, above all that looks can say against it.
+_AGREE = 20.0
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -103,7 +110,7 @@ def _features(core: str, before: str) -> tuple[str, ...]:
 
 @dataclass
 class FieldModel:
-    """Log potentials of features, of neighbouring labels and of linked labels."""
+    """Log potentials of features, of neighbouring labels and of a value's label with its repeats'."""
 
     features: dict[str, np.ndarray]
     prior: np.ndarray
@@ -111,19 +118,40 @@ class FieldModel:
     skip: np.ndarray
 
     def node(self, names: tuple[str, ...]) -> np.ndarray:
-        return self.prior + sum((self.features[f] for f in names if f in self.features), np.zeros(OTHER + 1))
-
-
-def _links(tokens: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
-    """Each token with the last earlier one that is equal or ends in the same seven digits."""
-    last: dict[str, int] = {}
-    out = []
-    for k, (_, _, core) in enumerate(tokens):
-        digits = _NOT_DIGIT.sub("", core)
-        keys = {core.lower(), digits[-7:]} if len(digits) >= 7 else {core.lower()}
-        out += [(j, k) for j in {last[key] for key in keys if key in last}]
-        last.update(dict.fromkeys(keys, k))
-    return out
+        looks = sum((self.features[f] for f in names if f in self.features), np.zeros(OTHER + 1))
+        return self.prior + looks.clip(-4, 4)
+
+
+def _values(text: str, tokens: list[tuple[int, int, str]]) -> Iterator[tuple[str, int, int]]:
+    """What can be repeated: a value, and the first and last token that it is written in."""
+    digits = [_NOT_DIGIT.sub("", core) for _, _, core in tokens]
+    for last, (_, _, core) in enumerate(tokens):
+        if "@" in core:
+            yield core.lower(), last, last
+        for size in range(_LEAST_DIGITS, min(len(digits[last]), _MOST_DIGITS) + 1):
+            yield digits[last][-size:], last, last
+        number, first = digits[last], last
+        while first and _GROUP.fullmatch(tokens[first][2]) and _GROUP.fullmatch(tokens[first - 1][2]) \
+                and _GAP.fullmatch(text, tokens[first - 1][1], tokens[first][0]):
+            first -= 1
+            number = digits[first] + number
+            if len(number) > _MOST_DIGITS:
+                break
+            if len(number) >= _LEAST_DIGITS:
+                yield number, first, last
+
+
+def _repeats(text: str, tokens: list[tuple[int, int, str]], labels: list[int]) -> dict[int, int]:
+    """The kind of the find that each unlabelled token repeats, alone or with its neighbours."""
+    values = list(_values(text, tokens))
+    kinds: dict[str, int] = {}
+    for value, first, last in values:
+        # Digits name a card or phone; those of an email or IP address may be anyone's.
+        own = (KINDS.index("email"),) if "@" in value else (KINDS.index("card"), KINDS.index("phone"))
+        if labels[last] in own and len(set(labels[first:last + 1])) == 1:
+            kinds.setdefault(value, labels[last])
+    return {k: kinds[value] for value, first, last in values if value in kinds
+            for k in range(first, last + 1) if labels[k] == OTHER}
 
 
 def _labels(tokens: list[tuple[int, int, str]], spans: list[Span]) -> list[int]:
@@ -156,13 +184,16 @@ def train(docs: DataFrame, text_col: str = "text", max_texts: int = 5000) -> Fie
                 text = value.as_py()
                 tokens = _tokens(text)
                 labels = _labels(tokens, base_spans(text))
+                if any(label != OTHER for label in labels):
+                    # Repeats teach as what they are, not as what the patterns miss.
+                    for k, kind in _repeats(text, tokens, labels).items():
+                        labels[k] = kind
                 before = ""
                 for (_, _, core), label in zip(tokens, labels):
                     seen[f"label {label}"] += 1
                     seen.update(f"feature {label} {name}" for name in _features(core, before))
                     before = core[:1]
                 seen.update(f"chain {a} {b}" for a, b in zip(labels, labels[1:]))
-                seen.update(f"skip {labels[a]} {labels[b]}" for a, b in _links(tokens))
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(seen.values(), pa.int64())],
                                          ["what", "n"])
 
@@ -179,43 +210,40 @@ def train(docs: DataFrame, text_col: str = "text", max_texts: int = 5000) -> Fie
     features = {name: np.log((c + prior / prior.sum()) / (prior + 1)) - np.log((c.sum() + 1) / (prior.sum() + 1))
                 for name, c in features.items()}
 
-    def pairs(kind: str) -> np.ndarray:
-        table = np.array([[n.get(f"{kind} {a} {b}", 0) for b in range(OTHER + 1)] for a in range(OTHER + 1)], float)
-        table = table + table.T
-        share = prior / prior.sum()
-        expected = np.outer(share, share)
-        # One pair's worth of smoothing, with linked labels a priori alike.
-        table += np.eye(OTHER + 1) * share if kind == "skip" else expected
-        return np.log((table + 0.1 * expected) / table.sum()) - np.log(expected)
-
+    share = prior / prior.sum()
+    expected = np.outer(share, share)
+    chain = np.array([[n.get(f"chain {a} {b}", 0) for b in range(OTHER + 1)] for a in range(OTHER + 1)], float)
+    chain = chain + chain.T + expected
+    chain = np.log((chain + 0.1 * expected) / chain.sum()) - np.log(expected)
     # Features overlap, so each counts for a part of its weight only.
-    return FieldModel({k: v / 3 for k, v in features.items()}, np.log(prior / prior.sum()),
-                      pairs("chain") / 3, pairs("skip").clip(-4, 4))
+    return FieldModel({k: v / 3 for k, v in features.items()}, np.log(share), (chain / 3).clip(-1.5, 1.5),
+                      np.diag(_AGREE - np.log(share)))
 
 
-def infer(model: FieldModel, tokens: list[tuple[int, int, str]], fixed: list[int], rounds: int = 8) -> np.ndarray:
-    """Label probabilities of each token after ``rounds`` of loopy message passing.
+def infer(model: FieldModel, tokens: list[tuple[int, int, str]], fixed: list[int], repeats: dict[int, int],
+          rounds: int = 8) -> np.ndarray:
+    """Label probabilities of each token after ``rounds`` of message passing.
 
     ``fixed`` holds the labels that patterns have set; the others are free.
+    ``repeats`` holds the kind of the found value that a free token repeats;
+    as that is known, its message is the same for every repeat.
     """
     before = ["", *(core[:1] for _, _, core in tokens[:-1])]
     nodes = np.array([model.node(_features(core, b)) for (_, _, core), b in zip(tokens, before)])
     known = np.flatnonzero(np.array(fixed) != OTHER)
     nodes[known] = -50.0
     nodes[known, np.array(fixed)[known]] = 0.0
-    links = _links(tokens)
-    a = np.array([*range(len(tokens) - 1), *(x for x, _ in links)], int)
-    b = np.array([*range(1, len(tokens)), *(y for _, y in links)], int)
-    table = np.concatenate([np.broadcast_to(model.chain, (len(tokens) - 1, OTHER + 1, OTHER + 1)),
-                            np.broadcast_to(model.skip, (len(links), OTHER + 1, OTHER + 1))])
+    for k, kind in repeats.items():
+        nodes[k] += model.skip[kind]
+    a = np.arange(len(tokens) - 1)
+    b = a + 1
     source, target = np.concatenate([a, b]), np.concatenate([b, a])
-    table = np.concatenate([table, table])
     back = np.concatenate([np.arange(len(a)) + len(a), np.arange(len(a))])
     messages = np.zeros((len(source), OTHER + 1))
     for _ in range(rounds):
         belief = nodes.copy()
         np.add.at(belief, target, messages)
-        out = (belief[source] - messages[back])[:, :, None] + table
+        out = (belief[source] - messages[back])[:, :, None] + model.chain
         top = out.max(axis=1)
         new = top + np.log(np.exp(out - top[:, None]).sum(axis=1))
         messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
@@ -232,13 +260,21 @@ def all_spans(model: FieldModel, text: str, base: list[Span], sure: float = 0.9)
     if not tokens:
         return base
     fixed = _labels(tokens, base)
-    if all(label != OTHER for label in fixed):
+    repeats = _repeats(text, tokens, fixed)
+    if not repeats:
         return base
-    linked = {k for pair in _links(tokens) for k in pair}
-    chances = infer(model, tokens, fixed)
-    added = [(int(p[:OTHER].argmax()), start, end)
-             for k, ((start, end, _), label, p) in enumerate(zip(tokens, fixed, chances))
-             if label == OTHER and k in linked and p[:OTHER].max() >= sure]
+    chances = infer(model, tokens, fixed, repeats)
+    added: list[Span] = []
+    before = -2
+    for k in sorted(repeats):
+        kind, (start, end, _) = int(chances[k, :OTHER].argmax()), tokens[k]
+        if chances[k, kind] < sure:
+            continue
+        if before == k - 1 and added[-1][0] == kind and _GAP.fullmatch(text, added[-1][2], start):
+            # Groups of one number are one span.
+            start = added.pop()[1]
+        added.append((kind, start, end))
+        before = k
     return sorted(base + added) if added else base
 
 
