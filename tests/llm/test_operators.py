@@ -219,3 +219,10 @@ def test_repeat_without_prefix_is_masked(spark):
     docs = spark.createDataFrame(CALLS, DOCS)
     got = {r.doc_id: r.text for r in pii.redact(docs, pii.train(docs)).collect()}
     assert got == {k: f"call <PHONE> or <PHONE>, order {k}12345678, 20 pens" for k, *_ in CALLS}
+
+
+def test_distant_repeats_are_masked(spark):
+    middle = "then 5550107788 or order 4412345678 for 555 pens. "
+    docs = spark.createDataFrame([*CALLS, (99, "call +15550107788 now. " + middle * 30, "s", "x")], DOCS)
+    got = {r.doc_id: r.text for r in pii.redact(docs, pii.train(docs)).collect()}
+    assert got[99] == "call <PHONE> now. " + (middle.replace("5550107788", "<PHONE>") * 30).rstrip() + " "
