@@ -118,6 +118,17 @@ def test_neighbours_have_exact_scores_and_high_recall(spark):
     assert found >= 0.9 * 300 and [got[60][k][0] for k in range(1, 4)] == [50, 51, 52]
 
 
+def test_tasks_hold_bounded_parts_of_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    monkeypatch.setattr(neighbours, "PART", 200)
+    entries, queries = (spark.range(n).select(F.col("id").alias("key"), F.lit(7).alias("bucket")) for n in (1000, 3000))
+    left, right = neighbours._dealt(entries, queries)
+    for side, most in ((left, 150), (right, 300)):
+        assert max(r["count"] for r in side.groupBy("bucket", "block", "part").count().collect()) <= most
+    met = left.withColumnRenamed("key", "entry").join(right, ["bucket", "block", "part"])
+    assert met.count() == met.select("entry", "key").distinct().count() == 3_000_000
+
+
 def test_only_the_article_is_left(spark):
     page = ("<html><head><title>t</title></head><body><nav>Home</nav><div class='cookie-notice'>ok?</div><article>"
             "<h1>A &amp; B</h1><p>one\n two<br>three<p>{}</article><section id=comments><p>me too</section>"

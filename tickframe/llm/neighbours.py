@@ -21,6 +21,8 @@ from tickframe.llm.storage import stored
 
 # Vectors of one bucket that a task compares with the queries at once.
 BLOCK = 4096
+# Queries of one bucket that a task holds.
+PART = 16384
 # Queries compared with a block at once.
 _QUERIES = 512
 
@@ -78,6 +80,20 @@ def _probes_for(points: np.ndarray, placed, signs: np.ndarray, near: float, reca
     return int(min(axes, np.quantile(best, recall, method="higher") + 1))
 
 
+def _dealt(entries: DataFrame, probed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``key, bucket, block, part`` of both sides, so that each block of a bucket meets each part of its queries."""
+    blocks = entries.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    parts = probed.groupBy("bucket").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    sizes = F.broadcast(stored(blocks.join(parts, "bucket"), "blocks"))
+
+    def dealt(rows: DataFrame, own: str, count: str, other: str, others: str) -> DataFrame:
+        return (rows.join(sizes, "bucket").withColumn(own, F.pmod(F.xxhash64("key"), F.col(count)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(others) - 1)))
+                .select("key", "bucket", "block", "part"))
+
+    return dealt(entries, "block", "blocks", "part", "parts"), dealt(probed, "part", "parts", "block", "blocks")
+
+
 def nearest_neighbours(vectors: DataFrame, is_query, id_col: str = "vec_id", vector_col: str = "embedding",
                        k: int = 20, recall: float = 0.95, tables: int = 8, sample: int = 4000,
                        seed: int = 0) -> DataFrame:
@@ -94,8 +110,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, id_col: str = "vec_id", vec
 
     Equal vectors are one entry of the index with their ``k + 1`` smallest ids,
     which is all that a result can need.  A bucket is dealt into blocks of
-    about ``BLOCK`` entries; each task meets one block with the queries that
-    probe it and passes on the best ``k`` of each.
+    about ``BLOCK`` entries and the queries that probe it into parts of about
+    ``PART``; each task meets one block with one part and passes on the best
+    ``k`` of each query.
     """
     spark = vectors.sparkSession
     value = F.transform(F.col(vector_col), lambda x: x.cast("double"))
@@ -147,15 +164,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, id_col: str = "vec_id", vec
     asked = stored(rows.where("asks").select(F.col("id").alias("key"), "v"), "queries")
     entries = index.select("key", "v").mapInPandas(hashed(False), "key long, bucket int")
     probed = asked.mapInPandas(hashed(True), "key long, bucket int")
-    blocks = (entries.groupBy("bucket").count()
-              .select("bucket", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
-    blocks = stored(blocks, "blocks")
-    left = (entries.join(F.broadcast(blocks), "bucket")
-            .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-            .join(index, "key").select("bucket", "block", "v", "ids"))
-    right = (probed.join(F.broadcast(blocks), "bucket")
-             .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .join(asked, "key").select("bucket", "block", "key", "v"))
+    left, right = _dealt(entries, probed)
+    left = left.join(index, "key").select("bucket", "block", "part", "v", "ids")
+    right = right.join(asked, "key").select("bucket", "block", "part", "key", "v")
 
     def best(block: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(block) or not len(queries):
@@ -177,7 +188,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, id_col: str = "vec_id", vec
                 found += [(own, i, -s) for s, i in near]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    candidates = (left.groupBy("bucket", "block").cogroup(right.groupBy("bucket", "block"))
+    meeting = ["bucket", "block", "part"]
+    candidates = (left.groupBy(*meeting).cogroup(right.groupBy(*meeting))
                   .applyInPandas(lambda a, b: best(a, b), schema))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (candidates.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
