@@ -74,6 +74,17 @@ def test_language_of_held_out_words(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_rare_language_keeps_its_model(spark):
+    rng = random.Random(2)
+    common = [(" ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(40)), "aa") for _ in range(900)]
+    rare = [("ωμέγα θάλασσα ουρανός", "el"), ("ωμέγα ποτάμι", "el")]
+    model = language.train(spark.createDataFrame(common + rare, "text string, lang string"), max_texts=20, max_words=50)
+    assert model.languages == ["aa", "el"]
+    assert {"ωμέγα", "θάλασσα", "ουρανός", "ποτάμι"} <= set(model.words) and len(model.words) < 120
+    # Words beyond the vocabulary are still known by their n-grams.
+    assert len([gram for gram in model.grams if len(gram) == 5]) > 500
+
+
 def test_rules_separate_shouting_from_prose(spark):
     rng = random.Random(1)
     words = ["stone", "river", "under", "light", "morning", "paper", "window"]

@@ -14,9 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickframe.llm.storage import stored
+
 WORDS = re.compile(r"[^\W\d_]+")
 LONGEST_GRAM = 5
 UNKNOWN = "und"
@@ -24,27 +26,22 @@ UNKNOWN = "und"
 _REMEMBERED = 400_000
 
 
+def _grams(word: str) -> Iterator[str]:
+    marked = f"<{word}>"
+    for size in range(1, LONGEST_GRAM + 1):
+        for k in range(len(marked) - size + 1):
+            yield marked[k:k + size]
+
+
 class LanguageModel:
     """Log frequencies of words and n-grams in each language."""
 
-    def __init__(self, words: dict[str, dict[str, int]]) -> None:
-        """``words``: counts by language and word."""
+    def __init__(self, words: dict[str, dict[str, int]], grams: dict[str, dict[str, int]]) -> None:
+        """``words`` and ``grams``: counts by language and word or n-gram, for the same languages."""
         self.languages = sorted(words)
         self.words, self.word_scores = self._table(words)
-        grams = {lang: Counter() for lang in words}
-        for lang, counts in words.items():
-            for word, n in counts.items():
-                for gram in self._grams(word):
-                    grams[lang][gram] += n
         self.grams, self.gram_scores = self._table(grams)
 
-    @staticmethod
-    def _grams(word: str) -> Iterator[str]:
-        marked = f"<{word}>"
-        for size in range(1, LONGEST_GRAM + 1):
-            for k in range(len(marked) - size + 1):
-                yield marked[k:k + size]
-
     def _table(self, counts: dict[str, dict[str, int]]) -> tuple[dict[str, int], np.ndarray]:
         index = {key: k for k, key in enumerate(sorted(set().union(*counts.values())))}
         table = np.full((len(index), len(self.languages)), 0.5)
@@ -84,33 +81,57 @@ class _Scores(dict):
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
           max_texts: int = 5000, max_words: int = 150_000) -> LanguageModel:
-    """Learn from about ``max_texts`` labelled texts and their ``max_words`` most common words.
+    """Learn from about ``max_texts`` labelled texts of each language.
 
-    Texts are picked by their hash.  Rows with a null text or label teach
-    nothing; without any the model knows no language.
+    Texts are picked by their hash.  N-grams are counted over all their words;
+    about the ``max_words`` most common words of each language are also known
+    as a whole.  Rows with a null text or label teach nothing; without any the
+    model knows no language.
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    share = min(1 << 20, (max_texts << 20) // max(rows.count(), 1) + 1)
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share)
+    share = F.least(F.lit(1 << 20), F.floor(F.lit(max_texts << 20) / F.count("*")) + 1)
+    shares = rows.groupBy("lang").agg(share.alias("share"))
+    picked = (rows.join(F.broadcast(shares), "lang")
+              .where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share")).select("lang", "text"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
+    def counted(batches: Iterator[pa.RecordBatch], parts) -> Iterator[pa.RecordBatch]:
+        """Counts of what ``parts`` yields for each row of a batch, by language."""
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counts.update((lang, w) for w in WORDS.findall(text.as_py().lower()))
-        keys = list(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.string()),
-             pa.array([counts[k] for k in keys], pa.int64())], ["lang", "word", "n"])
-
-    common = (picked.mapInArrow(count, "lang string, word string, n long")
-              .groupBy("lang", "word").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "word", "lang").limit(max_words))
-    words: dict[str, dict[str, int]] = {}
-    for row in common.collect():
-        words.setdefault(row["lang"], {})[row["word"]] = row["n"]
-    return LanguageModel(words)
+            counts: Counter = Counter()
+            for lang, *row in zip(*(column.to_pylist() for column in batch.columns)):
+                for key, n in parts(*row):
+                    counts[lang, key] += n
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.string()),
+                 pa.array(counts.values(), pa.int64())], ["lang", "key", "n"])
+
+    def count(rows: DataFrame, parts) -> DataFrame:
+        return (rows.mapInArrow(lambda batches: counted(batches, parts), "lang string, key string, n long")
+                .groupBy("lang", "key").agg(F.sum("n").alias("n")))
+
+    def by_language(counts: DataFrame) -> dict[str, dict[str, int]]:
+        out: dict[str, dict[str, int]] = {}
+        for batch in counts.toArrow().to_batches():
+            for lang, key, n in zip(*(column.to_pylist() for column in batch.columns)):
+                out.setdefault(lang, {})[key] = n
+        return out
+
+    words = stored(count(picked, lambda text: Counter(WORDS.findall(text.lower())).items()), "words")
+    grams = by_language(count(words, lambda word, n: ((gram, n) for gram in _grams(word))))
+    known = by_language(_most_common(words, max_words))
+    return LanguageModel({lang: known.get(lang, {}) for lang in grams}, grams)
+
+
+def _most_common(words: DataFrame, most: int) -> DataFrame:
+    """About the ``most`` most common words of each language, equally common ones picked by their hash."""
+    # How many words of a language share a count is few rows, however many words there are.
+    sizes = words.groupBy("lang", "n").agg(F.count("*").alias("words"))
+    more = F.coalesce(F.sum("words").over(
+        Window.partitionBy("lang").orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    shares = sizes.select("lang", "n", ((F.lit(most) - more) / F.col("words")).alias("share")).where("share > 0")
+    return (words.join(F.broadcast(shares), ["lang", "n"])
+            .where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("lang", "key", "n"))
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep: list[Column | str], text_col: str = "text") -> DataFrame:
