@@ -74,6 +74,12 @@ def test_language_of_held_out_words(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_long_words_are_judged_whole():
+    counts = {"aa": {"a": 9}, "bb": {"b": 9}}
+    scores = language.LanguageModel(counts, counts).unseen("a" * 100 + "b" * 300)
+    assert scores[1] > scores[0]
+
+
 def test_rare_language_keeps_its_model(spark):
     rng = random.Random(2)
     common = [(" ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(40)), "aa") for _ in range(900)]
