@@ -66,13 +66,14 @@ def test_registration_rules(spark):
     existing = spark.createDataFrame([(5, "bob"), (9, "Émile")], "id long, username string")
     req = requests(spark, [(1, "Bob", 3), (2, "bob", 1), (3, None, 0), (4, "x" * 81, 0), (5, "zed", 2),
                            (6, "zed", 1), (7, "alice", 2), (8, " alice", 2), (9, "Émile", 0), (10, "x" * 80, 0),
-                           (11, "carol", 5), (12, "carol", 5)])
+                           (11, "carol", 5), (12, "carol", 5), (13, "", 0), (14, " ", 0)])
     reg = U.insert_new_users(existing, req)
     table = sorted((r.id, r.username) for r in reg.users.collect())
-    assert table == [(5, "bob"), (9, "Émile"), (10, " alice"), (11, "Bob"), (12, "alice"), (13, "carol"),
-                     (14, "x" * 80), (15, "zed")]
+    assert table == [(5, "bob"), (9, "Émile"), (10, " "), (11, " alice"), (12, "Bob"), (13, "alice"),
+                     (14, "carol"), (15, "x" * 80), (16, "zed")]
     reasons = {r.request_id: r.reason for r in reg.rejected.collect()}
-    assert reasons == {2: "taken", 3: "missing_name", 4: "too_long", 5: "repeated", 9: "taken", 12: "repeated"}
+    assert reasons == {2: "taken", 3: "missing_name", 4: "too_long", 5: "repeated", 9: "taken", 12: "repeated",
+                       13: "missing_name"}
     again = U.insert_new_users(reg.users, req).users
     assert again.count() == reg.users.count()
 

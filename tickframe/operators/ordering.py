@@ -8,6 +8,8 @@ branch of a query and every retried task puts a row into the same range.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,15 +56,15 @@ def range_buckets(df: DataFrame, key: str, name: str = "bucket", ranges: int | N
 
 
 def number_rows(df: DataFrame, key: str, name: str = "position",
-                num_partitions: int | None = None, within: str | None = None) -> DataFrame:
+                num_partitions: int | None = None, within: str | Sequence[str] = ()) -> DataFrame:
     """Add ``name`` = 1, 2, ... by ascending ``key`` over the whole DataFrame.
 
     Each range is numbered by itself and continues after the rows of all
     earlier ranges.  Rows with equal keys get an arbitrary order; distinct
     keys always get the same numbers.  With ``within`` every value of that
-    column, which mustn't be null, has numbers of its own.
+    column or columns, which mustn't be null, has numbers of its own.
     """
-    group = [within] if within else []
+    group = _names(within)
     dealt = range_buckets(df, key, "_range", num_partitions)
     counts = dealt.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -75,6 +77,27 @@ def number_rows(df: DataFrame, key: str, name: str = "position",
             .drop("_range", "_local", "_before"))
 
 
+def key_before(df: DataFrame, key: str, name: str, within: str | Sequence[str] = ()) -> DataFrame:
+    """Add ``name``, the next smaller ``key`` over the whole DataFrame; null for the smallest.
+
+    Keys must be distinct, for each value of the ``within`` columns, which have
+    an order of their own and mustn't be null.  The first row of a range takes the
+    greatest key of all earlier ranges, so a break at a border isn't missed.
+    """
+    group = _names(within)
+    dealt = range_buckets(df, key, "_range")
+    ends = dealt.groupBy(*group, "_range").agg(F.max(key).alias("_end"))
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*group, "_range", F.max("_end").over(earlier).alias("_carried"))
+    near = F.lag(key).over(Window.partitionBy(*group, "_range").orderBy(key))
+    return (dealt.withColumn("_near", near).join(carried, [*group, "_range"])
+            .withColumn(name, F.coalesce("_near", "_carried")).drop("_range", "_near", "_carried"))
+
+
+def _names(columns: str | Sequence[str]) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)
+
+
 def since_newest(df: DataFrame, column: str, n: int) -> DataFrame:
     """The rows of ``df`` whose ``column`` is at least its ``n``-th greatest value.
 

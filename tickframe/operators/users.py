@@ -30,24 +30,23 @@ def insert_new_users(users: DataFrame, requests: DataFrame,
                      max_length: int = MAX_USERNAME_LENGTH) -> Registration:
     """Register a batch of signup requests.
 
-    A request is rejected as 'missing_name' (null username), 'too_long' (more
-    than ``max_length`` characters), 'taken' (already a user) or 'repeated'
-    (an earlier request, by (requested_at, request_id), asked for the same
-    name).  Each remaining name gets id max(users.id) + 1, + 2, ... in binary
-    order of the name.  Returns the whole new user table and the rejects.
+    A request is rejected as 'missing_name' (a null or empty username; white
+    space alone is a name), 'too_long' (more than ``max_length`` characters),
+    'taken' (already a user) or 'repeated' (an earlier request, by
+    (requested_at, request_id), asked for the same name).  Each remaining name
+    gets id max(users.id) + 1, + 2, ... in binary order of the name.  Returns the whole new user table and the rejects.
 
     The first request per name comes from a grouped minimum (partial
     aggregation, so a name asked for by many requests stays cheap); numbering
     is a distributed global numbering, not a single-task window.
     """
     req = requests.select("request_id", "username", "requested_at")
-    first = (req.where(F.col("username").isNotNull())
-             .groupBy("username")
-             .agg(F.min(F.struct("requested_at", "request_id")).alias("_first")))
+    named = req.where(F.col("username") != "")
+    first = named.groupBy("username").agg(F.min(F.struct("requested_at", "request_id")).alias("_first"))
     existing = users.select(F.col("username").alias("_taken"), F.lit(True).alias("_is_taken")).distinct()
-    # Null names are rejected before the joins, where they would all meet in one task.
-    missing = req.where(F.col("username").isNull()).withColumn("reason", F.lit("missing_name"))
-    checked = (req.where(F.col("username").isNotNull()).join(first, "username", "left")
+    # Missing names are rejected before the joins, where they would all meet in one task.
+    missing = req.where(F.col("username").isNull() | (F.col("username") == "")).withColumn("reason", F.lit("missing_name"))
+    checked = (named.join(first, "username", "left")
                .join(existing, F.col("username") == F.col("_taken"), "left"))
     order_key = F.struct("requested_at", "request_id")
     reason = (F.when(F.length("username") > max_length, F.lit("too_long"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.operators import feedlog, feeds, health, marks, trades
+from tickframe.operators import depth, feedlog, feeds, health, marks, reconcile, trades
 from tickframe.plans import params as P
 from tickframe.session import fresh_path, join_path
 from tickframe.sources.tables import read_table, read_tables
@@ -139,3 +139,18 @@ def recover_pending(spark: SparkSession, base_dir: str) -> DataFrame:
     stored_books.unionByName(books).write.partitionBy("Date").parquet(join_path(root, "book_snapshots"))
     write_trades(stored_trades.unionByName(feeds.normalize_trades(missing)), join_path(root, "agg_trades"))
     return read_trades(spark, join_path(root, "agg_trades"))
+
+
+def rebuild_futures_books(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order book of every futures symbol as its depth updates leave it."""
+    return depth.rebuild_futures_books(_feed(spark, base_dir))
+
+
+def depth_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Breaks in the chain of depth updates, after which a rebuilt book may be wrong."""
+    return depth.depth_gaps(_feed(spark, base_dir))
+
+
+def reconcile_klines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The exchange's closed candles checked against the stored trades."""
+    return reconcile.reconcile_klines(_feed(spark, base_dir), read_table(spark, base_dir, "agg_trades"))

@@ -1,7 +1,7 @@
 -- The user table after registering the signup requests.
 WITH first AS (
   SELECT username FROM signup_requests
-  WHERE username IS NOT NULL
+  WHERE username <> ''
   QUALIFY row_number() OVER (PARTITION BY username ORDER BY requested_at, request_id) = 1),
 fresh AS (
   SELECT username FROM first f

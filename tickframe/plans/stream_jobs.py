@@ -15,7 +15,7 @@ from tickframe.plans import params as P
 from tickframe.session import fresh_path, join_path
 from tickframe.sources.tables import table_path
 from tickframe.sources.writers import read_books, read_trades
-from tickframe.streaming import candles, increments, ingest, views
+from tickframe.streaming import candles, increments, ingest, liquidations, views
 
 VIEW_TRADE_COLUMNS = ["rank"] + schemas.TRADE_COLUMNS
 VIEW_BOOK_COLUMNS = ["rank"] + schemas.BOOK_COLUMNS
@@ -89,3 +89,11 @@ def deliver_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     out = join_path(root, "records")
     _run(increments.deliver_feed(spark, table_path(base_dir, "feed_log"), out, join_path(root, "_checkpoint")))
     return increments.read_delivered(spark, out).select(*FEED_COLUMNS, "batch")
+
+
+def liquidation_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every symbol's bursts of forced liquidations, however late their orders landed."""
+    root = fresh_path(spark, "bursts")
+    _run(liquidations.stream_liquidation_bursts(spark, table_path(base_dir, "feed_log"), root,
+                                                join_path(root, "_checkpoint")))
+    return liquidations.read_bursts(spark, root)

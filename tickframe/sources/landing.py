@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.schemas import FEED_LOG
+from tickframe.sources.files import is_file
 
 INCOMING_SCHEMA = "seq BIGINT, data STRING"
 
@@ -45,17 +46,15 @@ def land_raw_feed(spark: SparkSession, incoming_dir: str, stream: str, log_path:
     return writer.start(log_path)
 
 
-def stream_glob(path: str) -> str:
-    """A glob matching exactly ``path``, whether it is a directory or a single file.
+def stream_source(spark: SparkSession, path: str) -> str:
+    """What to read as a stream for the table at ``path``.
 
-    File stream sources need a directory or a glob; this lets a stored table
-    that is one Parquet file be read as a stream too.  Paths that already
-    hold a glob are returned unchanged.
+    A stream reads folders and globs, not single files, so a table that is one
+    file becomes a glob that matches it alone.  A folder stays as it is: Spark
+    then takes only files that the stream which wrote them has committed, and
+    through a glob it would take all.
     """
-    path = path.rstrip("/")
-    if any(ch in path for ch in "*?[{"):
-        return path
-    return f"{path[:-1]}[{path[-1]}]"
+    return f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
@@ -68,15 +67,16 @@ BYTES_PER_TRIGGER = 16 << 30
 
 
 def feed_stream(spark: SparkSession, log_path: str, max_files_per_trigger: int | None = None,
-                max_bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
+                max_bytes_per_trigger: int | None = BYTES_PER_TRIGGER) -> DataFrame:
     """The landing log read as a stream with its declared schema.
 
     A backlog is taken in several micro-batches, each bounded by a number of
-    files or else by their size.
+    files or else by their size.  Without either bound a micro-batch takes all
+    that has been committed.
     """
     reader = spark.readStream.schema(FEED_LOG)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    else:
+    elif max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-    return reader.parquet(stream_glob(log_path))
+    return reader.parquet(stream_source(spark, log_path))

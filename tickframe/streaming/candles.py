@@ -13,14 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe import schemas
 from tickframe.operators import candles as C
-from tickframe.functions.times import utc_date
 from tickframe.session import join_path
-from tickframe.sources.landing import stream_glob
+from tickframe.sources.landing import stream_source
 from tickframe.streaming.batches import stream_id, write_batch
+from tickframe.streaming.hourly import hour_of, newest_time, read_parts, read_summaries, revise_hours, with_longs
 
 # Weekly windows start on Monday, four days after the Thursday epoch.
 WEEK_START = "4 days"
@@ -62,7 +63,7 @@ def stream_klines(spark: SparkSession, trades_path: str, out_path: str, checkpoi
     reader = spark.readStream.schema(schemas.AGG_TRADES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    candles = closed_candles(reader.parquet(stream_glob(trades_path)), interval, lateness)
+    candles = closed_candles(reader.parquet(stream_source(spark, trades_path)), interval, lateness)
     writer = (candles.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     if available_now:
@@ -74,6 +75,9 @@ def stream_klines(spark: SparkSession, trades_path: str, out_path: str, checkpoi
 
 # What candles need of a trade besides its key.
 _FIGURES = ["trade_time", "price", "quantity", "first_trade_id", "last_trade_id", "is_buyer_maker", "seq"]
+_TRADE = T.StructType([schemas.AGG_TRADES[c] for c in ["symbol", "agg_trade_id", *_FIGURES]])
+# Trade ids are looked up in blocks of this many.  They rise with time, so a micro-batch touches few blocks.
+ID_BLOCK = 1 << 22
 
 
 def stream_klines_all_intervals(spark: SparkSession, trades_path: str, root: str, checkpoint: str,
@@ -81,39 +85,25 @@ def stream_klines_all_intervals(spark: SparkSession, trades_path: str, root: str
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep candles of every interval current under ``root``; :func:`read_candles` reads them.
 
-    Each (symbol, agg_trade_id) counts once, by its row of smallest seq.  That
-    row is the stream's state, kept for good since a copy may always follow; for
-    a long history set the session's state store to RocksDB.  A micro-batch
-    stores the trades that are new or changed, then builds the minute candles of
-    the days they touch anew, from those days' trades alone.
+    Each (symbol, agg_trade_id) counts once, by its row of smallest seq.  Whether
+    a trade was seen before is looked up in a table of trades by blocks of ids, of
+    which a micro-batch reads only those it touches; the stream itself keeps no
+    state.  New and changed trades then revise the minute candles of their hours.
     """
     reader = spark.readStream.schema(schemas.AGG_TRADES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    trades = reader.parquet(stream_glob(trades_path)).withColumn("_day", utc_date("trade_time"))
-    counted = trades.groupBy("symbol", "agg_trade_id").agg(
-        F.min_by(F.struct(*_FIGURES), "seq").alias("trade"), F.collect_set("_day").alias("days"),
-        F.max("trade_time").alias("newest"))
-    revisions, minutes, days = (join_path(root, name) for name in ("trades", "minutes", "days"))
+    seen = join_path(root, "seen")
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
+    def handle(trades: DataFrame, batch_id: int) -> None:
         own = stream_id(spark, checkpoint)
-        # A day that a trade left is touched as well as the one it moved to.
-        write_batch(changed.select("symbol", "agg_trade_id", "trade", "newest", F.lit(batch_id).cast("long").alias("version"),
-                                   F.explode("days").alias("day")), revisions, ["day"], batch_id, own)
-        stored = spark.read.parquet(revisions).where(F.col("version") <= batch_id)
-        touched = (stored.where(F.col("version") == batch_id).groupBy("day", "version")
-                   .agg(F.max("newest").alias("newest")))
-        write_batch(touched, days, [], batch_id, own)
-        # At most one value for each day of the calendar; it prunes the folders to read.
-        dates = [row["day"] for row in touched.select("day").collect()]
-        latest = (stored.where(F.col("day").isin(dates)).groupBy("day", "symbol", "agg_trade_id")
-                  .agg(F.max_by("trade", "version").alias("trade"))
-                  .select("day", "symbol", "agg_trade_id", "trade.*").where(utc_date("trade_time") == F.col("day")))
-        rebuilt = C.partial_candles(latest, "1m", ("day", "symbol")).withColumn("version", F.lit(batch_id).cast("long"))
-        write_batch(rebuilt, minutes, ["day"], batch_id, own)
-
-    writer = (counted.writeStream.outputMode("update").foreachBatch(handle)
+        changed = _new_or_changed(spark, seen, trades, batch_id, own).persist()
+        try:
+            revise_hours(spark, root, changed, batch_id, own, _minute_candles)
+        finally:
+            changed.unpersist()
+
+    writer = (reader.parquet(stream_source(spark, trades_path)).writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -122,14 +112,43 @@ def stream_klines_all_intervals(spark: SparkSession, trades_path: str, root: str
     return writer.start()
 
 
+def _new_or_changed(spark: SparkSession, seen: str, trades: DataFrame, batch_id: int, own: str) -> DataFrame:
+    """Trades of a micro-batch that are new, or have a smaller seq than any copy before.
+
+    A trade that moves to another hour is listed for the hour it leaves, too.
+    """
+    key = ["symbol", "agg_trade_id"]
+    block = F.floor(F.col("agg_trade_id") / F.lit(ID_BLOCK)).cast("long").alias("block")
+    blocks = [row["block"] for row in trades.select(block).distinct().collect()]
+    if not blocks:
+        return spark.createDataFrame([], _TRADE).select(
+            "*", hour_of("trade_time").alias("hour"), F.unix_micros("trade_time").alias("at"))
+    first = trades.groupBy(*key).agg(F.min_by(F.struct(*_FIGURES), "seq").alias("trade")).select(*key, "trade.*")
+    write_batch(first.select("*", F.lit(batch_id).cast("long").alias("version"), block)
+                .repartitionByRange("block", "agg_trade_id"), seen, ["block"], batch_id, own)
+    known = read_parts(spark, seen, "block", blocks, with_longs(_TRADE, "version", "block"))
+    before = (known.where(F.col("version") < batch_id).groupBy(*key)
+              .agg(F.min("seq").alias("_seq"), F.min_by(hour_of("trade_time"), "seq").alias("_hour")))
+    mine = known.where(F.col("version") == batch_id).drop("version", "block")
+    hours = F.array_compact(F.array_distinct(F.array(hour_of("trade_time"), "_hour")))
+    return (mine.join(before, key, "left").where("_seq is null or seq < _seq")
+            .select(*mine.columns, F.explode(hours).alias("hour"), F.unix_micros("trade_time").alias("at")))
+
+
+def _minute_candles(trades: DataFrame) -> DataFrame:
+    """Partial minute candles of whole hours, from the last word on each trade."""
+    latest = (trades.groupBy("hour", "symbol", "agg_trade_id").agg(F.max_by(F.struct(*_FIGURES), "version").alias("trade"))
+              .select("hour", "symbol", "agg_trade_id", "trade.*").where(hour_of("trade_time") == F.col("hour")))
+    return C.partial_candles(latest, "1m", ("hour", "symbol"))
+
+
 def read_candles(spark: SparkSession, root: str) -> DataFrame:
     """Candles of all intervals as of the last micro-batch.
 
     ``is_closed`` says whether any trade has come from after a candle's window.
     """
-    days = spark.read.parquet(join_path(root, "days"))
-    newest = days.agg(F.unix_micros(F.max("newest")).alias("at")).first()["at"]
-    current = days.groupBy("day").agg(F.max("version").alias("version"))
-    minutes = spark.read.parquet(join_path(root, "minutes")).join(current, ["day", "version"])
+    nothing = spark.createDataFrame([], schemas.AGG_TRADES).withColumn("hour", F.lit(0).cast("long"))
+    minutes = read_summaries(spark, root, C.partial_candles(nothing, "1m", ("hour", "symbol")).schema)
     end = F.unix_micros("close_time") + 1000
-    return C.candles_of_minutes(minutes).withColumn("is_closed", end <= F.lit(newest))
+    newest = F.lit(newest_time(spark, root)).cast("long")
+    return C.candles_of_minutes(minutes).withColumn("is_closed", end <= newest)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickframe import schemas
 from tickframe.operators.books import newest_books
 from tickframe.operators.trades import newest_first, rank_rows
-from tickframe.sources.landing import stream_glob
+from tickframe.sources.landing import stream_source
 from tickframe.streaming.batches import publish_snapshot, read_snapshot
 
 TRADE_STATE = schemas.TRADE_COLUMNS + ["seq"]
@@ -25,7 +25,7 @@ def _stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int |
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_glob(path))
+    return reader.parquet(stream_source(spark, path))
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
