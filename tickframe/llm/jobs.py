@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import archives, fingerprints, language, mixing, neighbours, pieces, pii, quality, similar_text, site_text
+from tickframe.llm import archives, fingerprints, language, likelihood, mixing, neighbours, pieces, pii, quality, similar_text, site_text
 from tickframe.session import fresh_path
 from tickframe.sources.tables import read_table
 
@@ -95,3 +95,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document."""
     docs = read_table(spark, folder, "documents")
     return pii.find_personal_data(docs, pii.train(docs))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document under a model of nine tenths of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = _fold(F.col("doc_id"), 10) == 0
+    scored = likelihood.score_documents(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

@@ -68,23 +68,24 @@ def _text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.frombuffer(data, dtype=np.uint8) if data is not None else np.empty(0, np.uint8)
 
 
-def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
-    """For each text its distinct shingles of ``words`` words, as ascending 64-bit hashes.
-
-    A text with fewer words has one shingle, its whole sequence; one without
-    words has none.
-    """
+def _slices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Offsets and bytes of consecutive texts, some :data:`SLICE_BYTES` at a time."""
     offsets, data = _text_buffers(column)
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
         last = min(last, len(column))
-        yield from _slice_sets(offsets[first:last + 1] - offsets[first],
-                               data[offsets[first]:offsets[last]], words)
+        yield offsets[first:last + 1] - offsets[first], data[offsets[first]:offsets[last]]
         first = last
 
 
-def _slice_sets(offsets: np.ndarray, data: np.ndarray, words: int) -> Iterator[np.ndarray]:
+def word_hashes(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For slices of consecutive texts, the 64-bit hashes of their words and where each text's begin and end."""
+    for offsets, data in _slices(column):
+        yield _slice_words(offsets, data)
+
+
+def _slice_words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = _IS_WORD[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -92,23 +93,35 @@ def _slice_sets(offsets: np.ndarray, data: np.ndarray, words: int) -> Iterator[n
     begins[doc_starts] = inside[doc_starts]
     at = np.flatnonzero(begins)
     if not len(at):
-        for _ in range(len(offsets) - 1):
-            yield np.empty(0, np.uint64)
-        return
+        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
     up, down = _POWERS.upto(len(data))
     with np.errstate(over="ignore"):
-        word = _mixed(np.add.reduceat(_VALUES[data] * up[:len(data)], at) * down[at])
+        return _mixed(np.add.reduceat(_VALUES[data] * up[:len(data)], at) * down[at]), np.searchsorted(at, offsets)
+
+
+def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes of sequences, each made longer by one word."""
+    with np.errstate(over="ignore"):
+        return _mixed(left * np.uint64(_RADIX) + right)
+
+
+def shingle_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
+    """For each text its distinct shingles of ``words`` words, as ascending 64-bit hashes.
+
+    A text with fewer words has one shingle, its whole sequence; one without
+    words has none.
+    """
+    for word, bounds in word_hashes(column):
         rows = word
         for k in range(1, words):
-            rows = _mixed(rows[:-1] * np.uint64(_RADIX) + word[k:]) if len(rows) > 1 else rows[:0]
-        bounds = np.searchsorted(at, offsets)
+            rows = join_hashes(rows[:-1], word[k:]) if len(rows) > 1 else rows[:0]
         for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if hi - lo >= words:
                 yield np.unique(rows[lo:hi - words + 1])
             elif hi > lo:
-                whole = np.uint64(hi - lo)
-                for h in word[lo:hi]:
-                    whole = _mixed(np.array([whole * np.uint64(_RADIX) + h]))[0]
-                yield np.array([whole])
+                whole = np.array([hi - lo], np.uint64)
+                for k in range(lo, hi):
+                    whole = join_hashes(whole, word[k:k + 1])
+                yield whole
             else:
                 yield np.empty(0, np.uint64)
