@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import archives, fingerprints, language, likelihood, mixing, neighbours, pieces, pii, quality, similar_text, site_text
+from tickframe.llm import archives, divergence, fingerprints, language, likelihood, mixing, neighbours, pieces, pii, quality, similar_text, site_text
 from tickframe.session import fresh_path
 from tickframe.sources.tables import read_table
 
@@ -103,3 +103,8 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _fold(F.col("doc_id"), 10) == 0
     scored = likelihood.score_documents(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the word use of every source differs from the other sources of its language."""
+    return divergence.audit_sources(read_table(spark, folder, "documents"))
