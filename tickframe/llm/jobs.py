@@ -7,6 +7,8 @@ id; the rest is marked ``held_out``, so that accuracy can be measured on it.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from tickframe.llm import archives, divergence, fingerprints, language, likeliho
 from tickframe.session import fresh_path
 from tickframe.sources.tables import read_table
 
+# The result of source_divergence in DuckDB SQL.
+SOURCE_DIVERGENCE_SQL = (Path(__file__).parent / "source_divergence.sql").read_text()
+
 
 def _fold(key: Column, folds: int) -> Column:
     """A stable number from 0 to folds - 1 for each id."""
