@@ -56,13 +56,14 @@ def range_buckets(df: DataFrame, key: str, name: str = "bucket", ranges: int | N
 
 
 def number_rows(df: DataFrame, key: str, name: str = "position",
-                num_partitions: int | None = None, within: str | Sequence[str] = ()) -> DataFrame:
+                num_partitions: int | None = None, within: str | Sequence[str] = (),
+                ties: Sequence[str] = ()) -> DataFrame:
     """Add ``name`` = 1, 2, ... by ascending ``key`` over the whole DataFrame.
 
     Each range is numbered by itself and continues after the rows of all
-    earlier ranges.  Rows with equal keys get an arbitrary order; distinct
-    keys always get the same numbers.  With ``within`` every value of that
-    column or columns, which mustn't be null, has numbers of its own.
+    earlier ranges.  Rows with equal keys are ordered by the ``ties`` columns, else
+    at random; distinct keys always get the same numbers.  With ``within`` every
+    value of that column or columns, which mustn't be null, has numbers of its own.
     """
     group = _names(within)
     dealt = range_buckets(df, key, "_range", num_partitions)
@@ -71,7 +72,7 @@ def number_rows(df: DataFrame, key: str, name: str = "position",
     offsets = counts.select(*group, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     # Without groups there is one offset for each range.
     offsets = offsets if group else F.broadcast(offsets)
-    local = F.row_number().over(Window.partitionBy(*group, "_range").orderBy(key))
+    local = F.row_number().over(Window.partitionBy(*group, "_range").orderBy(key, *ties))
     return (dealt.withColumn("_local", local).join(offsets, [*group, "_range"])
             .withColumn(name, F.col("_before") + F.col("_local"))
             .drop("_range", "_local", "_before"))
