@@ -29,7 +29,7 @@ from tickframe.operators.trades import rank_rows
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 # Distinct terms that a task counts before it hands them on.
-_TERMS_HELD = 1_000_000
+_TERMS_HELD = 200_000
 # Term ids in one bitmap, and bitmaps of consecutive ids that one group compares.
 _BITS = 64
 _WORDS = 16
@@ -84,14 +84,19 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)],
                                           ["lang", "source", "term", "n", "documents"])
 
+    held = 0
     for batch in batches:
-        for lang, source, text in zip(*[column.to_pylist() for column in batch.columns]):
+        for lang, source, text in zip(*batch.columns):
+            lang, source, text = lang.as_py(), source.as_py(), text.as_py()
             terms, documents = found.setdefault((lang, source), (Counter(), Counter()))
             words = text.translate(_LETTERS).split()
+            held -= len(terms)
             terms.update(words)
             documents.update(set(words))
-        if sum(len(terms) for terms, _ in found.values()) > _TERMS_HELD:
-            yield hand_on()
+            held += len(terms)
+            if held > _TERMS_HELD:
+                yield hand_on()
+                held = 0
     yield hand_on()
 
 
