@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tickframe.llm import (archives, fingerprints, html_blocks, language, mixing, neighbours, pieces, pii, quality,
+from tickframe.llm import (archives, edits, fingerprints, html_blocks, language, mixing, neighbours, pieces, pii, quality,
                            similar_text, site_text, warc)
 
 DOCS = "doc_id long, text string, source string, id string"
@@ -48,6 +48,68 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert similar_text.similar_groups(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_copies_among_heavier_edits_group_as_all_pairs_do(spark):
+    """One text with many light edits, and as many that are each a little too far from most others."""
+    rng = random.Random(11)
+    original = [f"w{k}" for k in range(120)]
+    texts = []
+    for k in range(160):
+        text = original[:]
+        for _ in range(rng.choice([0, 1, 1, 2]) if k % 2 else rng.choice([2, 3, 4, 5])):
+            at = rng.randrange(len(text))
+            # Edits recur, so that heavy edits may link to each other and not to the original.
+            text[at:at + 1] = rng.choice([[f"e{at % 7}"], [], [f"n{k}", "x"]])
+        texts.append(" ".join(text[:120 - rng.choice([0, 0, 6])]))
+    got = {r[0]: r[2] for r in similar_text.similar_groups(
+        spark.createDataFrame([(k, t, "s", "x") for k, t in enumerate(texts)], DOCS), words=3, percent=90).collect()}
+    sets = [shingles(t, 3) for t in texts]
+    group = list(range(len(texts)))
+    changed = True
+    while changed:
+        changed = False
+        for a, x in enumerate(sets):
+            for b, y in enumerate(sets[:a]):
+                if group[a] != group[b] and 100 * len(x & y) >= 90 * len(x | y):
+                    group[a] = group[b] = min(group[a], group[b])
+                    changed = True
+    assert got == dict(enumerate(group)) and 5 < len(set(group)) < 120
+
+
+@pytest.mark.parametrize("percent", [70, 90])
+def test_links_by_edits_join_what_any_two_sets_join(spark, percent):
+    rng = random.Random(percent)
+    sets = {0: set(range(100))}
+    for k in range(1, 90):
+        drawn = rng.sample(range(100), rng.randrange(25))
+        added = {1000 + e % 9 for e in drawn[1::2]} | {2000 + k * 10 + j for j in range(rng.randrange(5))}
+        sets[k] = (sets[0] - set(drawn[::2])) | added
+    members = spark.createDataFrame([(k, 0, k) for k in sets], "node long, home long, group long")
+    full = spark.createDataFrame([(k, sorted(s)) for k, s in sets.items()], "node long, shingles array<long>")
+
+    def groups(links):
+        of = {k: k for k in sets}
+        for _ in sets:
+            for a, b in links:
+                of[a] = of[b] = min(of[a], of[b])
+        return of
+
+    linked = {(a, b) for a in sets for b in sets if a < b
+              and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
+    found = {(min(r), max(r)) for r in edits.edit_links(members, full, percent).collect()}
+    assert found <= linked and groups(found) == groups(linked)
+
+
+def test_pieces_are_never_slivers_and_sections_end_in_a_row(spark):
+    line = "word " * 12 + "ending"                               # a piece ends at the line's last word
+    rows = [(1, "x" * 500), (2, line), (3, line + " a")]
+    df = spark.createDataFrame(rows, "k long, text string").select("k", fingerprints.leaves(fingerprints.fingerprint(F.col("text"))).alias("l"))
+    assert {r.k: len(r.l) for r in df.collect()} == {1: 6, 2: 1, 3: 1}
+
+
+def test_numbers_are_no_letters_and_vowel_signs_belong_to_words():
+    assert language.WORDS.findall("² ½ _ 3 ٣ ॐ हिन्दी é ǅ naïve x² 中文") == ["ॐ", "हिन्दी", "é", "ǅ", "naïve", "x", "中文"]
+
+
 def test_edits_wrap_around_and_equal_texts_have_equal_roots(spark):
     rows = [(1, "alpha beta\ngamma", "s", "x"), (2, None, "s", "x"), (3, "alpha beta\ngamma", "s", "x"), (9, "é", "s", "x")]
     got = {r.doc_id: r for r in fingerprints.compare_with_edits(spark.createDataFrame(rows, DOCS)).collect()}

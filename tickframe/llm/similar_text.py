@@ -12,9 +12,11 @@ more shared shingles before its shingles are compared in full.
 
 Equal sets count as one from the start.  Links are sought first between each
 document and one leader per prefix shingle, which joins large groups of near
-copies with one comparison per document; only pairs that still lie in
-different groups are then compared one by one.  No pair that could link two
-groups is left out.
+copies with one comparison per document.  What then still lies in different
+groups is mostly edits of one text, each a little too far from the others.
+Such sets are compared by their edits alone (see :mod:`tickframe.llm.edits`);
+only pairs without a text in common are compared by their prefixes.  No pair that
+could link two groups is left out.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.edits import edit_links, homes
 from tickframe.llm.graph import connected_components
 from tickframe.llm.shingles import shingle_sets
 from tickframe.llm.storage import stored
@@ -69,8 +72,14 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     turn, last = 0, False
     while True:
         placed = stored(shared.join(groups, "node"), "placed")
-        pairs = stored(_remaining_pairs(placed, percent) if last else _leader_pairs(placed, percent, turn), "pairs")
-        found = stored(_linked(pairs, nodes, texts, words, percent), "found")
+        if last:
+            contested = stored(homes(_contested(placed)), "contested")
+            pairs = stored(_remaining_pairs(contested, percent), "pairs")
+            found = stored(_linked(pairs, nodes, texts, words, percent)
+                           .union(_links_by_edits(contested, nodes, texts, words, percent)), "found")
+        else:
+            pairs = stored(_leader_pairs(placed, percent, turn), "pairs")
+            found = stored(_linked(pairs, nodes, texts, words, percent), "found")
         new = found.count()
         if new or links is None:
             links = found if links is None else links.union(found)
@@ -238,19 +247,33 @@ def _leader_pairs(placed: DataFrame, percent: int, turn: int) -> DataFrame:
             .select(F.col("node").alias("a"), F.col("best.leader").alias("b")))
 
 
-def _remaining_pairs(placed: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets in different groups that share enough prefix shingles."""
+def _contested(placed: DataFrame) -> DataFrame:
+    """The prefix shingles that sets of different groups hold."""
     open_tokens = (placed.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                    .where("low < high").select("token"))
-    left = placed.join(open_tokens, "token")
-    a, b = (left.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "most", "matches", "group")))
+    return placed.join(open_tokens, "token")
+
+
+def _remaining_pairs(contested: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets of different groups and homes that share enough prefix shingles."""
+    a, b = (contested.select("token", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "most", "matches", "group", "home")))
             for side in "ab")
-    return (a.join(b, "token").where(F.col("group_a") < F.col("group_b")).where(_may_link("_a", "_b", percent))
+    return (a.join(b, "token").where("group_a < group_b and home_a <> home_b").where(_may_link("_a", "_b", percent))
             .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
             .agg(F.count("*").alias("common"), F.first(F.least("matches_a", "matches_b")).alias("needed"))
             .where("common >= needed").select("a", "b"))
 
 
+def _links_by_edits(contested: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between sets of one home, from their whole shingle sets."""
+    members = contested.select("node", "home", "group").distinct()
+    split = members.groupBy("home").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    members = stored(members.join(split.select("home"), "home"), "members")
+    wanted = members.select("node").union(members.select("home")).distinct().join(nodes.select("node", "id"), "node")
+    full = stored(_full_sets(wanted, texts, words).dropDuplicates(["node"]), "sets")
+    return edit_links(members, full, percent)
+
+
 def _linked(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough.
 
