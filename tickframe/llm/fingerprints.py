@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from tickframe.operators.ordering import range_buckets
 
-# Characters of a piece, before it is extended to the end of its last word.
+# Characters of a piece, before it is extended to the end of its last word, as far as that
+# is near, and characters that must be left for a piece after it.
 PIECE_CHARS = 64
+_WORD_REST = 32
+_LEAST_CHARS = 16
 _SECTION_ENDS = 8
 
 
@@ -32,7 +35,7 @@ def _hash(value: Column) -> Column:
 def fingerprint(text: Column) -> Column:
     """The Merkle tree of a text as one string; null counts as empty text."""
     text = F.coalesce(text, F.lit(""))
-    pieces = F.regexp_replace(text, rf"([^\n]{{{PIECE_CHARS}}}[^\s]*)(?=[^\n])", "$1\u0001")
+    pieces = F.regexp_replace(text, rf"([^\n]{{{PIECE_CHARS}}}\S{{0,{_WORD_REST}}}+)(?=[^\n]{{{_LEAST_CHARS}}})", "$1\u0001")
 
     def paragraph(line: Column) -> Column:
         leaves = F.array_join(F.transform(F.split(line, "\u0001"), _hash), ",")
@@ -40,7 +43,7 @@ def fingerprint(text: Column) -> Column:
 
     body = F.array_join(F.transform(F.split(pieces, "\n"), paragraph), "")
     # A section runs up to a paragraph whose hash starts with 0 or 1.
-    sections = F.split(F.regexp_replace(body, r"((?:^|\))[01][0-9a-f]{7}\([0-9a-f,]*\))", "$1;"), ";")
+    sections = F.split(F.regexp_replace(body, r"(?<![^)])([01][0-9a-f]{7}\([0-9a-f,]*\))", "$1;"), ";")
     tree = F.array_join(F.transform(F.filter(sections, lambda s: s != ""),
                                     lambda s: F.concat(_hash(s), F.lit("["), s, F.lit("]"))), "")
     return F.concat(F.sha2(F.concat_ws("|", F.sha2(text, 256), tree), 256), F.lit(":"), tree)

@@ -8,6 +8,7 @@ greatest length of which at least one was seen.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 
@@ -19,10 +20,24 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.storage import stored
 
-WORDS = re.compile(r"[^\W\d_]+")
+
+def _of_kind(kinds: str) -> str:
+    """A pattern for one character whose Unicode category starts with one of ``kinds``.
+
+    It names all others, in ranges; planes above the third hold no letters.
+    """
+    top = 0x40000
+    borders = [0] + [c for c in range(1, top) if (unicodedata.category(chr(c))[0] in kinds)
+                     != (unicodedata.category(chr(c - 1))[0] in kinds)] + [top]
+    spans = list(zip(borders, borders[1:]))[::2]            # U+0000 is no letter, so every other span is outside
+    return "[^" + "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in spans) + f"\\U{top:08x}-\\U0010ffff]"
+
+
+# A letter, then letters and the marks that belong to them, as vowel signs do.
+WORDS = re.compile(_of_kind("L") + _of_kind("LM") + "*")
 LONGEST_GRAM = 5
 UNKNOWN = "und"
-# Words remembered by one task, with the scores of those that weren't seen in training.
+# Words that weren't seen in training whose scores one task remembers.
 _REMEMBERED = 400_000
 
 
@@ -151,7 +166,7 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[Column | str], te
         languages = model.languages
         scores = None
         for batch in batches:
-            if scores is None or len(scores) > _REMEMBERED:
+            if scores is None or len(scores) > len(model.words) + _REMEMBERED:
                 scores = _Scores(model) if languages else {}
             found, sure = [], []
             for text in batch.column(batch.num_columns - 1):
