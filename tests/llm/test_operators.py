@@ -107,7 +107,8 @@ def test_pieces_are_never_slivers_and_sections_end_in_a_row(spark):
 
 
 def test_numbers_are_no_letters_and_vowel_signs_belong_to_words():
-    assert language.WORDS.findall("² ½ _ 3 ٣ ॐ हिन्दी é ǅ naïve x² 中文") == ["ॐ", "हिन्दी", "é", "ǅ", "naïve", "x", "中文"]
+    assert language.find_words("² ½ _ 3 ٣ ॐ हिन्दी é ǅ naïve x² 中文") == ["ॐ", "हिन्दी", "é", "ǅ", "naïve", "x", "中文"]
+    assert language.find_words("é_ǅ 3 中文 a1b") == ["é", "ǅ", "中文", "a", "b"]
 
 
 def test_edits_wrap_around_and_equal_texts_have_equal_roots(spark):
