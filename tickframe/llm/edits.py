@@ -24,15 +24,21 @@ from tickframe.llm.storage import stored
 # Bands of burden, each as wide as this share of the home's shingles.
 _BANDS = 50
 FEW_PARTNERS = 16
+# Smallest shingles kept of each set, and how many of them it must have in common with its home.
+SKETCHED = 16
+_ALIKE = 8
 
 
-def homes(shared: DataFrame) -> DataFrame:
+def homes(shared: DataFrame, sketches: DataFrame) -> DataFrame:
     """``shared`` (``token, node, met`` and more) with ``home``, the set that a set shares most tokens with.
 
     Only the most connected holder of a token can be a home, so versions of a text
-    agree on one.  A home that has a home itself passes its sets on to that.  Where
-    sets would meet no more than :data:`FEW_PARTNERS` others each by their tokens,
-    reading their whole texts isn't worth while, and each is its own home.
+    agree on one.  A home that has a home itself passes its sets on to that.
+
+    Reading whole texts is worth while only for versions of one text that would
+    meet many others by their tokens.  So a set is its own home if its ``sketch``,
+    from ``sketches`` (``node, sketch``), is unlike that of its home, or if the
+    home's sets meet no more than :data:`FEW_PARTNERS` others each.
     """
     hub = shared.groupBy("token").agg(F.max(F.struct("met", "node")).alias("hub"))
     best = (shared.select("token", "node").join(hub, "token").groupBy("node", "hub").agg(F.count("*").alias("common"))
@@ -41,7 +47,11 @@ def homes(shared: DataFrame) -> DataFrame:
     best = stored(best, "near")
     further = best.select(F.col("node").alias("near"), F.col("near").alias("far"))
     home = best.join(further, "near", "left").select("node", F.coalesce("far", "near").alias("home"))
-    placed = stored(shared.join(home, "node"), "homes")
+    alike = F.size(F.array_intersect("sketch", "home_sketch")) >= F.least(F.lit(_ALIKE), F.size("sketch"))
+    home = (home.join(sketches, "node")
+            .join(sketches.select(F.col("node").alias("home"), F.col("sketch").alias("home_sketch")), "home")
+            .select("node", F.when(alike, F.col("home")).otherwise(F.col("node")).alias("home")))
+    placed = shared.join(stored(home, "homes"), "node")
     met = (placed.groupBy("home", "token").agg(F.count("*").alias("holders"))
            .groupBy("home").agg(F.sum(F.col("holders") * (F.col("holders") - 1)).alias("meetings")))
     sizes = placed.groupBy("home").agg(F.count_distinct("node").alias("members"))

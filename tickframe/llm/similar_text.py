@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.llm.edits import edit_links, homes
+from tickframe.llm.edits import SKETCHED, edit_links, homes
 from tickframe.llm.graph import connected_components
 from tickframe.llm.shingles import shingle_sets
 from tickframe.llm.storage import stored
@@ -64,7 +64,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = stored(_prefixes(texts, _frequencies(texts, words), words, percent), "prefixes")
     nodes = stored(sets.where("n > 0").groupBy("node").agg(
-        F.first("n").alias("n"), F.min("id").alias("id"), F.first("prefix").alias("prefix")), "nodes")
+        F.first("n").alias("n"), F.min("id").alias("id"), F.first("prefix").alias("prefix"),
+        F.first("sketch").alias("sketch")), "nodes")
     shared = stored(_shared_shingles(nodes.where("id is not null"), percent), "shared")
 
     links = None
@@ -73,7 +74,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     while True:
         placed = stored(shared.join(groups, "node"), "placed")
         if last:
-            contested = stored(homes(_contested(placed)), "contested")
+            contested = stored(homes(_contested(placed), nodes.select("node", "sketch")), "contested")
             pairs = stored(_remaining_pairs(contested, percent), "pairs")
             found = stored(_linked(pairs, nodes, texts, words, percent)
                            .union(_links_by_edits(contested, nodes, texts, words, percent)), "found")
@@ -144,14 +145,14 @@ def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _prefixes(texts: DataFrame, frequencies: np.ndarray, words: int, percent: int) -> DataFrame:
-    """``id, n, node, prefix``: size, digest and rarest shingles of each set."""
+    """``id, n, node, prefix, sketch``: size, digest, rarest and smallest shingles of each set."""
     sketch = texts.sparkSession.sparkContext.broadcast(np.minimum(frequencies, 2**32 - 1).astype(np.uint32))
     kind = texts.schema["id"].dataType.simpleString()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = sketch.value
         for batch in batches:
-            sizes, digests, prefixes = [], [], []
+            sizes, digests, prefixes, sketches = [], [], [], []
             for hashes in shingle_sets(batch.column(1), words):
                 n = len(hashes)
                 overlap = -(-n * percent // 100)
@@ -160,13 +161,15 @@ def _prefixes(texts: DataFrame, frequencies: np.ndarray, words: int, percent: in
                 sizes.append(n)
                 digests.append(_digest(hashes) if n else None)
                 prefixes.append(hashes[order].view(np.int64))
+                sketches.append((hashes[:SKETCHED] >> np.uint64(32)).astype(np.uint32).view(np.int32))
             ends = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
             tokens = np.concatenate(prefixes) if prefixes else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens))], ["id", "n", "node", "prefix"])
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(tokens)), pa.array(sketches, pa.list_(pa.int32()))],
+                ["id", "n", "node", "prefix", "sketch"])
 
-    return texts.mapInArrow(build, f"id {kind}, n long, node long, prefix array<long>")
+    return texts.mapInArrow(build, f"id {kind}, n long, node long, prefix array<long>, sketch array<int>")
 
 
 def _shared_shingles(nodes: DataFrame, percent: int) -> DataFrame:
