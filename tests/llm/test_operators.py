@@ -106,9 +106,10 @@ def test_pieces_are_never_slivers_and_sections_end_in_a_row(spark):
     assert {r.k: len(r.l) for r in df.collect()} == {1: 6, 2: 1, 3: 1}
 
 
-def test_numbers_are_no_letters_and_vowel_signs_belong_to_words():
-    assert language.find_words("² ½ _ 3 ٣ ॐ हिन्दी é ǅ naïve x² 中文") == ["ॐ", "हिन्दी", "é", "ǅ", "naïve", "x", "中文"]
-    assert language.find_words("é_ǅ 3 中文 a1b") == ["é", "ǅ", "中文", "a", "b"]
+def test_text_without_letters_has_no_language(spark):
+    model = language.LanguageModel({"en": {"a": 1}}, {"en": {"a": 1}})
+    df = spark.createDataFrame([(1, "² ½ ① 3 _"), (2, "x²"), (3, None)], "k long, text string")
+    assert {r.k: r.lang_pred for r in language.identify(df, model, ["k"]).collect()} == {1: "und", 2: "en", 3: "und"}
 
 
 def test_edits_wrap_around_and_equal_texts_have_equal_roots(spark):

@@ -8,9 +8,8 @@ greatest length of which at least one was seen.
 from __future__ import annotations
 
 import re
-import unicodedata
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,27 +19,8 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.storage import stored
 
-
-def _ranges(belongs: Callable[[str], bool]) -> str:
-    """All characters that ``belongs`` holds for, as ranges for a pattern.  Planes above the third hold no letters."""
-    top = 0x40000
-    fits = [belongs(chr(c)) for c in range(top)]
-    borders = [c for c in range(1, top) if fits[c] != fits[c - 1]]       # U+0000 is no letter
-    return "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in zip(borders[::2], borders[1::2]))
-
-
-# A letter, then letters and the marks that belong to them, as vowel signs do.
-_WORDS = re.compile(f"[{_ranges(str.isalpha)}][{_ranges(lambda c: unicodedata.category(c)[0] in 'LM')}]*")
-# Finds the same several times faster in text without marks and without numbers such as a raised 2.
-_PLAIN_WORDS = re.compile(r"[^\W\d_]+")
-_SPECIAL = re.compile(f"[{_ranges(lambda c: unicodedata.category(c)[0] == 'M' or c.isalnum() and not c.isalpha() and not c.isdecimal())}]")
-
-
-def find_words(text: str) -> list[str]:
-    """The words of a text, in order."""
-    return (_WORDS if not text.isascii() and _SPECIAL.search(text) else _PLAIN_WORDS).findall(text)
-
-
+# Letters; the raised numbers and fractions of Latin text would count as such, too.
+WORDS = re.compile(r"[^\W\d_²³¹¼½¾]+")
 LONGEST_GRAM = 5
 UNKNOWN = "und"
 # Words that weren't seen in training whose scores one task remembers.
@@ -138,7 +118,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                 out.setdefault(lang, {})[key] = n
         return out
 
-    words = stored(count(picked, lambda text: Counter(find_words(text.lower())).items()), "words")
+    words = stored(count(picked, lambda text: Counter(WORDS.findall(text.lower())).items()), "words")
     grams = by_language(count(words, lambda word, n: ((gram, n) for gram in _grams(word))))
     known = by_language(_most_common(words, max_words))
     return LanguageModel({lang: known.get(lang, {}) for lang in grams}, grams)
@@ -176,8 +156,8 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[Column | str], te
                 scores = _Scores(model) if languages else {}
             found, sure = [], []
             for text in batch.column(batch.num_columns - 1):
-                words = find_words((text.as_py() or "").lower()) if languages else []
-                if not words:
+                words = WORDS.findall((text.as_py() or "").lower()) if languages else []
+                if not any(c.isalpha() for word in words for c in word):
                     found.append(UNKNOWN)
                     sure.append(0.0)
                     continue

@@ -72,7 +72,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups = shared.select("node", F.col("node").alias("group")).distinct()
     turn, last = 0, False
     while True:
-        placed = stored(shared.join(groups, "node"), "placed")
+        # Shingles are stored once; a turn adds only the map from sets to groups.
+        placed = shared.join(sized_broadcast(groups, BROADCAST_IDS), "node")
         if last:
             contested = stored(homes(_contested(placed), nodes.select("node", "sketch")), "contested")
             pairs = stored(_remaining_pairs(contested, percent), "pairs")
