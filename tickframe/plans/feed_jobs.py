@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickframe.operators import depth, feedlog, feeds, health, marks, reconcile, trades
+from tickframe.operators import depth, feedlog, feeds, health, marks, reconcile, reports, shapes, trades
 from tickframe.plans import params as P
 from tickframe.session import fresh_path, join_path
 from tickframe.sources.tables import read_table, read_tables
@@ -154,3 +154,13 @@ def depth_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 def reconcile_klines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The exchange's closed candles checked against the stored trades."""
     return reconcile.reconcile_klines(_feed(spark, base_dir), read_table(spark, base_dir, "agg_trades"))
+
+
+def message_shapes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields and types of the messages that no decoder takes."""
+    return shapes.message_shapes(_feed(spark, base_dir))
+
+
+def daily_futures_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candle, last mark price and liquidated value of every symbol and day."""
+    return reports.daily_futures_report(read_table(spark, base_dir, "agg_trades"), _feed(spark, base_dir))

@@ -15,7 +15,7 @@ from tickframe.plans import params as P
 from tickframe.session import fresh_path, join_path
 from tickframe.sources.tables import table_path
 from tickframe.sources.writers import read_books, read_trades
-from tickframe.streaming import candles, increments, ingest, liquidations, views
+from tickframe.streaming import alerts, candles, increments, ingest, liquidations, views
 
 VIEW_TRADE_COLUMNS = ["rank"] + schemas.TRADE_COLUMNS
 VIEW_BOOK_COLUMNS = ["rank"] + schemas.BOOK_COLUMNS
@@ -97,3 +97,10 @@ def liquidation_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     _run(liquidations.stream_liquidation_bursts(spark, table_path(base_dir, "feed_log"), root,
                                                 join_path(root, "_checkpoint")))
     return liquidations.read_bursts(spark, root)
+
+
+def stream_price_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every trade whose price moved by half a percent within five minutes."""
+    root = fresh_path(spark, "price-alerts")
+    _run(alerts.stream_price_alerts(spark, table_path(base_dir, "agg_trades"), root, join_path(root, "_checkpoint")))
+    return alerts.read_alerts(spark, root)

@@ -13,15 +13,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe import schemas
 from tickframe.operators import candles as C
 from tickframe.session import join_path
 from tickframe.sources.landing import stream_source
-from tickframe.streaming.batches import stream_id, write_batch
-from tickframe.streaming.hourly import hour_of, newest_time, read_parts, read_summaries, revise_hours, with_longs
+from tickframe.streaming.batches import stream_id
+from tickframe.streaming.hourly import hour_of, newest_time, read_summaries, revise_hours
+from tickframe.streaming.known import last_word, new_or_changed
 
 # Weekly windows start on Monday, four days after the Thursday epoch.
 WEEK_START = "4 days"
@@ -73,13 +73,6 @@ def stream_klines(spark: SparkSession, trades_path: str, out_path: str, checkpoi
     return writer.start(out_path)
 
 
-# What candles need of a trade besides its key.
-_FIGURES = ["trade_time", "price", "quantity", "first_trade_id", "last_trade_id", "is_buyer_maker", "seq"]
-_TRADE = T.StructType([schemas.AGG_TRADES[c] for c in ["symbol", "agg_trade_id", *_FIGURES]])
-# Trade ids are looked up in blocks of this many.  They rise with time, so a micro-batch touches few blocks.
-ID_BLOCK = 1 << 22
-
-
 def stream_klines_all_intervals(spark: SparkSession, trades_path: str, root: str, checkpoint: str,
                                 available_now: bool = True, processing_time: str | None = "1 minute",
                                 max_files_per_trigger: int | None = None) -> StreamingQuery:
@@ -97,7 +90,7 @@ def stream_klines_all_intervals(spark: SparkSession, trades_path: str, root: str
 
     def handle(trades: DataFrame, batch_id: int) -> None:
         own = stream_id(spark, checkpoint)
-        changed = _new_or_changed(spark, seen, trades, batch_id, own).persist()
+        changed = new_or_changed(spark, seen, trades, batch_id, own).persist()
         try:
             revise_hours(spark, root, changed, batch_id, own, _minute_candles)
         finally:
@@ -112,34 +105,9 @@ def stream_klines_all_intervals(spark: SparkSession, trades_path: str, root: str
     return writer.start()
 
 
-def _new_or_changed(spark: SparkSession, seen: str, trades: DataFrame, batch_id: int, own: str) -> DataFrame:
-    """Trades of a micro-batch that are new, or have a smaller seq than any copy before.
-
-    A trade that moves to another hour is listed for the hour it leaves, too.
-    """
-    key = ["symbol", "agg_trade_id"]
-    block = F.floor(F.col("agg_trade_id") / F.lit(ID_BLOCK)).cast("long").alias("block")
-    blocks = [row["block"] for row in trades.select(block).distinct().collect()]
-    if not blocks:
-        return spark.createDataFrame([], _TRADE).select(
-            "*", hour_of("trade_time").alias("hour"), F.unix_micros("trade_time").alias("at"))
-    first = trades.groupBy(*key).agg(F.min_by(F.struct(*_FIGURES), "seq").alias("trade")).select(*key, "trade.*")
-    write_batch(first.select("*", F.lit(batch_id).cast("long").alias("version"), block)
-                .repartitionByRange("block", "agg_trade_id"), seen, ["block"], batch_id, own)
-    known = read_parts(spark, seen, "block", blocks, with_longs(_TRADE, "version", "block"))
-    before = (known.where(F.col("version") < batch_id).groupBy(*key)
-              .agg(F.min("seq").alias("_seq"), F.min_by(hour_of("trade_time"), "seq").alias("_hour")))
-    mine = known.where(F.col("version") == batch_id).drop("version", "block")
-    hours = F.array_compact(F.array_distinct(F.array(hour_of("trade_time"), "_hour")))
-    return (mine.join(before, key, "left").where("_seq is null or seq < _seq")
-            .select(*mine.columns, F.explode(hours).alias("hour"), F.unix_micros("trade_time").alias("at")))
-
-
 def _minute_candles(trades: DataFrame) -> DataFrame:
     """Partial minute candles of whole hours, from the last word on each trade."""
-    latest = (trades.groupBy("hour", "symbol", "agg_trade_id").agg(F.max_by(F.struct(*_FIGURES), "version").alias("trade"))
-              .select("hour", "symbol", "agg_trade_id", "trade.*").where(hour_of("trade_time") == F.col("hour")))
-    return C.partial_candles(latest, "1m", ("hour", "symbol"))
+    return C.partial_candles(last_word(trades).where(hour_of("trade_time") == F.col("hour")), "1m", ("hour", "symbol"))
 
 
 def read_candles(spark: SparkSession, root: str) -> DataFrame:
