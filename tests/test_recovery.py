@@ -117,6 +117,20 @@ def test_view_survives_a_stop_between_publishing_and_commit(spark, sf_small, scr
         n for n in names if folder.endswith("commits") and n.strip(".").split(".")[0] == str(last)])
     checkpoint = resumed
     run()
-    assert spark.read.parquet(os.path.join(view, "_versions")).where(F.col("version") == last).count() == 2
+    assert sum(name.startswith(f"v{last:012d}") for name in os.listdir(view)) == 2
     expected = T.latest_trades_per_symbol(trades, 7)
     assert rows(views.read_view(spark, view).select(*expected.columns)) == rows(expected)
+
+
+def test_replaced_snapshots_expire_after_their_time(spark, sf_small, scratch):
+    trades = read_table(spark, sf_small, "agg_trades")
+    source = os.path.join(scratch, "trades")
+    trades.repartitionByRange(4, "seq").write.parquet(source)
+    expected = T.latest_trades_per_symbol(trades, 7)
+    for keep_minutes, left in [(0, 2), (60, 4)]:
+        view = os.path.join(scratch, f"view-{keep_minutes}")
+        views.stream_latest_trades(spark, source, view, f"{view}-checkpoint", 7, max_files_per_trigger=1,
+                                   keep_minutes=keep_minutes).awaitTermination()
+        # The version before the newest stays, as a repeated micro-batch starts from it.
+        assert sum(name.startswith("v0") for name in os.listdir(view)) == left
+        assert rows(views.read_view(spark, view).select(*expected.columns)) == rows(expected)

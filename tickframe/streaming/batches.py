@@ -6,25 +6,28 @@ the batch, with dynamic partition overwrite: a replay replaces exactly what the
 first attempt wrote, and several streams can write to one table.
 
 Snapshot views are written as a new folder per attempt, and only after the
-folder is complete is a row appended to the view's ``_versions`` table.
-Readers follow that table, so they never see a partial snapshot.  A replayed
-batch merges with the newest version below its own, as the first attempt did,
-and writes another complete folder under the same version.
+folder is complete does the view's ``_current`` file name it.  Readers follow that
+file, so they never see a partial snapshot.  It names the version before as well:
+a replayed batch merges with the newest version below its own, as the first
+attempt did, and writes another complete folder under the same version.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.session import join_path
+from tickframe.sources.files import read_text, remove, replace_text
 
 BATCH_COLUMN = "ingest_batch"
-VERSIONS = "_versions"
-VERSIONS_SCHEMA = "version BIGINT, path STRING"
+CURRENT = "_current"
+# How long a replaced snapshot stays for readers that have opened it.
+KEEP_MINUTES = 60
 
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
@@ -44,18 +47,14 @@ def write_batch(df: DataFrame, path: str, partition_cols: list[str], batch_id: i
        .partitionBy(*partition_cols, BATCH_COLUMN).parquet(path))
 
 
+def _versions(spark: SparkSession, view_root: str) -> list[tuple[int, str]]:
+    """Number and path of the newest version and the one before it, newest first."""
+    return [tuple(entry) for entry in json.loads(read_text(spark, join_path(view_root, CURRENT)) or "[]")]
+
+
 def latest_snapshot_path(spark: SparkSession, view_root: str, below: int | None = None) -> str | None:
     """Path of the newest complete snapshot (of a version under ``below``), or None before the first."""
-    try:
-        versions = spark.read.schema(VERSIONS_SCHEMA).parquet(join_path(view_root, VERSIONS))
-        if below is not None:
-            versions = versions.where(F.col("version") < below)
-        row = versions.orderBy(F.desc("version"), F.desc("path")).select("path").first()
-    except Exception as exc:  # the view has no published version yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
-    return row["path"] if row else None
+    return next((path for version, path in _versions(spark, view_root) if below is None or version < below), None)
 
 
 def read_snapshot(spark: SparkSession, view_root: str, schema=None, below: int | None = None) -> DataFrame:
@@ -74,9 +73,32 @@ def read_snapshot(spark: SparkSession, view_root: str, schema=None, below: int |
 
 
 def publish_snapshot(spark: SparkSession, view_root: str, df: DataFrame, version: int) -> str:
-    """Write ``df`` as a new snapshot folder, then record it as the newest version."""
+    """Write ``df`` as a new snapshot folder, then name it as the newest version."""
     path = join_path(view_root, f"v{version:012d}-{uuid.uuid4().hex[:8]}")
     df.write.mode("errorifexists").parquet(path)
-    marker = spark.createDataFrame([(version, path)], VERSIONS_SCHEMA)
-    marker.coalesce(1).write.mode("append").parquet(join_path(view_root, VERSIONS))
+    before = [entry for entry in _versions(spark, view_root) if entry[0] < version]
+    replace_text(spark, join_path(view_root, CURRENT), json.dumps([(version, path), *before[:1]]))
     return path
+
+
+class Publisher:
+    """Publishes the snapshots of one stream run and removes those that have served.
+
+    A snapshot goes once it has been out of ``_current`` for ``keep_minutes``, so a
+    reader has that long to finish.  Only this run's own snapshots are ever removed;
+    the last few of a run that ended stay.
+    """
+
+    def __init__(self, spark: SparkSession, view_root: str, keep_minutes: float = KEEP_MINUTES):
+        self.spark, self.view_root, self.keep_seconds = spark, view_root, 60 * keep_minutes
+        self._published: list[str] = []
+        self._replaced: dict[str, float] = {}
+
+    def publish(self, df: DataFrame, version: int) -> None:
+        self._published.append(publish_snapshot(self.spark, self.view_root, df, version))
+        now, named = time.monotonic(), {path for _, path in _versions(self.spark, self.view_root)}
+        for path in [path for path in self._published if path not in named]:
+            if now - self._replaced.setdefault(path, now) >= self.keep_seconds:
+                remove(self.spark, path)
+                self._published.remove(path)
+                del self._replaced[path]

@@ -3,7 +3,7 @@
 Each micro-batch merges the previous snapshot with the new rows and
 publishes a new versioned snapshot.  The merged state is bounded by the view
 itself (n rows per symbol, n books, one ticker per symbol), never by the
-history.
+history.  Replaced snapshots are removed after ``keep_minutes``.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tickframe import schemas
 from tickframe.operators.books import newest_books
 from tickframe.operators.trades import newest_first, rank_rows
 from tickframe.sources.landing import stream_source
-from tickframe.streaming.batches import publish_snapshot, read_snapshot
+from tickframe.streaming.batches import KEEP_MINUTES, Publisher, read_snapshot
 
 TRADE_STATE = schemas.TRADE_COLUMNS + ["seq"]
 
@@ -46,40 +46,47 @@ def _state_schema(schema, columns):
 
 def stream_latest_trades(spark: SparkSession, trades_path: str, view_root: str, checkpoint: str,
                          n: int = 100, available_now: bool = True, processing_time: str | None = "8 seconds",
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None,
+                         keep_minutes: float = KEEP_MINUTES) -> StreamingQuery:
     """Keep the newest ``n`` trades of every symbol; snapshots hold rank + ten columns + seq."""
     state_schema = _state_schema(schemas.AGG_TRADES, TRADE_STATE)
     source = _stream(spark, trades_path, schemas.AGG_TRADES, max_files_per_trigger)
 
+    publisher = Publisher(spark, view_root, keep_minutes)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = read_snapshot(spark, view_root, state_schema, below=batch_id)
         merged = previous.select(*TRADE_STATE).unionByName(batch.select(*TRADE_STATE))
         top = rank_rows(merged, newest_first(), n, ["symbol"]).select("rank", *TRADE_STATE)
-        publish_snapshot(spark, view_root, top, batch_id)
+        publisher.publish(top, batch_id)
 
     return _start(source, handle, checkpoint, available_now, processing_time)
 
 
 def stream_latest_books(spark: SparkSession, books_path: str, view_root: str, checkpoint: str,
                         n: int = 20, available_now: bool = True, processing_time: str | None = "4 seconds",
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                         keep_minutes: float = KEEP_MINUTES) -> StreamingQuery:
     """Keep the newest ``n`` books across all symbols; snapshots hold rank + 25 columns + seq."""
     state_cols = schemas.BOOK_COLUMNS + ["seq"]
     state_schema = _state_schema(schemas.BOOK_SNAPSHOTS, state_cols)
     source = _stream(spark, books_path, schemas.BOOK_SNAPSHOTS, max_files_per_trigger)
 
+    publisher = Publisher(spark, view_root, keep_minutes)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = read_snapshot(spark, view_root, state_schema, below=batch_id)
         merged = previous.select(*state_cols).unionByName(batch.select(*state_cols))
         top = rank_rows(merged, newest_books(), n).select("rank", *state_cols)
-        publish_snapshot(spark, view_root, top, batch_id)
+        publisher.publish(top, batch_id)
 
     return _start(source, handle, checkpoint, available_now, processing_time)
 
 
 def stream_ticker_board(spark: SparkSession, tickers_path: str, view_root: str, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = "10 seconds",
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                         keep_minutes: float = KEEP_MINUTES) -> StreamingQuery:
     """Keep the newest ticker row of every symbol (all 17 columns).
 
     Rows of one symbol captured at the same instant are told apart by their
@@ -90,11 +97,13 @@ def stream_ticker_board(spark: SparkSession, tickers_path: str, view_root: str,
     w = Window.partitionBy("symbol").orderBy(F.desc("captured_at"),
                                              *[F.desc_nulls_last(c) for c in cols if c not in ("symbol", "captured_at")])
 
+    publisher = Publisher(spark, view_root, keep_minutes)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         previous = read_snapshot(spark, view_root, schemas.TICKER_SNAPSHOTS, below=batch_id)
         merged = previous.select(*cols).unionByName(batch.select(*cols))
         newest = merged.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
-        publish_snapshot(spark, view_root, newest, batch_id)
+        publisher.publish(newest, batch_id)
 
     return _start(source, handle, checkpoint, available_now, processing_time)
 
