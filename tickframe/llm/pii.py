@@ -5,7 +5,9 @@ What the patterns miss, such as a number written without its prefix the second
 time, is left to a conditional random field over the tokens that hold a digit
 or an at sign.  Neighbouring tokens share a potential.  Every value that a pattern
 found is a node of its own, tied to all its repeats in the text however far
-away, numbers being alike if they end in the same digits in any grouping.  A repeat that ends up as personal data adds a span.  The patterns'
+away.  Messages between tokens and values settle what each repeat is: how far
+repeats agree is learned, and what a token looks like, or the word before it, can
+outvote it.  A repeat that ends up as personal data adds a span.  The patterns'
 own finds are fixed labels and always stay.
 """
 
@@ -40,8 +42,13 @@ _GROUP = re.compile(r"[+0-9().-]+")
 _GAP = re.compile(r"[ ().-]{1,3}")
 # Digits that tell a number from others, and the most that one has.
 _LEAST_DIGITS, _MOST_DIGITS = 7, 19
-# Log odds for a repeat to be what the value is, above all that looks can say against it.
-_AGREE = 20.0
+# Before any repeats are seen: as if this many had been, of which this share agreed.
+_LINKS, _AGREED = 20, 0.98
+# The least log potential of a repeat that disagrees with its value.
+_DISAGREE = -5.0
+# The most log potential of neighbours: most stand apart and say little of each other.
+_NEIGHBOUR = 0.25
+_WORD_BEFORE = re.compile(r"([^\W\d_]{1,20})[\s:.#(=+-]*$")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -100,12 +107,26 @@ def _tokens(text: str) -> list[tuple[int, int, str]]:
     return out
 
 
-def _features(core: str, before: str) -> tuple[str, ...]:
-    """What a token looks like; nothing here says which pattern it matches."""
+def _features(text: str, tokens: list[tuple[int, int, str]], k: int, core: str | None = None) -> tuple[str, ...]:
+    """What a token looks like, and what stands before it; with ``core`` as if that were written there."""
+    start, _, own = tokens[k]
+    core = core or own
+    word = _WORD_BEFORE.search(text, max(0, start - 30), start)
     digits = len(_NOT_DIGIT.sub("", core))
     shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "9", core))[:12]
     return (f"digits={min(digits, 20)}", f"shape={shape}", f"at={'@' in core}", f"dots={min(core.count('.'), 4)}",
-            f"letters={any(c.isalpha() for c in core)}", f"before={before}")
+            f"letters={any(c.isalpha() for c in core)}", f"before={tokens[k - 1][2][:1] if k else ''}",
+            f"word={word[1].lower() if word else ''}")
+
+
+def _unsigned(text: str, tokens: list[tuple[int, int, str]], base: list[Span]) -> Iterator[tuple[int, int, str]]:
+    """Finds as they'd be written where no pattern sees them: label, first token, and digits with and without a country code."""
+    first = {start: k for k, (start, _, _) in enumerate(tokens)}
+    for kind, start, end in base:
+        if KINDS[kind] in ("card", "phone") and start in first:
+            number = _NOT_DIGIT.sub("", text[start:end])
+            for code in range(4 if KINDS[kind] == "phone" else 1):
+                yield kind, first[start], number[code:]
 
 
 @dataclass
@@ -122,36 +143,56 @@ class FieldModel:
         return self.prior + looks.clip(-4, 4)
 
 
-def _values(text: str, tokens: list[tuple[int, int, str]]) -> Iterator[tuple[str, int, int]]:
-    """What can be repeated: a value, and the first and last token that it is written in."""
+def _numbers(text: str, tokens: list[tuple[int, int, str]]) -> Iterator[tuple[str, int, int]]:
+    """Values that tokens may write, with the first and last token of each: addresses, and numbers in any grouping."""
     digits = [_NOT_DIGIT.sub("", core) for _, _, core in tokens]
     for last, (_, _, core) in enumerate(tokens):
         if "@" in core:
             yield core.lower(), last, last
-        for size in range(_LEAST_DIGITS, min(len(digits[last]), _MOST_DIGITS) + 1):
-            yield digits[last][-size:], last, last
+            continue
         number, first = digits[last], last
-        while first and _GROUP.fullmatch(tokens[first][2]) and _GROUP.fullmatch(tokens[first - 1][2]) \
-                and _GAP.fullmatch(text, tokens[first - 1][1], tokens[first][0]):
-            first -= 1
-            number = digits[first] + number
-            if len(number) > _MOST_DIGITS:
-                break
+        while len(number) <= _MOST_DIGITS:
             if len(number) >= _LEAST_DIGITS:
                 yield number, first, last
+            if not (first and _GROUP.fullmatch(tokens[first][2]) and _GROUP.fullmatch(tokens[first - 1][2])
+                    and _GAP.fullmatch(text, tokens[first - 1][1], tokens[first][0])):
+                break
+            first -= 1
+            number = digits[first] + number
 
 
-def _repeats(text: str, tokens: list[tuple[int, int, str]], labels: list[int]) -> dict[int, int]:
-    """The kind of the find that each unlabelled token repeats, alone or with its neighbours."""
-    values = list(_values(text, tokens))
-    kinds: dict[str, int] = {}
-    for value, first, last in values:
-        # Digits name a card or phone; those of an email or IP address may be anyone's.
-        own = (KINDS.index("email"),) if "@" in value else (KINDS.index("card"), KINDS.index("phone"))
-        if labels[last] in own and len(set(labels[first:last + 1])) == 1:
-            kinds.setdefault(value, labels[last])
-    return {k: kinds[value] for value, first, last in values if value in kinds
-            for k in range(first, last + 1) if labels[k] == OTHER}
+@dataclass
+class Values:
+    """What patterns found in a text: the kinds of each value's finds, and (value, token) for its other mentions."""
+
+    kinds: list[list[int]]
+    repeats: list[tuple[int, int]]
+
+
+def _values(text: str, tokens: list[tuple[int, int, str]], labels: list[int], base: list[Span]) -> Values:
+    """Values of emails, cards and phones; digits of an IP address may be anyone's.
+
+    A number is repeated by its whole digits or by its last ones alone, with a
+    leading 0 or without.  A longer number that merely ends alike is another one.
+    """
+    numbers: dict[str, int] = {}
+    endings: dict[str, int] = {}
+    kinds: list[list[int]] = []
+    for kind, start, end in base:
+        if KINDS[kind] == "ip":
+            continue
+        address = KINDS[kind] == "email"
+        value = text[start:end].lower() if address else _NOT_DIGIT.sub("", text[start:end])
+        at = numbers.setdefault(value, len(kinds))
+        if at == len(kinds):
+            kinds.append([])
+            for size in range(_LEAST_DIGITS, len(value) + 1) if not address else [len(value)]:
+                endings.setdefault(value[-size:], at)
+        kinds[at].append(kind)
+    repeats = {(at, k) for value, first, last in _numbers(text, tokens)
+               for at in [endings.get(value, endings.get(value.lstrip("0")))] if at is not None
+               for k in range(first, last + 1) if labels[k] == OTHER}
+    return Values(kinds, sorted(repeats))
 
 
 def _labels(tokens: list[tuple[int, int, str]], spans: list[Span]) -> list[int]:
@@ -182,24 +223,28 @@ def train(docs: DataFrame, text_col: str = "text", max_texts: int = 5000) -> Fie
         for batch in batches:
             for value in batch.column(0):
                 text = value.as_py()
-                tokens = _tokens(text)
-                labels = _labels(tokens, base_spans(text))
-                if any(label != OTHER for label in labels):
-                    # Repeats teach as what they are, not as what the patterns miss.
-                    for k, kind in _repeats(text, tokens, labels).items():
-                        labels[k] = kind
-                before = ""
-                for (_, _, core), label in zip(tokens, labels):
-                    seen[f"label {label}"] += 1
-                    seen.update(f"feature {label} {name}" for name in _features(core, before))
-                    before = core[:1]
-                seen.update(f"chain {a} {b}" for a, b in zip(labels, labels[1:]))
+                tokens, base = _tokens(text), base_spans(text)
+                labels = _labels(tokens, base)
+                values = _values(text, tokens, labels, base)
+                # Nothing says what a bare repeat of a find is, so it teaches nothing.
+                unsure = {k for _, k in values.repeats}
+                looks = [(label, k, None) for k, label in enumerate(labels) if k not in unsure]
+                seen.update(f"label {label}" for label, _, _ in looks)
+                for label, k, core in [*looks, *_unsigned(text, tokens, base)]:
+                    seen[f"looks {label}"] += 1
+                    seen.update(f"feature {label} {name}" for name in _features(text, tokens, k, core))
+                seen.update(f"chain {a} {b}" for k, (a, b) in enumerate(zip(labels, labels[1:]))
+                            if k not in unsure and k + 1 not in unsure)
+                seen.update(f"link {a} {b}" for kinds in values.kinds for a, b in zip(kinds, kinds[1:]))
+                others = Counter(value for value, first, last in _numbers(text, tokens)
+                                 if first == last and labels[last] == OTHER and last not in unsure)
+                seen[f"link {OTHER} {OTHER}"] += sum(n - 1 for n in others.values())
         yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(seen.values(), pa.int64())],
                                          ["what", "n"])
 
     counts = (texts.where(F.pmod(F.xxhash64("text", F.lit(2)), F.lit(1 << 20)) < share)
               .mapInArrow(count, "what string, n long").groupBy("what").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "what").limit(20_000).collect())
+              .where("n > 1 or what not like 'feature%'").collect())
     n = {row["what"]: row["n"] for row in counts}
     prior = np.array([n.get(f"label {k}", 0) for k in range(OTHER + 1)]) + 1.0
     features: dict[str, np.ndarray] = {}
@@ -207,7 +252,8 @@ def train(docs: DataFrame, text_col: str = "text", max_texts: int = 5000) -> Fie
         if what.startswith("feature "):
             _, label, name = what.split(" ", 2)
             features.setdefault(name, np.zeros(OTHER + 1))[int(label)] = times
-    features = {name: np.log((c + prior / prior.sum()) / (prior + 1)) - np.log((c.sum() + 1) / (prior.sum() + 1))
+    looks = np.array([n.get(f"looks {k}", 0) for k in range(OTHER + 1)]) + 1.0
+    features = {name: np.log((c + looks / looks.sum()) / (looks + 1)) - np.log((c.sum() + 1) / (looks.sum() + 1))
                 for name, c in features.items()}
 
     share = prior / prior.sum()
@@ -215,42 +261,54 @@ def train(docs: DataFrame, text_col: str = "text", max_texts: int = 5000) -> Fie
     chain = np.array([[n.get(f"chain {a} {b}", 0) for b in range(OTHER + 1)] for a in range(OTHER + 1)], float)
     chain = chain + chain.T + expected
     chain = np.log((chain + 0.1 * expected) / chain.sum()) - np.log(expected)
+    links = np.array([[n.get(f"link {a} {b}", 0) for b in range(OTHER + 1)] for a in range(OTHER + 1)], float)
+    links = links + links.T + _LINKS * (_AGREED * np.eye(OTHER + 1) + (1 - _AGREED) * share)
+    skip = np.log(links / links.sum(axis=1, keepdims=True) / share).clip(_DISAGREE)
     # Features overlap, so each counts for a part of its weight only.
-    return FieldModel({k: v / 3 for k, v in features.items()}, np.log(share), (chain / 3).clip(-1.5, 1.5),
-                      np.diag(_AGREE - np.log(share)))
+    return FieldModel({k: v / 3 for k, v in features.items()}, np.log(share), (chain / 3).clip(-_NEIGHBOUR, _NEIGHBOUR), skip)
 
 
-def infer(model: FieldModel, tokens: list[tuple[int, int, str]], fixed: list[int], repeats: dict[int, int],
-          rounds: int = 8) -> np.ndarray:
-    """Label probabilities of each token after ``rounds`` of message passing.
+def infer(model: FieldModel, text: str, tokens: list[tuple[int, int, str]], fixed: list[int], values: Values,
+          rounds: int = 8) -> dict[int, np.ndarray]:
+    """Label probabilities of every token that repeats a value, after ``rounds`` of message passing.
 
-    ``fixed`` holds the labels that patterns have set; the others are free.
-    ``repeats`` holds the kind of the found value that a free token repeats;
-    as that is known, its message is the same for every repeat.
+    ``fixed`` holds the labels that patterns have set; the others are free.  Tokens
+    further from all repeats than messages get are left out.
     """
-    before = ["", *(core[:1] for _, _, core in tokens[:-1])]
-    nodes = np.array([model.node(_features(core, b)) for (_, _, core), b in zip(tokens, before)])
-    known = np.flatnonzero(np.array(fixed) != OTHER)
-    nodes[known] = -50.0
-    nodes[known, np.array(fixed)[known]] = 0.0
-    for k, kind in repeats.items():
-        nodes[k] += model.skip[kind]
-    a = np.arange(len(tokens) - 1)
-    b = a + 1
+    asked = sorted({k for _, k in values.repeats})
+    near = sorted({j for k in asked for j in range(max(0, k - rounds), min(len(tokens), k + rounds + 1))})
+    place = {k: i for i, k in enumerate(near)}
+    nodes = np.full((len(near) + len(values.kinds), OTHER + 1), -50.0)
+    for i, k in enumerate(near):
+        if fixed[k] == OTHER:
+            nodes[i] = model.node(_features(text, tokens, k))
+        else:
+            nodes[i, fixed[k]] = 0.0
+    for i, kinds in enumerate(values.kinds, len(near)):
+        nodes[i] = model.prior + model.skip[kinds].sum(axis=0)
+    chained = [(i, i + 1) for i in range(len(near) - 1) if near[i] + 1 == near[i + 1]]
+    linked = [(place[k], len(near) + at) for at, k in values.repeats]
+    a, b = np.array(chained + linked).T
     source, target = np.concatenate([a, b]), np.concatenate([b, a])
-    back = np.concatenate([np.arange(len(a)) + len(a), np.arange(len(a))])
+    back = np.roll(np.arange(len(source)), len(a))
+    # Rows are the sender's labels.
+    potentials = np.concatenate([np.repeat(model.chain[None], len(chained), axis=0), np.repeat(model.skip.T[None], len(linked), axis=0),
+                                 np.repeat(model.chain[None], len(chained), axis=0), np.repeat(model.skip[None], len(linked), axis=0)])
+    # All repeats of a value have one vote together, so that many unsure ones don't overrule its finds.
+    votes = np.where(target < len(near), 1.0, 1.0 / np.bincount(target, minlength=len(nodes))[target])[:, None]
     messages = np.zeros((len(source), OTHER + 1))
     for _ in range(rounds):
         belief = nodes.copy()
         np.add.at(belief, target, messages)
-        out = (belief[source] - messages[back])[:, :, None] + model.chain
+        out = (belief[source] - messages[back])[:, :, None] + potentials
         top = out.max(axis=1)
         new = top + np.log(np.exp(out - top[:, None]).sum(axis=1))
-        messages = 0.5 * messages + 0.5 * (new - new.max(axis=1, keepdims=True))
+        messages = 0.5 * messages + 0.5 * votes * (new - new.max(axis=1, keepdims=True))
     belief = nodes.copy()
     np.add.at(belief, target, messages)
     belief = np.exp(belief - belief.max(axis=1, keepdims=True))
-    return belief / belief.sum(axis=1, keepdims=True)
+    belief /= belief.sum(axis=1, keepdims=True)
+    return {k: belief[place[k]] for k in asked}
 
 
 def all_spans(model: FieldModel, text: str, base: list[Span], sure: float = 0.9) -> list[Span]:
@@ -260,15 +318,15 @@ def all_spans(model: FieldModel, text: str, base: list[Span], sure: float = 0.9)
     if not tokens:
         return base
     fixed = _labels(tokens, base)
-    repeats = _repeats(text, tokens, fixed)
-    if not repeats:
+    values = _values(text, tokens, fixed, base)
+    if not values.repeats:
         return base
-    chances = infer(model, tokens, fixed, repeats)
+    chances = infer(model, text, tokens, fixed, values)
     added: list[Span] = []
     before = -2
-    for k in sorted(repeats):
-        kind, (start, end, _) = int(chances[k, :OTHER].argmax()), tokens[k]
-        if chances[k, kind] < sure:
+    for k, chance in chances.items():
+        kind, (start, end, _) = int(chance[:OTHER].argmax()), tokens[k]
+        if chance[kind] < sure:
             continue
         if before == k - 1 and added[-1][0] == kind and _GAP.fullmatch(text, added[-1][2], start):
             # Groups of one number are one span.
