@@ -11,6 +11,7 @@ that merging the best-scored neighbours first leads to.
 
 from __future__ import annotations
 
+import heapq
 import os
 import re
 from collections.abc import Iterator
@@ -31,6 +32,8 @@ _WINDOW = 150_000
 # Distinct parts whose pieces a task remembers.
 _REMEMBERED = 200_000
 _UNKNOWN_PENALTY = 10.0
+# Parts with more characters are merged one by one.
+_LONG = 1000
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -144,8 +147,37 @@ def piece_edges(model: PieceModel, codes: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[by_position], rows[by_position]
 
 
+def _merge_long(scores: np.ndarray) -> np.ndarray:
+    """Starts of the pieces of one long part.  The best pair comes from a heap, so time grows with its length."""
+    n, size = len(scores), scores.shape[1] - 1
+    # The end of the piece that starts at each place (0 if none does any more) and the start of the one before.
+    stop, before = list(range(1, n + 1)), list(range(-1, n))
+    pairs = np.flatnonzero(scores[:-1, 2] > -np.inf) if size > 1 else np.empty(0, np.int64)
+    waiting = list(zip((-scores[pairs, 2]).tolist(), pairs.tolist(), (pairs + 2).tolist()))
+    heapq.heapify(waiting)
+    while waiting:
+        _, left, end = heapq.heappop(waiting)
+        middle = stop[left]
+        if not 0 < middle < n or stop[middle] != end:
+            continue  # one of the two has been merged since
+        stop[left], stop[middle], before[end] = end, 0, left
+        for start in (before[left], left):
+            if start >= 0 and stop[start] < n:
+                reach = stop[stop[start]]
+                if reach - start <= size and scores[start, reach - start] > -np.inf:
+                    heapq.heappush(waiting, (-float(scores[start, reach - start]), start, reach))
+    return np.flatnonzero(stop)
+
+
 def _relax_merges(scores: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Starts of the pieces after merging, in each part, the best neighbours first."""
+    long = ends - begins > _LONG
+    found = [begin + _merge_long(scores[begin:end]) for begin, end in zip(begins[long], ends[long])]
+    return np.sort(np.concatenate([_merge_short(scores, begins[~long], ends[~long]), *found]))
+
+
+def _merge_short(scores: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The same for many parts at once: each round merges one pair in every part."""
     size = scores.shape[1] - 1
     part = np.repeat(np.arange(len(begins)), ends - begins)
     start = begins[part] + np.arange(len(part)) - np.repeat(np.cumsum(ends - begins) - (ends - begins), ends - begins)
@@ -169,7 +201,7 @@ def _relax_merges(scores: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> n
         keep = ~settled
         keep[at + 1] = False
         start, part = start[keep], part[keep]
-    return np.sort(np.concatenate(done)) if done else start
+    return np.concatenate(done) if done else start
 
 
 def _relax_paths(scores: np.ndarray, begins: np.ndarray, ends: np.ndarray, unknown: float) -> np.ndarray:
