@@ -76,8 +76,7 @@ def test_latest_trade_view_equals_batch(spark, sf_small, scratch):
     expected = T.latest_trades_per_symbol(trades, 3)
     got = views.read_view(spark, view).select(*expected.columns)
     assert rows(got) == rows(expected)
-    versions = spark.read.parquet(os.path.join(view, batches.VERSIONS)).count()
-    assert versions == 4
+    assert sum(name.startswith("v0") for name in os.listdir(view)) == 4
 
 
 def test_latest_book_view_and_ticker_board(spark, sf_small, scratch):
