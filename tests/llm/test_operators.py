@@ -199,6 +199,28 @@ def test_neighbours_have_exact_scores_and_high_recall(spark):
     assert found >= 0.9 * 300 and [got[60][k][0] for k in range(1, 4)] == [50, 51, 52]
 
 
+def test_queries_meet_a_smaller_share_of_a_larger_index(monkeypatch):
+    monkeypatch.setattr(neighbours, "BUCKET", 16)
+    rng = np.random.default_rng(3)
+    signs = neighbours.rotations(32, 8 * 3, 0).reshape(8, 3, 3, 32)
+    shares = []
+    for groups in (100, 800, 6400):
+        centres = rng.normal(size=(groups, 32))
+        x = np.repeat(centres, 5, axis=0) + 0.3 * rng.normal(size=(groups * 5, 32))
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        asked = x[:500:5]
+        nearest = [x[k + 1:k + 5] for k in range(0, 500, 5)]
+        widths, probes, share = neighbours.choose_probes(asked, nearest, x, signs, len(x), 0.95)
+        met = np.zeros((100, 4), bool)
+        for table in signs:
+            probed = neighbours.nearest_buckets(asked, table, widths, probes)
+            held = neighbours.nearest_buckets(np.concatenate(nearest), table, widths, 1).reshape(100, 4)
+            met |= (probed[:, None, :] == held[:, :, None]).any(axis=2)
+        assert met.mean() >= 0.95
+        shares.append(share)
+    assert shares[1] < 0.7 * shares[0] and shares[2] < 0.7 * shares[1]
+
+
 def test_tasks_hold_bounded_parts_of_a_bucket(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 100)
     monkeypatch.setattr(neighbours, "PART", 200)

@@ -3,13 +3,16 @@
 Vectors are scaled to unit length by one more coordinate, so that the largest
 inner product is also the smallest angle.  A pseudo-rotation, three rounds of
 random signs and a fast Hadamard transform, turns them; the hash of a vector is
-then the signed axis nearest to it.  Each of several tables uses a rotation of
-its own, and a query probes the axes nearest to it.  All vectors found are
-compared exactly, so only the choice of candidates is approximate.
+then the signed axis nearest to it.  A bucket joins as many such hashes as the
+size of the index allows, so that a larger index has smaller shares in each.
+Each of several tables uses rotations of its own, and a query probes the
+buckets whose axes are nearest to it.  All vectors found are compared exactly,
+so only the choice of candidates is approximate.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.storage import stored
+from tickframe.operators.joins import sized_broadcast
 
 # Vectors of one bucket that a task compares with the queries at once.
 BLOCK = 4096
@@ -25,6 +29,14 @@ BLOCK = 4096
 PART = 16384
 # Queries compared with a block at once.
 _QUERIES = 512
+# Entries that a bucket should hold on average: smaller ones cost more to bring together than to compare.
+BUCKET = 256
+# Sending a query to one more bucket takes about as long as comparing it with this many entries.
+_PROBE_COST = 32
+# Most buckets that a query probes in one table, unless a single hash is used.
+_MOST_PROBES = 512
+# Queries that the number of probes is set on.
+_ASKED = 200
 
 
 def rotations(dims: int, tables: int, seed: int = 0) -> np.ndarray:
@@ -49,10 +61,39 @@ def rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return out
 
 
-def nearest_axes(rotated: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` signed axes nearest to each row, as 2 * axis + (1 if negative)."""
-    both = np.stack([rotated, -rotated], axis=2).reshape(len(rotated), -1)
-    return np.argsort(-both, axis=1, kind="stable")[:, :count]
+def hash_widths(size: int, entries: int) -> list[list[int]]:
+    """Possible keys for an index of ``entries``: the signed axes that each joined hash tells apart.
+
+    The first is one whole hash of ``size`` axes.  Each further one has twice
+    the buckets, as long as these hold ``BUCKET`` entries on average; its last
+    hash looks at the first axes of its rotation only.
+    """
+    whole = size.bit_length()
+    most = max(whole, (entries // BUCKET).bit_length() - 1)
+    return [[2 * size] * (bits // whole) + [1 << bits % whole] * (bits % whole > 0) for bits in range(whole, most + 1)]
+
+
+def nearest_buckets(vectors: np.ndarray, signs: np.ndarray, widths: list[int], count: int) -> np.ndarray:
+    """Keys of the ``count`` buckets nearest to each row, nearest first.
+
+    ``signs`` holds one rotation for each hash.  How far a bucket is from a row
+    is the sum, over its hashes, of the squared distance that the bucket's axis
+    is behind the row's nearest one.
+    """
+    keys = np.zeros((len(vectors), 1), np.int64)
+    behind = np.zeros((len(vectors), 1))
+    for flips, width in zip(signs, widths):
+        turned = rotate(vectors, flips)[:, :width // 2]
+        both = np.stack([turned, -turned], axis=2).reshape(len(vectors), -1)
+        axes = np.argsort(-both, axis=1, kind="stable")[:, :count]
+        gaps = (both.max(axis=1, keepdims=True) - np.take_along_axis(both, axes, axis=1)) ** 2
+        # The pair of the i-th key and the j-th axis has i * j - 1 pairs before it at least.
+        i, j = np.nonzero(np.outer(np.arange(1, keys.shape[1] + 1), np.arange(1, axes.shape[1] + 1)) <= count)
+        total = behind[:, i] + gaps[:, j]
+        order = np.argsort(total, axis=1, kind="stable")[:, :count]
+        keys = np.take_along_axis(keys[:, i] * width + axes[:, j], order, axis=1)
+        behind = np.take_along_axis(total, order, axis=1)
+    return keys
 
 
 def _valid(vector) -> "F.Column":
@@ -60,31 +101,68 @@ def _valid(vector) -> "F.Column":
     return vector.isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(vector, lambda x: x != 0)
 
 
-def _probes_for(points: np.ndarray, placed, signs: np.ndarray, near: float, recall: float) -> int:
-    """Axes to probe in each table so that ``recall`` of all near pairs meet in one of them.
+def choose_probes(asked: np.ndarray, nearest: list[np.ndarray], points: np.ndarray, signs: np.ndarray,
+                  entries: int, recall: float) -> tuple[list[int], int, float]:
+    """The key, and the buckets to probe in each table, that find ``recall`` of all neighbours at least cost.
 
-    ``near`` is how many of the sampled points are expected among the nearest
-    of the whole index; at least the single nearest one counts.
+    ``asked`` are sampled queries, ``nearest`` the true neighbours of each and
+    ``points`` a sample of the index, all as they are hashed.  Returns the
+    widths of the key's hashes, the number of probes and the share of the index
+    that a query is compared with, counting an entry once for each table.
     """
-    asked = points[:500]
-    scores = asked @ points.T
-    scores[np.arange(len(asked)), np.arange(len(asked))] = -np.inf
-    nearest = np.argsort(-scores, axis=1)[:, :max(1, round(near))]
-    axes = 2 * signs.shape[2]
-    best = np.full(nearest.shape, axes)
-    for table in signs:
-        buckets = nearest_axes(rotate(placed(points, False), table), 1)[:, 0]
-        order = nearest_axes(rotate(placed(asked, True), table), axes)
-        place = np.argsort(order, axis=1)
-        best = np.minimum(best, np.take_along_axis(place, buckets[nearest], axis=1))
-    return int(min(axes, np.quantile(best, recall, method="higher") + 1))
+    owner = np.repeat(np.arange(len(asked)), list(map(len, nearest)))
+    found = np.concatenate(nearest)
+    best = None
+    for widths in hash_widths(signs.shape[3], entries):
+        most = widths[0] if len(widths) == 1 else _MOST_PROBES
+        place = np.full(len(found), most)
+        probed = []
+        for table in signs:
+            keys = nearest_buckets(asked, table, widths, most)
+            met = keys[owner] == nearest_buckets(found, table, widths, 1)
+            place = np.minimum(place, np.where(met.any(axis=1), met.argmax(axis=1), most))
+            probed.append((keys, nearest_buckets(points, table, widths, 1)[:, 0]))
+        probes = int(np.quantile(place, recall, method="higher")) + 1
+        if probes > most:
+            continue
+        share = sum(np.isin(held, row[:probes]).mean() for keys, held in probed for row in keys) / len(asked)
+        cost = share * entries + _PROBE_COST * probes * len(signs)
+        if best is None or cost < best[0]:
+            best = cost, widths, probes, share
+    return best[1:]
+
+
+def _true_neighbours(asked: list, index: DataFrame, k: int) -> DataFrame:
+    """``query, key, v``: the ``k`` entries nearest to each of a few queries, from comparing them with all entries."""
+    own = np.array([row["key"] for row in asked])
+    q = np.stack([row["v"] for row in asked])
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, scores = np.zeros((len(q), 0), np.int64), np.zeros((len(q), 0))
+        for batch in batches:
+            if not len(batch):
+                continue
+            held = batch["key"].to_numpy()
+            new = np.where(own[:, None] == held, -np.inf, q @ np.stack(batch["v"].to_numpy()).T)
+            scores = np.hstack([scores, new])
+            keys = np.hstack([keys, np.broadcast_to(held, new.shape)])
+            top = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            keys, scores = np.take_along_axis(keys, top, axis=1), np.take_along_axis(scores, top, axis=1)
+        yield pd.DataFrame({"query": np.arange(len(q)).repeat(keys.shape[1]), "key": keys.ravel(),
+                            "score": scores.ravel()})
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "key")
+    top = (index.select("key", "v").mapInPandas(compare, "query long, key long, score double")
+           .where(F.col("score") > float("-inf"))
+           .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= k))
+    return index.select("key", "v").join(F.broadcast(top.select("query", "key")), "key")
 
 
 def _dealt(entries: DataFrame, probed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``key, bucket, block, part`` of both sides, so that each block of a bucket meets each part of its queries."""
     blocks = entries.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     parts = probed.groupBy("bucket").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
-    sizes = F.broadcast(stored(blocks.join(parts, "bucket"), "blocks"))
+    sizes = sized_broadcast(blocks.join(parts, "bucket"))
 
     def dealt(rows: DataFrame, own: str, count: str, other: str, others: str) -> DataFrame:
         return (rows.join(sizes, "bucket").withColumn(own, F.pmod(F.xxhash64("key"), F.col(count)).cast("int"))
@@ -99,14 +177,15 @@ def nearest_neighbours(vectors: DataFrame, is_query, id_col: str = "vec_id", vec
                        seed: int = 0) -> DataFrame:
     """For each query its ``k`` nearest other rows by inner product.
 
-    The number of axes that a query probes is set on about ``sample`` entries
-    of the index, so that ``recall`` of the neighbours are expected to be found.
+    How many hashes a bucket's key joins and how many buckets a query probes is
+    set on a few queries whose neighbours are found by comparing them with the
+    whole index, and on about ``sample`` of its entries, so that ``recall`` of
+    the neighbours are expected to be found.
     ``is_query`` is a condition on the rows.  Returns ``query_id, rank`` (from
     1)``, id_col`` and ``score``, ties going to the smaller id.  Vectors that
     are null, zero, or hold null or non-finite components take no part, nor do
-    rows with a null id; vectors of another length than the most common one
-    are only compared with each other's equals, by being left out of the index.
-    Repeated ids are one row.
+    rows with a null id or with a vector of another length than the most common
+    one.  Of rows with the same id the one with the smallest vector counts.
 
     Equal vectors are one entry of the index with their ``k + 1`` smallest ids,
     which is all that a result can need.  A bucket is dealt into blocks of
@@ -123,7 +202,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, id_col: str = "vec_id", vec
     if dims is None:
         empty = spark.createDataFrame([], schema)
         return empty.select("query_id", F.lit(1).alias("rank"), F.col("vec_id").alias(id_col), "score")
-    rows = rows.where(F.size("v") == dims["d"]).dropDuplicates(["id"])
+    rows = rows.where(F.size("v") == dims["d"]).groupBy("id").agg(F.min(F.struct("v", "asks")).alias("row"))
+    rows = rows.select("id", "row.v", "row.asks")
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     shortest, longest = rows.agg(F.min(norm), F.max(norm)).first()
     # Vectors of one length need no further coordinate.
@@ -133,8 +213,6 @@ def nearest_neighbours(vectors: DataFrame, is_query, id_col: str = "vec_id", vec
     index = (rows.select("id", "v").withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= k + 1)
              .groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     index = stored(index.withColumn("key", F.element_at("ids", 1)), "index")
-    signs = rotations(dims["d"] + extended, tables, seed)
-
     def placed(v: np.ndarray, queries: bool) -> np.ndarray:
         """Vectors as they are hashed; entries of the index get the further coordinate."""
         if not extended:
@@ -143,27 +221,37 @@ def nearest_neighbours(vectors: DataFrame, is_query, id_col: str = "vec_id", vec
         return np.column_stack([v, np.zeros(len(v)) if queries else np.sqrt(np.maximum(0, 1 - (v * v).sum(axis=1)))])
 
     total = index.count()
-    picked = index.where(F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 30)) < (sample << 30) // total + 1)
-    points = np.stack([row["v"] for row in picked.select("v").limit(2 * sample).collect()] or [np.ones(dims["d"])])
+    asked = stored(rows.where("asks").select(F.col("id").alias("key"), "v"), "queries")
+    size = 1 << max(dims["d"] + extended - 1, 0).bit_length()
+    hashes = len(hash_widths(size, total)[-1])
+    signs = rotations(dims["d"] + extended, tables * hashes, seed).reshape(tables, hashes, 3, size)
+    picked = asked.orderBy(F.xxhash64("key", F.lit(seed)), "key").limit(_ASKED).collect()
     # A table with hardly more entries than neighbours asked for is searched whole.
-    probes = (2 * signs.shape[2] if total <= 2 * k
-              else _probes_for(points, placed, signs, k * len(points) / total, recall))
+    widths, probes = [2 * size], 2 * size
+    if total > 2 * k and picked:
+        nearest = [[] for _ in picked]
+        for row in _true_neighbours(picked, index, k).collect():
+            nearest[row["query"]].append(row["v"])
+        points = index.where(F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(1 << 30)) < (sample << 30) // total + 1)
+        points = np.stack([row["v"] for row in points.select("v").limit(2 * sample).collect()])
+        widths, probes, _ = choose_probes(
+            placed(np.stack([row["v"] for row in picked]), True), [placed(np.stack(v), False) for v in nearest],
+            placed(points, False), signs, total, recall)
 
     def hashed(queries: bool):
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                if not len(batch):
-                    continue
-                v = placed(np.stack(batch["v"].to_numpy()), queries)
-                for table in range(tables):
-                    axes = nearest_axes(rotate(v, signs[table]), probes if queries else 1)
-                    yield pd.DataFrame({"key": batch["key"].to_numpy().repeat(axes.shape[1]),
-                                        "bucket": table * 2 * signs.shape[2] + axes.ravel()})
+                for start in range(0, len(batch), _QUERIES):
+                    rows = batch.iloc[start:start + _QUERIES]
+                    v = placed(np.stack(rows["v"].to_numpy()), queries)
+                    for table in range(tables):
+                        keys = nearest_buckets(v, signs[table], widths, probes if queries else 1)
+                        yield pd.DataFrame({"key": rows["key"].to_numpy().repeat(keys.shape[1]),
+                                            "bucket": table * math.prod(widths) + keys.ravel()})
         return run
 
-    asked = stored(rows.where("asks").select(F.col("id").alias("key"), "v"), "queries")
-    entries = index.select("key", "v").mapInPandas(hashed(False), "key long, bucket int")
-    probed = asked.mapInPandas(hashed(True), "key long, bucket int")
+    entries = index.select("key", "v").mapInPandas(hashed(False), "key long, bucket long")
+    probed = asked.mapInPandas(hashed(True), "key long, bucket long")
     left, right = _dealt(entries, probed)
     left = left.join(index, "key").select("bucket", "block", "part", "v", "ids")
     right = right.join(asked, "key").select("bucket", "block", "part", "key", "v")
