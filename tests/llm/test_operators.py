@@ -232,6 +232,15 @@ def test_tasks_hold_bounded_parts_of_a_bucket(spark, monkeypatch):
     assert met.count() == met.select("entry", "key").distinct().count() == 3_000_000
 
 
+def test_adverts_with_a_new_text_on_each_page_go(spark):
+    # Made-up pages: every advert is new, and the story's own element is named like a part to leave out.
+    story = [[f"Story {k} part {part} " + "word " * (k * part % 97) for part in range(2 + k % 7)] for k in range(100)]
+    rows = [(k, f"https://h.example/{k}", f"<body><div class='ad-box'><p>Buy thing {k} for {k * 7} today</p></div>"
+             "<div class='banner-story'>" + "".join(f"<p>{p}</p>" for p in story[k]) + "</div>") for k in range(100)]
+    got = site_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {k: "\n\n".join(p.strip() for p in story[k]) for k in range(100)}
+
+
 def test_only_the_article_is_left(spark):
     page = ("<html><head><title>t</title></head><body><nav>Home</nav><div class='cookie-notice'>ok?</div><article>"
             "<h1>A &amp; B</h1><p>one\n two<br>three<p>{}</article><section id=comments><p>me too</section>"

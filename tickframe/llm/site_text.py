@@ -8,15 +8,19 @@ lean on how the same branch behaves across all hosts.  Copies of a page count
 as one, so that an article isn't taken for a menu because it is held twice.
 
 A name such as "menu" or "advert" is evidence against a branch, which has to be
-more important than others to stay.  Only forms, page footers and reader
-comments are removed by name alone, as their texts differ from page to page.
-No name counts on an article or on what holds one.
+more important than others to stay.  Unless the name could be a topic too, such
+a branch is judged by its layout as well: adverts may say something new on each
+page, but they look alike, while articles differ in their blocks too.  Only
+forms, page footers and reader comments are removed by name alone, as their
+texts differ from page to page.  No name counts on an article or on what holds
+one.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -43,9 +47,12 @@ def _named(tags: str, words: str) -> re.Pattern[str]:
 
 
 _NEVER_TEXT = _named("footer|form|dialog", "comments?|respond|disqus|newsletter|subscribe|footer|contentinfo")
-_MENU = _named("nav|aside|menu",
-               "ads?|adverts?|advertisement|sponsored|banner|menu|nav|navbar|navigation|sidebar|breadcrumbs?|cookies?|"
-               "consent|notice|popup|modal|promo|share|sharing|social|related|complementary|search")
+_MENU_WORDS = ("ads?|adverts?|advertisement|sponsored|banner|menu|nav|navbar|navigation|sidebar|breadcrumbs?|cookies?|"
+               "consent|popup|modal|promo")
+# Words that name topics of articles as well.
+_UNSURE_WORDS = "notice|share|sharing|social|related|complementary|search"
+_MENU = _named("nav|aside|menu", f"{_MENU_WORDS}|{_UNSURE_WORDS}")
+_SURE_MENU = _named("nav|aside|menu", _MENU_WORDS)
 _HEADER = re.compile(r"header\b|\w+[.#](?:site-|page-)?header\b")
 # Each reader comment is often an article of its own.
 _ARTICLE = re.compile(r"^(?:article|main)\b(?!.*[.#]comment(?:-body)?(?:[.#@]|$))|@main\b")
@@ -55,14 +62,17 @@ _SPARED = re.compile(r"^(?:html|body)\b|" + _ARTICLE.pattern)
 _MARK = "~"
 
 
-def _parts(html: str) -> list[tuple[str, str]]:
-    """Branch and text of the blocks that names alone don't rule out.
+def _parts(html: str) -> tuple[list[tuple[str, str]], dict[str, str]]:
+    """Branch and text of the blocks that names alone don't rule out, and the layout of branches named like menus.
 
-    The branch is empty for text that always stays.
+    The branch is empty for text that always stays.  The layout lists the
+    blocks of the outermost element that has such a name, each with the rough
+    length of its text.
     """
     page = list(blocks(html))
     branches = dict.fromkeys((names for names, _ in page), "")
     holders = set()
+    regions = {}
     for names in branches:
         last = max((k for k, name in enumerate(names, 1) if _SPARED.search(name)), default=0)
         holders.update(names[:k] for k in range(1, last + 1))
@@ -74,9 +84,19 @@ def _parts(html: str) -> list[tuple[str, str]]:
             outside = not any(map(_ARTICLE.search, names))
             menu = any(_MENU.search(name) or outside and _HEADER.match(name) for name in judged)
             branches[names] = _MARK * menu + "/".join(names)
+            inner = next((len(judged) - k for k, name in enumerate(judged, 1) if _SURE_MENU.search(name)), None)
+            if inner is not None:
+                regions[names] = names[:len(names) - inner]
         elif names and not _SPARED.search(names[-1]):
             branches[names] = "/".join(names)
-    return [(branches[names], text) for names, text in page if branches[names] is not None]
+    blocks_of = defaultdict(list)
+    for names, text in page:
+        if names in regions:
+            region = regions[names]
+            # A class of length spans a factor of four.
+            blocks_of[region].append("/".join(names[len(region):]) + f":{len(text).bit_length() // 2}")
+    layouts = {branches[names]: " ".join(blocks_of[region]) for names, region in regions.items()}
+    return [(branches[names], text) for names, text in page if branches[names] is not None], layouts
 
 
 def host_of(url: Column) -> Column:
@@ -104,7 +124,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
             for html, dropped in zip(batch.column(2), batch.column(3)):
                 low = set(dropped.as_py() or ())
                 texts.append("\n\n".join(
-                    text for branch, text in _parts(html.as_py() or "") if branch not in low))
+                    text for branch, text in _parts(html.as_py() or "")[0] if branch not in low))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                  pa.array(map(len, texts), pa.int64())], ["id", "url", "text", "n_chars"])
@@ -123,34 +143,43 @@ def _unimportant(rows: DataFrame) -> DataFrame:
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hosts, pages, branches, found = [], [], [], []
+            hosts, pages, branches, found, is_layout = [], [], [], [], []
             for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
-                held = _parts(html.as_py() or "")
+                held, layouts = _parts(html.as_py() or "")
                 # The row without a branch counts the page itself.
                 seen = {("", "")} | {part for part in held if part[0]}
-                hosts += [host] * len(seen)
-                pages += [_content(held)] * len(seen)
-                branches += [branch for branch, _ in seen]
-                found += [text for _, text in seen]
+                features = [(*part, False) for part in seen] + [(*part, True) for part in layouts.items()]
+                hosts += [host] * len(features)
+                pages += [_content(held)] * len(features)
+                branches += [branch for branch, _, _ in features]
+                found += [text for _, text, _ in features]
+                is_layout += [layout for _, _, layout in features]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(branches, pa.string()),
-                 pa.array(found, pa.string())], ["host", "page", "branch", "text"])
+                 pa.array(found, pa.string()), pa.array(is_layout, pa.bool_())],
+                ["host", "page", "branch", "text", "layout"])
 
-    held = rows.select("host", "html").mapInArrow(texts, "host string, page long, branch string, text string")
-    held = stored(held.select("host", "page", "branch", F.xxhash64("text").alias("text")).distinct(), "site-texts")
+    held = rows.select("host", "html").mapInArrow(
+        texts, "host string, page long, branch string, text string, layout boolean")
+    held = held.select("host", "page", "branch", "layout", F.xxhash64("text").alias("text")).distinct()
+    held = stored(held, "site-texts")
     sites = held.where("branch = ''").groupBy("host").agg(F.count("*").alias("of"))
     total = held.where("branch = ''").select("page").distinct().count()
 
     def importance(pages: Column, of: Column) -> Column:
-        """Mean over texts: 1 for one on a single page, 0 for one on all pages."""
+        """Mean over texts or layouts: 1 for one on a single page, 0 for one on all pages."""
         return F.sum(pages * F.when(of > 1, 1 - F.log(pages) / F.log(of)).otherwise(1.0)) / F.sum(pages)
 
     texts_held = held.where("branch != ''")
-    local = (texts_held.groupBy("host", "branch", "text").agg(F.count("*").alias("pages")).join(sites, "host")
-             .groupBy("host", "branch", "of").agg(importance(F.col("pages"), F.col("of")).alias("own")))
-    overall = (texts_held.select("page", "branch", "text").distinct()
-               .groupBy("branch", "text").agg(F.count("*").alias("pages"))
-               .groupBy("branch").agg(importance(F.col("pages"), F.lit(total)).alias("any")))
+    # Texts and layouts count alike where a branch is judged by both.
+    local = (texts_held.groupBy("host", "branch", "layout", "text").agg(F.count("*").alias("pages"))
+             .join(sites, "host").groupBy("host", "branch", "layout", "of")
+             .agg(importance(F.col("pages"), F.col("of")).alias("own"))
+             .groupBy("host", "branch", "of").agg(F.avg("own").alias("own")))
+    overall = (texts_held.select("page", "branch", "layout", "text").distinct()
+               .groupBy("branch", "layout", "text").agg(F.count("*").alias("pages"))
+               .groupBy("branch", "layout").agg(importance(F.col("pages"), F.lit(total)).alias("any"))
+               .groupBy("branch").agg(F.avg("any").alias("any")))
     named = F.col("branch").startswith(_MARK)
     evidence = F.col("of") + _PRIOR_PAGES + F.when(named, _NAME_PAGES).otherwise(0)
     blended = (F.col("of") * F.col("own") + _PRIOR_PAGES * F.col("any")) / evidence
