@@ -56,6 +56,18 @@ def test_pending_and_trim(spark):
     assert sorted(r.seq for r in trimmed.collect()) == [2, 3, 4, 5, 6]
 
 
+def test_pending_lookup_is_dealt_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(feedlog, "SEQS_PER_TASK", 25, raising=False)
+    log = feed(spark, [(i, "trades", trade(a=i)) for i in range(1, 401)])
+    stored = spark.range(1, 201).withColumnRenamed("id", "seq")
+    # Too large for a broadcast, as stored tables are.
+    monkeypatch.setattr(feedlog, "accepted_seqs", lambda f, accepted=feedlog.accepted_seqs: accepted(f).hint("merge"))
+    pending = feedlog.pending_records(log, stored, stored.where("seq < 0"))
+    tasks = pending.groupBy(F.spark_partition_id().alias("task")).agg(F.collect_list("seq").alias("seqs")).collect()
+    assert sorted(s for t in tasks for s in t.seqs) == list(range(201, 401))
+    assert max(len(t.seqs) for t in tasks) <= 50
+
+
 def requests(spark, rows):
     at = dt.datetime(2025, 2, 1, tzinfo=UTC)
     return spark.createDataFrame([(i, name, at + dt.timedelta(seconds=s), "10.0.0.1") for i, name, s in rows],
