@@ -13,8 +13,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Bytes of text hashed at once; a longer document forms a slice of its own.
-SLICE_BYTES = 1 << 20
+# Bytes of text hashed at once; a longer document forms a slice of its own.  Hashing
+# takes some forty bytes of memory for each of them.
+SLICE_BYTES = 1 << 17
 _RADIX = 0x9E3779B97F4A7C15 | 1
 _WORD_SEP = b" \t\n\x0b\x0c\r"
 _MASK = (1 << 64) - 1
@@ -47,7 +48,7 @@ class _Powers:
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, SLICE_BYTES)
+            size = max(n, SLICE_BYTES, min(2 * len(self.up), 8 * SLICE_BYTES))
             inverse = pow(_RADIX, -1, 1 << 64)
             with np.errstate(over="ignore"):
                 self.up, self.down = (
